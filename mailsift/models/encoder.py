@@ -1,0 +1,129 @@
+"""The transformer text encoder that a task runs on one batch of sequences."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+from mailsift.models import layers
+from mailsift.models.layers import Backward, Shapes, Weights
+
+
+@dataclass(frozen=True)
+class EncoderNetwork:
+    """Piece and position embeddings, self-attention blocks, and two logits from the start marker.
+
+    Each block normalizes after its residual connections. Sequences lie end to end, unpadded.
+    """
+
+    vocabulary_size: int
+    size: int
+    n_layers: int
+    n_heads: int
+    max_length: int = 512
+    dropout: float = 0.1
+
+    def shapes(self) -> Shapes:
+        size = self.size
+        shapes = {"pieces": (self.vocabulary_size, size), "positions": (self.max_length, size)}
+        norms = ["embeddings.norm"]
+        for layer in range(self.n_layers):
+            shapes |= layers.dense_shapes(f"{layer}.attention.in", size, 3 * size)
+            shapes |= layers.dense_shapes(f"{layer}.attention.out", size, size)
+            shapes |= layers.dense_shapes(f"{layer}.mixing.in", size, 4 * size)
+            shapes |= layers.dense_shapes(f"{layer}.mixing.out", 4 * size, size)
+            norms += [f"{layer}.attention.norm", f"{layer}.mixing.norm"]
+        shapes |= {f"{norm}{part}": (size,) for norm in norms for part in ("", ".bias")}
+        return shapes | layers.dense_shapes("logits", size, 2)
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        size = layers.parameter_count(self.shapes())
+        flat = np.random.default_rng(seed).normal(0, 0.02, size).astype(np.float32)
+        for name, values in Weights(self.shapes(), flat).values.items():
+            if name.endswith((".norm", ".bias")):
+                values[...] = name.endswith(".norm")
+        return flat
+
+    def forward(
+        self, weights: Weights, batch: Sequence[np.ndarray], random: np.random.Generator | None
+    ) -> tuple[np.ndarray, Backward]:
+        """Two logits per sequence."""
+        starts = np.cumsum([0, *map(len, batch)])
+        positions = np.concatenate([np.arange(len(ids)) for ids in batch])
+        what, to_pieces = layers.embed(weights, "pieces", np.concatenate(batch))
+        where, to_positions = layers.embed(weights, "positions", positions)
+        x, step = _normalize(weights, "embeddings.norm", what + where)
+        steps = [lambda d: (to_pieces(d), to_positions(d)), step]
+        inner = {"attention": lambda x: _attend(x, starts, self.n_heads), "mixing": _gelu}
+        for layer in range(self.n_layers):
+            for part, function in inner.items():
+                x, step = self._residual(weights, f"{layer}.{part}", function, x, random)
+                steps.append(step)
+
+        def to_all_positions(d: np.ndarray) -> np.ndarray:
+            spread = np.zeros_like(x)
+            spread[starts[:-1]] = d
+            return spread
+
+        logits, step = layers.dense(weights, "logits", x[starts[:-1]])
+        return logits, layers.chain(*steps, to_all_positions, step)
+
+    def _residual(self, weights, name, function, x, random) -> tuple[np.ndarray, Backward]:
+        y, first = layers.dense(weights, f"{name}.in", x)
+        y, second = function(y)
+        y, third = layers.dense(weights, f"{name}.out", y)
+        y, fourth = layers.dropout(y, self.dropout, random)
+        branch = layers.chain(first, second, third, fourth)
+        y, last = _normalize(weights, f"{name}.norm", x + y)
+        return y, layers.chain(lambda d: d + branch(d), last)
+
+
+def _normalize(weights: Weights, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    spread = np.sqrt(x.var(axis=1, keepdims=True) + 1e-12)
+    unit = (x - x.mean(axis=1, keepdims=True)) / spread
+
+    def backward(d: np.ndarray) -> np.ndarray:
+        weights.gradients[name] += (d * unit).sum(axis=0)
+        weights.gradients[f"{name}.bias"] += d.sum(axis=0)
+        d = d * weights.values[name]
+        along = (d * unit).mean(axis=1, keepdims=True)
+        return (d - d.mean(axis=1, keepdims=True) - unit * along) / spread
+
+    return unit * weights.values[name] + weights.values[f"{name}.bias"], backward
+
+
+def _gelu(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    scale, cubic = (2 / np.pi) ** 0.5, 0.044715
+    gate = 0.5 + 0.5 * np.tanh(scale * x * (1 + cubic * x * x))
+    return x * gate, lambda d: d * gate * (1 + 2 * scale * x * (1 - gate) * (1 + 3 * cubic * x * x))
+
+
+def _attend(x: np.ndarray, starts: np.ndarray, n_heads: int) -> tuple[np.ndarray, Backward]:
+    """Self-attention within each sequence; `x` holds queries, keys and values side by side."""
+    queries, keys, values = x.reshape(len(x), 3, n_heads, -1).transpose(1, 2, 0, 3)
+    scale = queries.shape[-1] ** -0.5
+    spans = [np.s_[:, start:end] for start, end in pairwise(starts)]
+
+    def shares_in(span: tuple) -> np.ndarray:
+        affinity = scale * queries[span] @ keys[span].swapaxes(1, 2)
+        shares = np.exp(affinity - affinity.max(axis=2, keepdims=True))
+        return shares / shares.sum(axis=2, keepdims=True)
+
+    def backward(d: np.ndarray) -> np.ndarray:
+        d = d.reshape(len(x), n_heads, -1).swapaxes(0, 1)
+        d_x = np.empty_like(x)
+        d_queries, d_keys, d_values = d_x.reshape(len(x), 3, n_heads, -1).transpose(1, 2, 0, 3)
+        for span in spans:
+            shares = shares_in(span)
+            d_shares = d[span] @ values[span].swapaxes(1, 2)
+            d_affinity = shares * (d_shares - (d_shares * shares).sum(axis=2, keepdims=True))
+            d_queries[span] = d_affinity @ keys[span] * scale
+            d_keys[span] = d_affinity.swapaxes(1, 2) @ queries[span] * scale
+            d_values[span] = shares.swapaxes(1, 2) @ d[span]
+        return d_x
+
+    mixed = np.concatenate([shares_in(span) @ values[span] for span in spans], axis=1)
+    return mixed.swapaxes(0, 1).reshape(len(x), -1), backward

@@ -1,0 +1,78 @@
+"""The few layers that the sequence networks share, for use inside tasks.
+
+Each returns its output and a function that turns the gradient by the output into the gradient by
+the input, adding the gradients by its own parameters to `Weights.gradients` on the way.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping
+
+import numpy as np
+
+Backward = Callable[[np.ndarray], np.ndarray | None]
+Shapes = Mapping[str, tuple[int, ...]]
+
+
+def parameter_count(shapes: Shapes) -> int:
+    return sum(math.prod(shape) for shape in shapes.values())
+
+
+class Weights:
+    """Named views into one flat vector of parameters, and into one of their gradients."""
+
+    def __init__(self, shapes: Shapes, flat: np.ndarray) -> None:
+        self.flat_gradients = np.zeros(flat.shape, flat.dtype)
+        self.values, self.gradients = {}, {}
+        start = 0
+        for name, shape in shapes.items():
+            end = start + math.prod(shape)
+            self.values[name] = flat[start:end].reshape(shape)
+            self.gradients[name] = self.flat_gradients[start:end].reshape(shape)
+            start = end
+
+
+def chain(*steps: Backward) -> Backward:
+    """The backward function of layers that were applied in this order."""
+
+    def backward(gradient: np.ndarray) -> np.ndarray | None:
+        for step in reversed(steps):
+            gradient = step(gradient)
+        return gradient
+
+    return backward
+
+
+def embed(weights: Weights, name: str, ids: np.ndarray) -> tuple[np.ndarray, Backward]:
+    return weights.values[name][ids], lambda d: np.add.at(weights.gradients[name], ids, d)
+
+
+def dense(weights: Weights, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """`x @ matrix + bias`; a leading axis on all three stacks independent layers."""
+    matrix = weights.values[name]
+
+    def backward(d: np.ndarray) -> np.ndarray:
+        weights.gradients[name] += x.swapaxes(-1, -2) @ d
+        weights.gradients[f"{name}.bias"] += d.sum(axis=-2)
+        return d @ matrix.swapaxes(-1, -2)
+
+    return x @ matrix + weights.values[f"{name}.bias"][..., None, :], backward
+
+
+def dense_shapes(name: str, *shape: int) -> Shapes:
+    return {name: shape, f"{name}.bias": (*shape[:-2], shape[-1])}
+
+
+def dropout(
+    x: np.ndarray, rate: float, random: np.random.Generator | None
+) -> tuple[np.ndarray, Backward]:
+    """Does nothing without a source of randomness, that is, when scoring."""
+    if random is None:
+        return x, lambda d: d
+    mask = (random.random(x.shape, np.float32) >= rate).astype(x.dtype) / (1 - rate)
+    return x * mask, lambda d: d * mask
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)

@@ -1,0 +1,149 @@
+"""What a task does with its share of the data while trees are grown or applied.
+
+Feature values fall into fixed bins, and a term's bin is a *slot*. A tree is a row of leaves in
+the order they were made: each took from its parent leaf the rows that reach its slot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+# Unit-length features lie within 0..1. Bin 0 is an absent term, and the others are octaves.
+BINS = 8
+
+LEAF = np.dtype([("parent", "i2"), ("level", "i2"), ("slot", "i4"), ("value", "f8")])
+
+# Statistics are summed in whole multiples of this, so sums do not depend on the partitioning.
+UNIT = 2.0**-20
+
+_TREES_PER_ROUTING = 32
+
+
+@dataclass(frozen=True)
+class Block:
+    """The non-zero features of a batch of rows, sorted by slot: cell i lies in `rows[i]`."""
+
+    n_rows: int
+    slots: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def from_features(cls, term_ids: pa.Array, values: pa.Array) -> Block:
+        octaves = np.ceil(np.log2(np.maximum(values.flatten().to_numpy(), 1e-9)))
+        bins = np.clip(octaves + BINS - 1, 1, BINS - 1).astype(np.int32)
+        slots = term_ids.flatten().to_numpy() * BINS + bins
+        rows = np.repeat(np.arange(len(term_ids), dtype=np.int32), term_ids.value_lengths())
+        order = np.argsort(slots, kind="stable")
+        return cls(len(term_ids), slots[order], rows[order])
+
+    def cells_from(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells from each slot to the end of its term, and which of the slots each is for."""
+        first = np.searchsorted(self.slots, slots)
+        sizes = np.searchsorted(self.slots, (slots // BINS + 1) * BINS) - first
+        owners = np.repeat(np.arange(len(slots)), sizes)
+        return np.arange(len(owners)) + (first - np.cumsum(sizes) + sizes)[owners], owners
+
+    def leaves_reached(self, trees: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree in turn, the leaf of every row. Only rows that hold a term are moved."""
+        for start in range(0, len(trees), _TREES_PER_ROUTING):
+            group = trees[start : start + _TREES_PER_ROUTING]
+            reached = np.zeros(len(group) * self.n_rows, np.int16)
+            for level in range(1, group["level"].max() + 1):
+                tree, leaf = np.nonzero(group["level"] == level)
+                cells, split = self.cells_from(group["slot"][tree, leaf])
+                places = (tree * self.n_rows)[split] + self.rows[cells]
+                moving = reached[places] == group["parent"][tree, leaf][split]
+                reached[places[moving]] = leaf[split[moving]]
+            yield from reached.reshape(len(group), self.n_rows)
+
+
+class Histogram(NamedTuple):
+    """Sums of the loss's gradients and curvatures, in `UNIT`s, by ascending key."""
+
+    keys: np.ndarray
+    gradients: np.ndarray
+    curvatures: np.ndarray
+
+    @classmethod
+    def of_sorted(cls, keys: np.ndarray, *amounts: np.ndarray) -> Histogram:
+        ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
+        return cls(keys[ends], *(np.diff(np.cumsum(a)[ends], prepend=0) for a in amounts))
+
+    @classmethod
+    def merged(cls, parts: Iterable[Histogram]) -> Histogram:
+        columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return cls.of_sorted(*(column[order] for column in columns))
+
+
+@dataclass(frozen=True)
+class KeyLayout:
+    """A histogram key is (tree, range of terms, leaf, slot within the range) as one number.
+
+    Tree and range make the *part* that Spark shuffles by. The first slot of a range stands for an
+    absent term and is free, so it carries the totals of the leaf.
+    """
+
+    n_ranges: int
+    n_leaves: int
+    range_size: int
+
+    @property
+    def part_size(self) -> int:
+        return self.n_leaves * self.range_size
+
+    def histogram(
+        self, tree: int, slots: np.ndarray, rows: np.ndarray, leaves: np.ndarray, amounts: list
+    ) -> Histogram:
+        """Sum the rows' `amounts` over the given cells, and over whole leaves."""
+        n_cells = self.n_ranges * self.n_leaves
+        ranges, within = np.divmod(slots, self.range_size)
+        owner = (ranges * self.n_leaves + leaves[rows]).astype(np.min_scalar_type(n_cells))
+        owner = np.append(np.arange(n_cells, dtype=owner.dtype), owner)
+        within = np.append(np.zeros(n_cells, within.dtype), within)
+        rows = np.append(len(leaves) + np.arange(n_cells) % self.n_leaves, rows)
+        order = np.argsort(owner, kind="stable")
+        keys = (owner[order].astype(np.int64) + tree * n_cells) * self.range_size + within[order]
+        totals = [np.bincount(leaves, a, self.n_leaves).astype(np.int64) for a in amounts]
+        rows = rows[order]
+        return Histogram.of_sorted(keys, *(np.append(a, t)[rows] for a, t in zip(amounts, totals)))
+
+    def best_splits(self, sums: Histogram, l2: float, min_curvature: float) -> dict[str, np.ndarray]:
+        """For each leaf and range, the slot whose rows are best split off, and the sums involved."""
+        owner, slot = np.divmod(sums.keys, self.range_size)
+        first = np.flatnonzero(slot == 0)
+        sizes = np.diff(first, append=len(slot))
+        term_ends = np.flatnonzero(np.diff(sums.keys // BINS, append=-1))
+        term_end = np.repeat(term_ends, np.diff(term_ends, prepend=-1))
+
+        def from_here_to_term_end(amounts: np.ndarray) -> np.ndarray:
+            running = np.cumsum(amounts)
+            return (running[term_end] - running + amounts) * UNIT
+
+        def merit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+            return gradient**2 / np.maximum(curvature + l2, UNIT)
+
+        g, h = map(from_here_to_term_end, sums[1:])
+        all_g, all_h = (amounts[first] * UNIT for amounts in sums[1:])
+        rest_g, rest_h = np.repeat(all_g, sizes) - g, np.repeat(all_h, sizes) - h
+        allowed = (slot > 0) & (np.minimum(h, rest_h) >= min_curvature)
+        merits = np.where(allowed, merit(g, h) + merit(rest_g, rest_h), 0.0)
+        tops = np.flatnonzero(merits == np.repeat(np.maximum.reduceat(merits, first), sizes))
+        best = tops[np.searchsorted(tops, first)]
+        part, leaf = np.divmod(owner[first], self.n_leaves)
+        found = {
+            "tree": part // self.n_ranges,
+            "leaf": leaf,
+            "gain": merits[best] - merit(all_g, all_h),
+            "slot": part % self.n_ranges * self.range_size + slot[best],
+            "gradient": all_g,
+            "curvature": all_h,
+            "split_gradient": g[best],
+            "split_curvature": h[best],
+        }
+        return {name: column[all_h > 0] for name, column in found.items()}
