@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def replace_matches(text: Column, pattern: str, replacement: str, telltales: Sequence[str]) -> Column:
+    """`regexp_replace`, skipped for texts with none of the `telltales`, one of which every match has.
+
+    A byte search is several times cheaper than running a pattern that finds nothing.
+    """
+
+    def replace(value: Column) -> Column:
+        possible = reduce(operator.or_, map(value.contains, telltales))
+        return F.when(possible, F.regexp_replace(value, pattern, replacement)).otherwise(value)
+
+    return bind(text, replace)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))

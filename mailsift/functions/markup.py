@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.common import bind, or_empty
+from mailsift.functions.common import bind, or_empty, replace_matches
 
 # The named entities that are decoded, with their characters.
 NAMED_ENTITIES = {
@@ -31,10 +31,14 @@ def _next_element(opener: str, rest: str) -> str:
     return rf"(?is)\G((?:[^<]++|<(?!{opener}))*+)<{opener}{rest}"
 
 
-_COMMENT = _next_element("!--", ".*?-->")
-_SCRIPT = _next_element(r"script(?!\w)", r".*?</script\s*+>")
-_STYLE = _next_element(r"style(?!\w)", r".*?</style\s*+>")
 _TAG = _next_element("[a-z/!]", "[^>]*+>")
+# Scripts and styles go before tags, as their content may look like tags and has to go with them.
+_PASSES = (
+    (_next_element("!--", ".*?-->"), ["<!--"]),
+    (_next_element(r"script(?!\w)", r".*?</script\s*+>"), ["</sc", "</sC", "</S"]),
+    (_next_element(r"style(?!\w)", r".*?</style\s*+>"), ["</st", "</sT", "</S"]),
+    (_TAG, ["<"]),
+)
 
 
 def has_markup(body: Column | str) -> Column:
@@ -48,10 +52,10 @@ def strip_html(body: Column | str) -> Column:
 
     Entities go last so that an escaped '&lt;b&gt;' stays in the text.
     """
-    text = stripped = or_empty(body)
-    for element in (_COMMENT, _SCRIPT, _STYLE, _TAG):
-        stripped = F.regexp_replace(stripped, element, "$1 ")
-    return decode_entities(F.when(text.contains("<"), stripped).otherwise(text))
+    text = or_empty(body)
+    for element, telltales in _PASSES:
+        text = replace_matches(text, element, "$1 ", telltales)
+    return decode_entities(text)
 
 
 def decode_entities(body: Column | str) -> Column:

@@ -24,27 +24,23 @@ def words_and_symbols(text: Column | str) -> Column:
     return F.regexp_extract_all(lower_case(or_empty(text)), F.lit(pattern), 0)
 
 
-def characters(text: Column | str) -> Column:
-    """The lower-cased code points, with one space for each longer run of white space."""
-    tidy = F.regexp_replace(lower_case(or_empty(text)), f"{SPACE}{{2,}}", " ")
-    return F.array_remove(F.split(tidy, ""), "")
-
-
-def ngrams(units: Column, n: int, separator: str) -> Column:
-    """Every run of `n` consecutive units, joined; empty if there are fewer than `n`."""
+def word_ngrams(words: Column, n: int) -> Column:
+    """Every run of `n` consecutive words, joined by spaces; empty if there are fewer."""
     if n == 1:
-        return units
-    count = F.greatest(F.size(units) - (n - 1), F.lit(0))
-    grams = F.slice(units, 1, count)
+        return words
+    count = F.greatest(F.size(words) - (n - 1), F.lit(0))
+    grams = F.slice(words, 1, count)
     for start in range(2, n + 1):
-        grams = F.zip_with(
-            grams,
-            F.slice(units, start, count),
-            lambda head, unit: F.concat(head, F.lit(separator), unit),
-        )
+        following = F.slice(words, start, count)
+        grams = F.zip_with(grams, following, lambda head, word: F.concat(head, F.lit(" "), word))
     return grams
 
 
+def char_ngrams(text: Column, n: int) -> Column:
+    """Every substring of `n` code points, overlapping ones included."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * n}))."), 1)
+
+
 def count_terms(terms: Column) -> Column:
     """The distinct terms of an array with their counts, as `array<struct<term, n>>`.
 
@@ -87,9 +83,13 @@ class Analyzer:
 
     def terms(self, text: Column | str = "body_clean") -> Column:
         """All term occurrences of the whole text; empty, never null, if there are none."""
-        units, joiner = (word_tokens(text), " ") if self.unit == "word" else (characters(text), "")
+        if self.unit == "word":
+            units, ngrams = word_tokens(text), word_ngrams
+        else:
+            single_spaced = F.regexp_replace(lower_case(or_empty(text)), f"{SPACE}{{2,}}", " ")
+            units, ngrams = single_spaced, char_ngrams
         sizes = range(self.ngram_min, self.ngram_max + 1)
-        return bind(units, lambda bound: F.concat(*[ngrams(bound, n, joiner) for n in sizes]))
+        return bind(units, lambda bound: F.concat(*[ngrams(bound, n) for n in sizes]))
 
 
 WORDS_AND_PAIRS = Analyzer()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.common import bind, or_empty
+from mailsift.functions.common import or_empty, replace_matches
 
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
@@ -18,28 +18,28 @@ NOT_SPACE = r"\P{IsWhite_Space}"
 _ALPHANUMERIC = r"\p{L}\p{N}" + "\N{LINEAR B SYLLABLE B008 A}"
 _MAILBOX = rf"[{_ALPHANUMERIC}._%+-]"
 _DOMAIN_PART = r"[\p{L}\p{N}-]++"
+# An address is tried only where a run of mailbox characters starts or the last address ended;
+# otherwise an inline image of 100,000 letters would be scanned 100,000 times.
+_ADDRESS = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_DOMAIN_PART}(?:\.{_DOMAIN_PART})++"
+# Jumps to the word with the next '@' before it starts trying.
+_TEXT_BEFORE_ADDRESS = r"(?s)\G(?=[^@]*+@)((?:[^@]* )?+.*?)"
 
 
 @dataclass(frozen=True)
 class Placeholder:
-    """A kind of detail that differs between copies of one mailing, and what replaces it.
+    """A kind of detail that differs between copies of one mailing.
 
     Every match contains `telltale`, so texts without it skip the pattern.
     """
 
     name: str
     pattern: str
+    replacement: str
     telltale: str = ""
 
     def replace(self, text: Column) -> Column:
-        """The text with `<name>` for every match."""
-        return bind(
-            text,
-            lambda value: F.when(
-                value.contains(self.telltale),
-                F.regexp_replace(value, self.pattern, f"<{self.name}>"),
-            ).otherwise(value),
-        )
+        """The text with the placeholder for every match."""
+        return replace_matches(text, self.pattern, self.replacement, [self.telltale])
 
     def count(self, text: Column) -> Column:
         """How many replacements `replace` makes."""
@@ -47,14 +47,10 @@ class Placeholder:
         return F.when(text.contains(self.telltale), matches).otherwise(0)
 
 
-URL = Placeholder("url", rf"(?i:https?://|www\.){NOT_SPACE}++")
-# An address is tried only where a run of mailbox characters starts or the last address ended;
-# otherwise an inline image of 100,000 letters would be scanned 100,000 times.
-EMAIL = Placeholder(
-    "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_DOMAIN_PART}(?:\.{_DOMAIN_PART})++", "@"
-)
-USER = Placeholder("user", rf"@(?<![{_ALPHANUMERIC}_]@)[\p{{L}}\p{{N}}_]++", "@")
-NUMBER = Placeholder("number", r"[0-9]++(?:[.,][0-9]++)*+")
+URL = Placeholder("url", rf"(?i:https?://|www\.){NOT_SPACE}++", "<url>")
+EMAIL = Placeholder("email", _TEXT_BEFORE_ADDRESS + _ADDRESS, "$1<email>", telltale="@")
+USER = Placeholder("user", rf"@(?<![{_ALPHANUMERIC}_]@)[{_ALPHANUMERIC}_]++", "<user>", telltale="@")
+NUMBER = Placeholder("number", r"[0-9]++(?:[.,][0-9]++)*+", "<number>")
 
 # A URL may hold an address, an address a handle and all of them numbers, hence this order.
 ALL_PLACEHOLDERS = (URL, EMAIL, USER, NUMBER)

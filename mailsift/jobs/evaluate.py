@@ -12,7 +12,7 @@ from mailsift.models.linear import LinearModel, load_exported, score_linear_mode
 from mailsift.models.registry import Model, check_model_names, load_model
 from mailsift.operators import metrics
 from mailsift.operators.splits import labelled_split
-from mailsift.runtime import concurrently, literal_rows, materialize
+from mailsift.runtime import concurrently, literal_rows, materialize, side_by_side
 from mailsift.sources.feeds import combine
 from mailsift.sources.schemas import METRICS, SPLITS
 from mailsift.sources.workspace import Workspace
@@ -107,7 +107,8 @@ def evaluate_runs(workspace: Workspace, outputs: DataFrame) -> DataFrame:
         runs = metrics.binary_metrics(metrics.usable_outputs(outputs), metrics.RUN)
         return workspace.report("run_metrics", kind="json").publish(runs)
 
-    return concurrently(workspace.spark, lambda step: step(), [set_aside, measure])[-1]
+    runs, _ = side_by_side(workspace.spark, measure, set_aside)
+    return runs
 
 
 def refresh_leaderboard(workspace: Workspace, outputs: DataFrame, split: str = "test") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from mailsift.operators.splits import DEFAULT_SEED, sample_per_source
 from mailsift.runtime import concurrently
 from mailsift.sources.csv_exports import accepted_records, parse_exports, rejections
-from mailsift.sources.feeds import MESSAGE_KEY, SOURCES, Feed, combine, feeds_named
+from mailsift.sources.feeds import SOURCES, Feed, combine, feeds_named
 from mailsift.sources.tables import load
 from mailsift.sources.workspace import Workspace
 
@@ -28,7 +28,7 @@ def ingest(
     """Write one raw table per source, in the unified schema, and return their rows.
 
     A finished table is kept unless `force` is set, so a restart lands only what is missing.
-    With `sample`, a table holds that many random messages, numbered by `draw_no`.
+    With `sample`, a table holds that many random messages.
     """
     feeds = feeds_named(sources)
     if not feeds:
@@ -41,10 +41,11 @@ def ingest(
         if table.exists() and not force:
             logger.info("Keeping the raw table of %s", feed.name)
             return table.read()
-        delivered = feed.unify(load(workspace.spark, data_dir, feed.spec, spread=sample is None))
+        unshuffled = sample is None and not feed.redelivers
+        delivered = feed.unify(load(workspace.spark, data_dir, feed.spec, spread=unshuffled))
         if sample is None:
             return table.publish(feed.once(delivered))
-        return table.publish(sample_per_source(delivered, MESSAGE_KEY, sample, seed))
+        return table.publish(sample_per_source(delivered, sample, seed))
 
     return combine(concurrently(workspace.spark, land, feeds))
 

@@ -16,7 +16,7 @@ from mailsift.jobs.ingest import ingest
 from mailsift.operators.cleaning import DEFAULT_CLEANING, Cleaning, clean_messages
 from mailsift.operators.dedup import deduplicate
 from mailsift.operators.splits import DEFAULT_SPLITTING, Splitting, assign_splits
-from mailsift.runtime import concurrently
+from mailsift.runtime import concurrently, side_by_side
 from mailsift.sources.feeds import MESSAGE_KEY, SOURCES, combine
 from mailsift.sources.schemas import SPLITS
 from mailsift.sources.workspace import Workspace
@@ -42,8 +42,7 @@ def merge_sources(
     workspace: Workspace, data_dir: str, cleaning: Cleaning = DEFAULT_CLEANING
 ) -> DataFrame:
     """Write the combined interim table: the preferred copy of every cleaned message."""
-    cleaned = clean_sources(workspace, data_dir, cleaning)
-    return workspace.interim("combined").ensure(_cleaned_from(workspace), lambda: deduplicate(cleaned))
+    return _merge(workspace, clean_sources(workspace, data_dir, cleaning))
 
 
 def preprocess(
@@ -60,8 +59,11 @@ def preprocess(
     cleaned = clean_sources(workspace, data_dir, cleaning)
     inputs = _cleaned_from(workspace)
     labelled = F.col("label").isNotNull()
-    workspace.quarantine("unlabelled").ensure(inputs, lambda: cleaned.where(~labelled))
-    merged = workspace.interim("combined").ensure(inputs, lambda: deduplicate(cleaned))
+    merged, _ = side_by_side(
+        workspace.spark,
+        lambda: _merge(workspace, cleaned),
+        lambda: workspace.quarantine("unlabelled").ensure(inputs, lambda: cleaned.where(~labelled)),
+    )
 
     recipe = {**inputs, **asdict(splitting)}
     kept = merged.where(labelled).drop("n_copies")
@@ -74,5 +76,10 @@ def preprocess(
     return dataset
 
 
+def _merge(workspace: Workspace, cleaned: DataFrame) -> DataFrame:
+    table = workspace.interim("combined")
+    return table.ensure(_cleaned_from(workspace), lambda: deduplicate(cleaned))
+
+
 def _cleaned_from(workspace: Workspace) -> dict[str, str]:
     return {source: workspace.interim(f"{source}_clean").current().path for source in SOURCES}

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.common import digest
-from mailsift.runtime import literal_rows, materialize, task_width
+from mailsift.operators.ordering import quantile_edges
+from mailsift.runtime import literal_rows, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-# The smallest share of the rows that Spark's frequent-items pass can look for.
-_MIN_HOT_SHARE = 1e-4
+_SALTS_PER_QUANTILE = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -38,16 +39,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which no key of `rows` can overfill a task.
 
-    The rows of frequent keys are dealt out to all tasks, and only those keys' entries in the
-    table are replicated.
+    A frequent key fills several quantiles of the key hashes. Its rows are dealt out over salts in
+    proportion to that, and only such keys' entries in the table are replicated.
     """
-    width = task_width(rows.sparkSession)
-    key = F.xxhash64(*on)
-    hashed = rows.select(key.alias("key"))
-    candidates = hashed.freqItems(["key"], max(1 / width, _MIN_HOT_SHARE)).first()[0]
-    is_hot = key.isin(candidates)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(width))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
+    key = F.hash(*on)
+    filled = Counter(quantile_edges(rows.select(key.alias("key")), "key"))
+    hot = {int(value): n * _SALTS_PER_QUANTILE for value, n in filled.items() if n > 1}
+    if not hot:
+        return rows.join(table, list(on), how)
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+    salt = F.pmod(F.hash(*rows.columns), n_salts)
+    salts = F.sequence(F.lit(0), n_salts - 1)
     replicated = table.withColumn("_salt", F.explode(salts))
     return rows.withColumn("_salt", salt).join(replicated, [*on, "_salt"], how).drop("_salt")
 

@@ -68,7 +68,7 @@ def descending_totals(
 
 
 def quantile_edges(rows: DataFrame, value: str) -> list[float]:
-    """Bucket edges for `descending_totals` that follow the data, however its values crowd."""
+    """Edges that cut the rows into a few even buckets per task, however their values crowd."""
     n_buckets = min(_BUCKETS_PER_TASK * task_width(rows.sparkSession), _MAX_QUANTILES)
     shares = [step / n_buckets for step in range(1, n_buckets)]
     return rows.approxQuantile(value, shares, 0.25 / n_buckets)

@@ -14,6 +14,7 @@ from mailsift.functions.labels import is_binary
 from mailsift.operators.joins import lookup_join
 from mailsift.operators.ordering import random_positions
 from mailsift.runtime import materialize
+from mailsift.sources.feeds import MESSAGE_KEY
 
 DEFAULT_SEED = 42
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 100)
@@ -74,20 +75,22 @@ def nested_samples(
     return _fill_quotas(messages, ["label"], key, draw, quotas).withColumnRenamed("tier", "percent")
 
 
-def sample_per_source(
-    messages: DataFrame, key: Sequence[str], size: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Draw `size` messages from each source, numbered by `draw_no`. Rows with equal keys are one.
+def number_draws(messages: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `draw_no`, the order in which `sample_per_source` draws each source's messages."""
+    draw = random_draw("sample", seed, *MESSAGE_KEY)
+    ranked = random_positions(messages, ["source_dataset"], MESSAGE_KEY, draw)
+    return ranked.select(*messages.columns, F.col("position").alias("draw_no"))
+
+
+def sample_per_source(messages: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw `size` messages from each source; a row that was delivered again has no extra chance.
 
     Only keys are ranked; the drawn ones then fetch their rows.
     """
-    keys = messages.select(*dict.fromkeys(["source_dataset", *key])).distinct()
-    ranked = random_positions(keys, ["source_dataset"], key, random_draw("sample", seed, *key))
-    drawn = ranked.where(F.col("position") <= size).select(
-        *key, F.col("position").cast("int").alias("draw_no")
-    )
-    sample = lookup_join(messages, materialize(drawn), key, "inner").dropDuplicates(list(key))
-    return sample.select(*messages.columns, "draw_no")
+    keys = number_draws(messages.select(*MESSAGE_KEY).distinct(), seed)
+    drawn = materialize(keys.where(F.col("draw_no") <= size))
+    sample = lookup_join(messages, drawn, MESSAGE_KEY, "semi").dropDuplicates(list(MESSAGE_KEY))
+    return sample.select(*messages.columns)
 
 
 def _fill_quotas(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakValueDictionary
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
@@ -18,6 +19,8 @@ from mailsift.runtime import materialize
 
 HASH_BUCKETS = 1 << 20
 
+_COUNTERS_IN_USE: WeakValueDictionary[tuple, CountVectorizerModel] = WeakValueDictionary()
+
 
 def vector_indices(vector: str) -> Column:
     """The ascending positions of a sparse vector's entries."""
@@ -92,7 +95,7 @@ class _BroadcastLookup:
             return ElementwiseProduct(scalingVec=factors, inputCol=source, outputCol=target)
 
         self._stages = [
-            _term_counter(table.sparkSession, local["term"].to_pylist()),
+            _term_counter(table.sparkSession, tuple(local["term"].to_pylist())),
             times("idf", "counts", "unscaled"),
             Normalizer(inputCol="unscaled", outputCol="features"),
         ]
@@ -105,12 +108,18 @@ class _BroadcastLookup:
         return rows.drop("unscaled")
 
 
-def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
-    """`CountVectorizerModel.from_vocabulary`, but with one call to the JVM and not one per term."""
-    separator = f"<{uuid.uuid4().hex[:12]}>"
-    array = spark._jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
-    model = CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
-    return model.setInputCol("terms").setOutputCol("counts")
+def _term_counter(spark: SparkSession, terms: tuple[str, ...]) -> CountVectorizerModel:
+    """`CountVectorizerModel.from_vocabulary`, but with one call to the JVM and not one per term.
+
+    Models that are in use at the same time share the counter, and broadcast, of equal terms.
+    """
+    key = (spark.sparkContext.applicationId, terms)
+    if (counter := _COUNTERS_IN_USE.get(key)) is None:
+        jvm, separator = spark._jvm, f"<{uuid.uuid4().hex[:12]}>"
+        array = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
+        _COUNTERS_IN_USE[key] = counter.setInputCol("terms").setOutputCol("counts")
+    return counter
 
 
 class _JoinedLookup:

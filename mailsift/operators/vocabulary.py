@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.functions.terms import WORDS_AND_PAIRS, Analyzer, count_terms
+from mailsift.functions.common import bind
+from mailsift.functions.terms import WORDS_AND_PAIRS, Analyzer
 from mailsift.runtime import materialize, task_width
 
 # A top-k sends k rows from every task to a single one; beyond this many it is narrowed first.
@@ -31,9 +32,12 @@ DEFAULT_FEATURES = Features()
 
 def term_statistics(messages: DataFrame, analyzer: Analyzer = WORDS_AND_PAIRS) -> DataFrame:
     """Each term's occurrences, `total_count`, and the messages that hold it, `doc_count`."""
-    counted = messages.select(F.inline(count_terms(analyzer.terms())))
-    return counted.groupBy("term").agg(
-        F.sum("n").alias("total_count"), F.count("*").alias("doc_count")
+    both = bind(analyzer.terms(), lambda terms: F.array(terms, F.array_distinct(terms)))
+    listed = messages.select(F.posexplode(both).alias("distinct", "terms"))
+    return (
+        listed.select("distinct", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.sum(1 - F.col("distinct")).alias("total_count"), F.sum("distinct").alias("doc_count"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.jobs.ingest import ingest, ingest_exports
 from mailsift.jobs.maintain import relabel
 from mailsift.operators import profiles
+from mailsift.operators.splits import number_draws
 from mailsift.sources.csv_exports import parse_exports, rejections
 from mailsift.sources.feeds import FEEDS, MESSAGE_KEY, combine, read_feeds
 from mailsift.sources.schemas import EXPORT_FILES, LABEL_FIXES
@@ -23,8 +24,9 @@ def ingest_sources(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def sample_per_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land a repeatable random sample of 100 messages per source, for quick experiments."""
     samples = Workspace(spark, Workspace(spark, work_dir).path("sample"))
-    drawn = ingest(samples, data_dir, sample=100, force=True)
-    return drawn.select("source_dataset", "draw_no", "row_no", "id", "label")
+    sample = ingest(samples, data_dir, sample=100, force=True)
+    drawn = number_draws(sample.select(*MESSAGE_KEY, "id", "label"))
+    return drawn.select("source_dataset", F.col("draw_no").cast("int"), "row_no", "id", "label")
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -72,6 +73,11 @@ def concurrently(
         return [job.result() for job in running]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps `concurrently` and return their results."""
+    return concurrently(spark, operator.call, steps)
+
+
 class computed_once(cached_property):
     """A cached property that concurrent jobs wait for, where each would otherwise compute it."""
 

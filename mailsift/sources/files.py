@@ -13,8 +13,10 @@ class SharedPath:
     """A file or folder, reached through Hadoop's file system layer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._apache = spark._jvm.org.apache
+        self._conf = spark._jsc.hadoopConfiguration()
+        self._path = self._apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(self._conf)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -28,10 +30,20 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def footprint(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their size in bytes."""
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def row_groups(self) -> int:
+        """Into how many pieces a scan can split this Parquet file."""
+        parquet = self._apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(
+            parquet.util.HadoopInputFile.fromPath(self._path, self._conf)
+        )
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)

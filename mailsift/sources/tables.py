@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ FORMAT_OPTIONS = {
 }
 
 _MIN_BYTES_TO_SPREAD = 1 << 20
-_BYTES_PER_SCAN_TASK = 128 << 20
+# Spark does not split a file into smaller pieces than this.
+_MIN_BYTES_PER_SCAN = 4 << 20
 
 
 def table_format(path: str) -> str:
@@ -48,7 +51,11 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared schema. Optional columns that it lacks are null."""
+    """Read a table with its declared schema. Optional columns that it lacks are null.
+
+    In a CSV file whose records end in CRLF, Spark reads a quoted CRLF as LF. The files that
+    `write_table` makes end their records in LF and keep both.
+    """
     if table_format(path) == "csv":
         return _read_csv(spark, path, spec)
     check_schema(spark.read.parquet(path).schema, spec)
@@ -92,16 +99,21 @@ def locate(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
 def load(spark: SparkSession, data_dir: str, spec: TableSpec, spread: bool = False) -> DataFrame:
     """Read a table of a data folder.
 
-    Ask for `spread` ahead of heavy work per row. A table of a few moderate files is then dealt
-    out to all cores first; one that is large enough to split on its own is never shuffled.
+    Ask for `spread` ahead of heavy work per row. A table that is stored in too few pieces to
+    occupy even half the cores is then dealt out to all of them first. Others are not shuffled.
     """
     path = locate(spark, data_dir, spec)
     rows = read_table(spark, path, spec)
-    if not spread:
-        return rows
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    _, n_bytes = SharedPath(spark, path).footprint()
-    worthwhile = _MIN_BYTES_TO_SPREAD <= n_bytes < cores * _BYTES_PER_SCAN_TASK
-    return rows.repartition(cores) if worthwhile else rows
+    return rows.repartition(cores) if spread and _leaves_cores_idle(rows, path, cores) else rows
+
+
+def _leaves_cores_idle(rows: DataFrame, path: str, cores: int) -> bool:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if 2 * len(files) > cores or SharedPath(spark, path).size() < _MIN_BYTES_TO_SPREAD:
+        return False
+    if table_format(path) == "csv":
+        return True
+    stored = [SharedPath(spark, unquote(file)) for file in files]
+    pieces = [min(file.row_groups(), math.ceil(file.size() / _MIN_BYTES_PER_SCAN)) for file in stored]
+    return 2 * sum(pieces) <= cores

@@ -35,8 +35,7 @@ def replay(
     rows = read_table(spark, path, spec)
     if table_format(path) != "parquet" or not SharedPath(spark, path).is_folder():
         deliveries = workspace.table("deliveries", spec.name)
-        _, n_bytes = SharedPath(spark, path).footprint()
-        per_batch = math.ceil(n_bytes / (n_batches * _MIN_BYTES_PER_FILE))
+        per_batch = math.ceil(SharedPath(spark, path).size() / (n_batches * _MIN_BYTES_PER_FILE))
         n_files = n_batches * min(per_batch, spark.sparkContext.defaultParallelism)
         rows = deliveries.read() if deliveries.exists() else deliveries.publish(rows.repartition(n_files))
         path = deliveries.current().path

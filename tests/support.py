@@ -92,3 +92,9 @@ def roc_auc(rows):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def apply_to_texts(spark, function, texts):
+    """The values of a column function for each of the texts."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [row[0] for row in frame.select(function(frame["text"])).collect()]

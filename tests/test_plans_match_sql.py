@@ -1,27 +1,18 @@
 """Every query whose result SQL can state returns what DuckDB returns."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from mailsift import plans
+from mailsift.plans.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
 
-def _queries_with_sql():
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__)]
-    for name in (name for name in names if f"{name}_sql" in names):
-        module = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-        for query_name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and query_name.upper() in statements:
-                yield query_name, (query, statements[query_name.upper()])
+def sql_of(name):
+    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
 
 
-CHECKED = dict(_queries_with_sql())
-
 WITH_LOOKUPS = [
     "error_analysis",
     "leaderboard_ranking",
@@ -38,15 +29,13 @@ WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_matches_sql(spark, any_dir, name):
-    query, sql = CHECKED[name]
-    assert_same_rows(query(spark, any_dir), run_sql(any_dir, sql))
+    assert_same_rows(QUERIES[name](spark, any_dir), run_sql(any_dir, sql_of(name)))
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_tables_too_large_to_broadcast_give_the_same_rows(
     spark, awkward_dir, nothing_fits_broadcast, name
 ):
-    query, sql = CHECKED[name]
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, sql_of(name)))
