@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailsift")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, reads_inputs: bool) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, reads_inputs: bool) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if reads_inputs:
@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("train", _train, reads_inputs=False)
     options.add_argument("--model", choices=MODEL_NAMES, default="lr")
-    options.add_argument("--corpus", help="a corpus table to use instead of the workspace's dataset")
+    options.add_argument("--corpus", help="a corpus table to use in place of the dataset")
     options.add_argument("--checkpoint-dir")
     options.add_argument("--max-features", type=int, default=Features.max_features)
     options.add_argument("--analyzer", choices=("word", "char"), default=Analyzer.unit)
@@ -86,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("evaluate", _evaluate, reads_inputs=False)
     options.add_argument("--model", default="lr")
-    options.add_argument("--corpus", help="a corpus table to use instead of the workspace's dataset")
+    options.add_argument("--corpus", help="a corpus table to use in place of the dataset")
     options.add_argument("--split", choices=SPLITS, default="test")
     options.add_argument("--run-id", default=MANUAL_RUN, help="the leaderboard row to write")
     saved = options.add_mutually_exclusive_group()

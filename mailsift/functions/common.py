@@ -19,10 +19,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def replace_matches(text: Column, pattern: str, replacement: str, telltales: Sequence[str]) -> Column:
-    """`regexp_replace`, skipped for texts with none of the `telltales`, one of which every match has.
+def replace_matches(
+    text: Column, pattern: str, replacement: str, telltales: Sequence[str]
+) -> Column:
+    """`regexp_replace` for a pattern whose every match contains one of the `telltales`.
 
-    A byte search is several times cheaper than running a pattern that finds nothing.
+    Texts without any skip the pattern: a byte search is several times cheaper.
     """
 
     def replace(value: Column) -> Column:

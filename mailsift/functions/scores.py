@@ -31,6 +31,11 @@ def predict(score: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
     return (score >= threshold).cast("int")
 
 
+def error_kind(label: Column) -> Column:
+    """What a wrong prediction for a message with this true label is called."""
+    return F.when(label == 1, "false_negative").otherwise("false_positive")
+
+
 def grid_step(score: Column, steps: int) -> Column:
     """The largest k for which the score is at least k / `steps`.
 

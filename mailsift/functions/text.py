@@ -23,6 +23,7 @@ _DOMAIN_PART = r"[\p{L}\p{N}-]++"
 _ADDRESS = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_DOMAIN_PART}(?:\.{_DOMAIN_PART})++"
 # Jumps to the word with the next '@' before it starts trying.
 _TEXT_BEFORE_ADDRESS = r"(?s)\G(?=[^@]*+@)((?:[^@]* )?+.*?)"
+_HANDLE = rf"@(?<![{_ALPHANUMERIC}_]@)[{_ALPHANUMERIC}_]++"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Placeholder:
 
 URL = Placeholder("url", rf"(?i:https?://|www\.){NOT_SPACE}++", "<url>")
 EMAIL = Placeholder("email", _TEXT_BEFORE_ADDRESS + _ADDRESS, "$1<email>", telltale="@")
-USER = Placeholder("user", rf"@(?<![{_ALPHANUMERIC}_]@)[{_ALPHANUMERIC}_]++", "<user>", telltale="@")
+USER = Placeholder("user", _HANDLE, "<user>", telltale="@")
 NUMBER = Placeholder("number", r"[0-9]++(?:[.,][0-9]++)*+", "<number>")
 
 # A URL may hold an address, an address a handle and all of them numbers, hence this order.

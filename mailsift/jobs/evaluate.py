@@ -65,7 +65,8 @@ def evaluate_models(
     spark = workspace.spark
     scores = materialize(_score(labelled_split(dataset, split), models))
     points = materialize(metrics.operating_points(scores, ["model"]))
-    measured = {row.model: row[1:] for row in metrics.metrics_from_points(points, ["model"]).collect()}
+    per_model = metrics.metrics_from_points(points, ["model"])
+    measured = {row.model: row[1:] for row in per_model.collect()}
     undefined = (0, *[0.0] * len(METRICS))
     lines = [(name, run_id, *measured.get(name, undefined)) for name in models]
     results = literal_rows(spark, lines, RESULT_SCHEMA)
@@ -91,7 +92,9 @@ def _score(messages: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     texts = messages.select("label", "body_clean")
     linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
     scored = [score_linear_models(texts, linear)]
-    scored += [m.score(texts).withColumn("model", F.lit(n)) for n, m in models.items() if n not in linear]
+    for name, model in models.items():
+        if name not in linear:
+            scored.append(model.score(texts).withColumn("model", F.lit(name)))
     return combine(rows.select("model", "label", "score") for rows in scored)
 
 

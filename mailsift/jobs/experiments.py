@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.terms import Analyzer
-from mailsift.models.convex import fit_linear
 from mailsift.models.linear import LinearModel, score_linear_models
+from mailsift.models.logistic import fit_logistic
 from mailsift.models.naive_bayes import NaiveBayes
 from mailsift.models.training_set import TrainingSet
 from mailsift.operators.metrics import binary_metrics
@@ -29,7 +29,7 @@ def learning_curve(
     spark = dataset.sparkSession
     sampled = nested_samples(labelled_split(dataset, "train"), key, percents)
     sets = {p: TrainingSet(sampled.where(F.col("percent") <= p), key) for p in percents}
-    models = _fit_each(sets, fit_linear)
+    models = _fit_each(sets, fit_logistic)
     quality = _quality(labelled_split(dataset, "val"), models)
     lines = [(p, sets[p].size, *quality.get((p,), _UNMEASURED)) for p in models]
     return literal_rows(spark, lines, f"percent int, n_train bigint, n_val bigint, {_QUALITY}")
@@ -94,8 +94,9 @@ def _quality(
     """By variant and the `by` columns: the number of messages, accuracy, F1 and ROC-AUC."""
     variants = {str(variant): variant for variant in models}
     scored = score_linear_models(messages, {name: models[v] for name, v in variants.items()})
-    measured = binary_metrics(materialize(scored.select("model", *by, "label", "score")), ["model", *by])
+    groups = ["model", *by]
+    measured = binary_metrics(materialize(scored.select(*groups, "label", "score")), groups)
     return {
-        (variants[row.model], *[row[name] for name in by]): (row.n, row.accuracy, row.f1, row.roc_auc)
-        for row in measured.collect()
+        (variants[name], *parts): (n, accuracy, f1, roc_auc)
+        for name, *parts, n, accuracy, _, _, f1, roc_auc, _ in measured.collect()
     }

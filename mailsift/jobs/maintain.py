@@ -54,8 +54,9 @@ def merge_into_corpus(workspace: Workspace, corpus: DataFrame, candidates: DataF
         F.col("source_dataset").alias("origin"), "row_no", *record
     )
     new = offered.join(stored.select("content_key").distinct(), "content_key", "anti")
-    merged = table.append(new.select(*stored.columns))
+    table.append(new.select(*stored.columns))
 
+    merged = table.read()
     n_inserted = merged.count() - stored.count()
     counts = (n_inserted, candidates.count() - n_inserted)
     report = literal_rows(workspace.spark, [counts], "n_inserted bigint, n_skipped bigint")
@@ -78,6 +79,7 @@ def validate(workspace: Workspace, corpus: DataFrame) -> DataFrame:
     """Check the columns, then write and return every violation, with a count per rule."""
     check_schema(corpus.schema, CORPUS)
     found = workspace.report("violations").publish(violations(corpus, CORPUS_KEY))
-    counts = workspace.report("violations_per_rule", kind="json").publish(violations_per_rule(found))
+    summary = workspace.report("violations_per_rule", kind="json")
+    counts = summary.publish(violations_per_rule(found))
     logger.info("Violations per rule: %s", dict(counts.collect()))
     return found

@@ -71,7 +71,8 @@ def preprocess(
         recipe, lambda: assign_splits(kept, MESSAGE_KEY, splitting), partition_by=["split"]
     )
     counts = [F.count_if(F.col("split") == split).alias(split) for split in SPLITS]
-    sizes = workspace.report("split_sizes", kind="json").ensure(recipe, lambda: dataset.agg(*counts))
+    report = workspace.report("split_sizes", kind="json")
+    sizes = report.ensure(recipe, lambda: dataset.agg(*counts))
     logger.info("Split sizes: %s", sizes.first().asDict())
     return dataset
 

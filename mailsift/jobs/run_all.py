@@ -69,9 +69,9 @@ def run_all(
     concurrently(workspace.spark, finish, trainable)
     sizes = {"n_train": training.size, "n_test": labelled_split(dataset, "test").count()}
     board = Leaderboard(workspace).read()
-    return board.where(F.col("model").isin(trainable) & (F.col("run_id") == MANUAL_RUN)).select(
-        "model", "run_id", *[F.lit(n).cast("long").alias(name) for name, n in sizes.items()], *METRICS
-    )
+    results = board.where(F.col("model").isin(trainable) & (F.col("run_id") == MANUAL_RUN))
+    size_columns = [F.lit(n).cast("long").alias(name) for name, n in sizes.items()]
+    return results.select("model", "run_id", *size_columns, *METRICS)
 
 
 def _is_trained(workspace: Workspace, model: str, recipe: Any) -> bool:

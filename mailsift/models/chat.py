@@ -41,6 +41,7 @@ def ask_chat_model(messages: DataFrame, caller: Caller, settings: ChatSettings)
 
     Every action on the result sends the requests anew, so write it once and read that.
     """
+    ask = partial(_ask, caller, settings)
 
     @F.arrow_udf("struct<tries:int,reply:string,failure:string>")
     def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,9 +49,10 @@ def ask_chat_model(messages: DataFrame, caller: Caller, settings: ChatSettings)
         with ThreadPoolExecutor(settings.concurrency) as pool:
             each = pool.map if settings.concurrency > 1 else map
             for prompts in batches:
-                yield pa.array(list(each(partial(_ask, caller, settings), prompts.to_pylist())), kind)
+                yield pa.array(list(each(ask, prompts.to_pylist())), kind)
 
-    answer = answers.asNondeterministic()(chat_turns(prompt_message("body_clean"), settings.examples))
+    prompt = chat_turns(prompt_message("body_clean"), settings.examples)
+    answer = answers.asNondeterministic()(prompt)
     answered = messages.withColumn("answer", answer).select(*messages.columns, "answer.*")
     return answered.withColumn("pred", reply_label("reply"))
 

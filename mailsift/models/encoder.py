@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -71,7 +71,15 @@ class EncoderNetwork:
         logits, step = layers.dense(weights, "logits", x[starts[:-1]])
         return logits, layers.chain(*steps, to_all_positions, step)
 
-    def _residual(self, weights, name, function, x, random) -> tuple[np.ndarray, Backward]:
+    def _residual(
+        self,
+        weights: Weights,
+        name: str,
+        function: Callable[[np.ndarray], tuple[np.ndarray, Backward]],
+        x: np.ndarray,
+        random: np.random.Generator | None,
+    ) -> tuple[np.ndarray, Backward]:
+        """`function` between two dense layers, added to `x` and normalized."""
         y, first = layers.dense(weights, f"{name}.in", x)
         y, second = function(y)
         y, third = layers.dense(weights, f"{name}.out", y)

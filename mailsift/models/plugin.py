@@ -28,7 +28,7 @@ def score_with_model(
         def margins(texts: np.ndarray) -> np.ndarray:
             logits = np.asarray(model(texts.tolist()), dtype=np.float64)
             if logits.shape != (len(texts), 2):
-                raise ValueError(f"Expected {len(texts)} pairs of logits, got shape {logits.shape}.")
+                raise ValueError(f"Expected {len(texts)} pairs of logits, not {logits.shape}.")
             return logits[:, 1] - logits[:, 0]
 
         return margins

@@ -1,0 +1,82 @@
+"""Read a published DistilBERT checkpoint as the starting point for fine-tuning."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from mailsift.models.encoder import EncoderNetwork
+from mailsift.models.layers import Weights
+from mailsift.models.neural import SequenceModel
+from mailsift.runtime import literal_rows
+from mailsift.sources.files import SharedPath
+from mailsift.sources.schemas import WORD_PIECES
+
+# Each layer of an encoder block, with the checkpoint's layers that it holds side by side.
+_BLOCK_LAYERS = {
+    "attention.in": ("attention.q_lin", "attention.k_lin", "attention.v_lin"),
+    "attention.out": ("attention.out_lin",),
+    "attention.norm": ("sa_layer_norm",),
+    "mixing.in": ("ffn.lin1",),
+    "mixing.out": ("ffn.lin2",),
+    "mixing.norm": ("output_layer_norm",),
+}
+_FLOAT_TYPES = {"F16": "<f2", "F32": "<f4"}
+
+
+def import_distilbert(spark: SparkSession, folder: str, seed: int) -> SequenceModel:
+    """The encoder in a folder with config.json, vocab.txt and model.safetensors.
+
+    The layer that gives the two logits starts at random. Texts are lower-cased when they are
+    encoded, so take an uncased checkpoint.
+    """
+    config = SharedPath(spark, f"{folder}/config.json").read_json()
+    if config.get("model_type") != "distilbert":
+        raise ValueError(f"{folder} holds a {config.get('model_type')} model, not a distilbert.")
+    network = EncoderNetwork(
+        vocabulary_size=config["vocab_size"],
+        size=config["dim"],
+        n_layers=config["n_layers"],
+        n_heads=config["n_heads"],
+        max_length=config["max_position_embeddings"],
+    )
+    tensors = _read_tensors(spark, f"{folder}/model.safetensors")
+    parameters = network.initial_parameters(seed)
+    views = Weights(network.shapes(), parameters).values
+    for name, values in _as_parameters(tensors, network.n_layers):
+        views[name][...] = values
+
+    lines = SharedPath(spark, f"{folder}/vocab.txt").read_text().removesuffix("\n").split("\n")
+    pieces = [(line.removesuffix("\r"), piece_id) for piece_id, line in enumerate(lines)]
+    return SequenceModel(network, parameters, literal_rows(spark, pieces, WORD_PIECES.ddl))
+
+
+def _as_parameters(
+    tensors: dict[str, np.ndarray], n_layers: int
+) -> Iterator[tuple[str, np.ndarray]]:
+    """The checkpoint's matrices are stored output first, and the network's input first."""
+    yield "pieces", tensors["embeddings.word_embeddings.weight"]
+    yield "positions", tensors["embeddings.position_embeddings.weight"]
+    layers = {"embeddings.norm": ["embeddings.LayerNorm"]}
+    for block in range(n_layers):
+        for name, parts in _BLOCK_LAYERS.items():
+            layers[f"{block}.{name}"] = [f"transformer.layer.{block}.{part}" for part in parts]
+    for name, parts in layers.items():
+        yield name, np.concatenate([tensors[f"{part}.weight"] for part in parts]).T
+        yield f"{name}.bias", np.concatenate([tensors[f"{part}.bias"] for part in parts])
+
+
+def _read_tensors(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The file holds the length of a JSON index, the index, and then the tensors' bytes."""
+    content = spark.read.format("binaryFile").load(path).toArrow()["content"][0].as_buffer()
+    data_start = 8 + int.from_bytes(content[:8], "little")
+    tensors = {}
+    for name, entry in json.loads(content[8:data_start].to_pybytes()).items():
+        if entry.get("dtype") in _FLOAT_TYPES:
+            start, end = (data_start + offset for offset in entry["data_offsets"])
+            values = np.frombuffer(content[start:end], _FLOAT_TYPES[entry["dtype"]])
+            tensors[name.removeprefix("distilbert.")] = values.reshape(entry["shape"])
+    return tensors

@@ -7,10 +7,11 @@ from dataclasses import fields, replace
 from typing import Any
 
 from mailsift.models.averaging import Schedule
-from mailsift.models.convex import fit_linear, log_loss, squared_hinge_loss
 from mailsift.models.linear import LinearModel
+from mailsift.models.logistic import fit_logistic
 from mailsift.models.naive_bayes import NaiveBayes
 from mailsift.models.neural import RECURRENT_SCHEDULE, SequenceModel, fit_recurrent
+from mailsift.models.svm import fit_svm
 from mailsift.models.training_set import TrainingSet
 from mailsift.models.tree_learners import Boosting, Forest
 from mailsift.models.trees import TreeModel, grow_trees
@@ -26,8 +27,8 @@ def _fit_recurrent(training: TrainingSet, seed: int, **options: Any) -> Sequence
 
 # Each takes the training set, a seed and the options of its learner.
 LEARNERS: dict[str, Callable[..., Model]] = {
-    "lr": lambda training, seed, **options: fit_linear(training, log_loss, **options),
-    "svm": lambda training, seed, **options: fit_linear(training, squared_hinge_loss, **options),
+    "lr": lambda training, seed, **options: fit_logistic(training, **options),
+    "svm": lambda training, seed, **options: fit_svm(training, **options),
     "nb": lambda training, seed, **options: NaiveBayes(**options).fit(training),
     "rf": lambda training, seed, **options: grow_trees(training, Forest(seed=seed, **options)),
     "xgb": lambda training, seed, **options: grow_trees(training, Boosting(seed=seed, **options)),

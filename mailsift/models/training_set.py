@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.common import total
-from mailsift.operators.tfidf import Vectorizer, feature_arrays, feature_cells
+from mailsift.operators.tfidf import Vectorizer, feature_cells
 from mailsift.operators.vocabulary import (
     DEFAULT_FEATURES,
     Features,
@@ -65,7 +66,7 @@ class TrainingSet:
 
     @computed_once
     def doc_counts(self) -> np.ndarray:
-        """By term id, the number of messages that hold the term; at most `max_features` numbers."""
+        """By term id, how many messages hold the term; at most `max_features` numbers."""
         terms = self.vocabulary.select("term_id", "doc_count").toArrow().sort_by("term_id")
         return terms["doc_count"].to_numpy()
 
@@ -79,16 +80,22 @@ class TrainingSet:
 
     @computed_once
     def vectors(self) -> DataFrame:
-        """A stored table of `identity` (a hash of the key), `label`, `term_ids` and `tfidf`."""
+        """A stored table of `identity` (a hash of the key), `label` and `features`."""
         rows = self.vectorizer.transform(self.messages)
         identity = F.xxhash64(*self.key).alias("identity")
-        return materialize(rows.select(identity, "label", *feature_arrays()))
+        return materialize(rows.select(identity, "label", "features"))
 
     def weighted_vectors(self, balanced: bool) -> DataFrame:
         """`vectors` with a `weight`: the class weight if `balanced`, else 1."""
         weights = [self.class_weights[label] if balanced else 1.0 for label in (0, 1)]
         return self.vectors.withColumn("weight", F.lit(weights)[F.col("label")])
 
+    def weighted_terms(self, weights: np.ndarray) -> DataFrame:
+        """Each vocabulary `term` with its `idf` and its `weight` from an array by term id."""
+        table = pa.table({"term_id": np.arange(len(weights), dtype=np.int32), "weight": weights})
+        by_id = self.messages.sparkSession.createDataFrame(table)
+        return self.vocabulary.join(by_id, "term_id").select("term", "idf", "weight")
+
     @computed_once
     def class_mass(self) -> DataFrame:
         """Each vocabulary term with the sum of its features per class, `mass_0` and `mass_1`."""

@@ -6,7 +6,7 @@ the order they were made: each took from its parent leaf the rows that reach its
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ LEAF = np.dtype([("parent", "i2"), ("level", "i2"), ("slot", "i4"), ("value", "f
 UNIT = 2.0**-20
 
 _TREES_PER_ROUTING = 32
+_SLOT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -32,14 +33,17 @@ class Block:
     slots: np.ndarray
     rows: np.ndarray
 
+    @classmethod
+    def from_cells(cls, n_rows: int, slots: np.ndarray, rows: np.ndarray) -> Block:
+        order = np.argsort(slots, kind="stable")
+        return cls(n_rows, slots[order], rows[order])
+
     @classmethod
     def from_features(cls, term_ids: pa.Array, values: pa.Array) -> Block:
         octaves = np.ceil(np.log2(np.maximum(values.flatten().to_numpy(), 1e-9)))
         bins = np.clip(octaves + BINS - 1, 1, BINS - 1).astype(np.int32)
-        slots = term_ids.flatten().to_numpy() * BINS + bins
         rows = np.repeat(np.arange(len(term_ids), dtype=np.int32), term_ids.value_lengths())
-        order = np.argsort(slots, kind="stable")
-        return cls(len(term_ids), slots[order], rows[order])
+        return cls.from_cells(len(term_ids), term_ids.flatten().to_numpy() * BINS + bins, rows)
 
     def cells_from(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells from each slot to the end of its term, and which of the slots each is for."""
@@ -63,87 +67,85 @@ class Block:
 
 
 class Histogram(NamedTuple):
-    """Sums of the loss's gradients and curvatures, in `UNIT`s, by ascending key."""
+    """One tree's sums of the loss's gradients and curvatures, in `UNIT`s, by leaf and slot.
+
+    A key holds both, and keys ascend. No cell has slot 0, so it carries the totals of the leaf.
+    """
 
     keys: np.ndarray
     gradients: np.ndarray
     curvatures: np.ndarray
 
     @classmethod
-    def of_sorted(cls, keys: np.ndarray, *amounts: np.ndarray) -> Histogram:
-        ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
-        return cls(keys[ends], *(np.diff(np.cumsum(a)[ends], prepend=0) for a in amounts))
+    def of_cells(cls, block: Block, leaves: np.ndarray, by_row: Sequence[np.ndarray]) -> Histogram:
+        """Sum the rows' gradients and curvatures over the cells of a block, and over leaves."""
+        amounts = [np.rint(values / UNIT).astype(np.int64) for values in by_row]
+        owners = leaves.take(block.rows)
+        order = np.argsort(owners, kind="stable")
+        keys = owners.take(order).astype(np.int64)
+        keys <<= _SLOT_BITS
+        keys |= block.slots.take(order)
+        rows = block.rows.take(order)
+        of_slots = cls._of_sorted(keys, *(values.take(rows) for values in amounts))
+
+        totals = [np.bincount(leaves, values).astype(np.int64) for values in amounts]
+        return cls.merged([cls(np.arange(len(totals[0])) << _SLOT_BITS, *totals), of_slots])
 
     @classmethod
     def merged(cls, parts: Iterable[Histogram]) -> Histogram:
         columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
         order = np.argsort(columns[0], kind="stable")
-        return cls.of_sorted(*(column[order] for column in columns))
-
-
-@dataclass(frozen=True)
-class KeyLayout:
-    """A histogram key is (tree, range of terms, leaf, slot within the range) as one number.
+        return cls._of_sorted(*(column.take(order) for column in columns))
 
-    Tree and range make the *part* that Spark shuffles by. The first slot of a range stands for an
-    absent term and is free, so it carries the totals of the leaf.
-    """
-
-    n_ranges: int
-    n_leaves: int
-    range_size: int
-
-    @property
-    def part_size(self) -> int:
-        return self.n_leaves * self.range_size
-
-    def histogram(
-        self, tree: int, slots: np.ndarray, rows: np.ndarray, leaves: np.ndarray, amounts: list
-    ) -> Histogram:
-        """Sum the rows' `amounts` over the given cells, and over whole leaves."""
-        n_cells = self.n_ranges * self.n_leaves
-        ranges, within = np.divmod(slots, self.range_size)
-        owner = (ranges * self.n_leaves + leaves[rows]).astype(np.min_scalar_type(n_cells))
-        owner = np.append(np.arange(n_cells, dtype=owner.dtype), owner)
-        within = np.append(np.zeros(n_cells, within.dtype), within)
-        rows = np.append(len(leaves) + np.arange(n_cells) % self.n_leaves, rows)
-        order = np.argsort(owner, kind="stable")
-        keys = (owner[order].astype(np.int64) + tree * n_cells) * self.range_size + within[order]
-        totals = [np.bincount(leaves, a, self.n_leaves).astype(np.int64) for a in amounts]
-        rows = rows[order]
-        return Histogram.of_sorted(keys, *(np.append(a, t)[rows] for a, t in zip(amounts, totals)))
-
-    def best_splits(self, sums: Histogram, l2: float, min_curvature: float) -> dict[str, np.ndarray]:
-        """For each leaf and range, the slot whose rows are best split off, and the sums involved."""
-        owner, slot = np.divmod(sums.keys, self.range_size)
-        first = np.flatnonzero(slot == 0)
-        sizes = np.diff(first, append=len(slot))
-        term_ends = np.flatnonzero(np.diff(sums.keys // BINS, append=-1))
-        term_end = np.repeat(term_ends, np.diff(term_ends, prepend=-1))
+    @classmethod
+    def _of_sorted(cls, keys: np.ndarray, *amounts: np.ndarray) -> Histogram:
+        """Sum the amounts of equal keys. The arrays of `amounts` are used up."""
+        ends = _run_ends(keys)
+        if len(ends) == len(keys):
+            return cls(keys, *amounts)
+        sums = [values.cumsum(out=values).take(ends) for values in amounts]
+        for running in sums:
+            running[1:] -= running[:-1]
+        return cls(keys.take(ends), *sums)
+
+    def best_splits(
+        self, l2: float, min_curvature: float, eligible: Callable[[np.ndarray], np.ndarray]
+    ) -> dict[str, np.ndarray]:
+        """Per leaf the slot of an `eligible` term whose rows are best split off, with its sums."""
+        leaf, slot = self.keys >> _SLOT_BITS, self.keys.astype(np.uint32)
+        term_ends = _run_ends(self.keys // BINS)
+        term_sizes = np.diff(term_ends, prepend=-1)
 
         def from_here_to_term_end(amounts: np.ndarray) -> np.ndarray:
             running = np.cumsum(amounts)
-            return (running[term_end] - running + amounts) * UNIT
+            return (np.repeat(running[term_ends], term_sizes) - running + amounts) * UNIT
 
         def merit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
             return gradient**2 / np.maximum(curvature + l2, UNIT)
 
-        g, h = map(from_here_to_term_end, sums[1:])
-        all_g, all_h = (amounts[first] * UNIT for amounts in sums[1:])
-        rest_g, rest_h = np.repeat(all_g, sizes) - g, np.repeat(all_h, sizes) - h
-        allowed = (slot > 0) & (np.minimum(h, rest_h) >= min_curvature)
-        merits = np.where(allowed, merit(g, h) + merit(rest_g, rest_h), 0.0)
-        tops = np.flatnonzero(merits == np.repeat(np.maximum.reduceat(merits, first), sizes))
+        all_g, all_h = (amounts[slot == 0] * UNIT for amounts in self[1:])
+        g, h = map(from_here_to_term_end, self[1:])
+        worth_trying = np.flatnonzero((h >= min_curvature) | (slot == 0))
+        leaf, slot, g, h = (column[worth_trying] for column in (leaf, slot, g, h))
+
+        rest_g, rest_h = all_g[leaf] - g, all_h[leaf] - h
+        gains = merit(g, h) + merit(rest_g, rest_h) - merit(all_g, all_h)[leaf]
+        gains[(slot == 0) | (rest_h < min_curvature) | ~eligible(slot // BINS)] = 0.0
+        first = np.flatnonzero(slot == 0)
+        tops = np.flatnonzero(gains == np.maximum.reduceat(gains, first)[leaf])
         best = tops[np.searchsorted(tops, first)]
-        part, leaf = np.divmod(owner[first], self.n_leaves)
         found = {
-            "tree": part // self.n_ranges,
-            "leaf": leaf,
-            "gain": merits[best] - merit(all_g, all_h),
-            "slot": part % self.n_ranges * self.range_size + slot[best],
+            "leaf": leaf[best],
+            "gain": gains[best],
+            "slot": slot[best].astype(np.int64),
             "gradient": all_g,
             "curvature": all_h,
             "split_gradient": g[best],
             "split_curvature": h[best],
         }
         return {name: column[all_h > 0] for name, column in found.items()}
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """The last position of each run of equal values."""
+    return np.flatnonzero(np.append(values[1:] != values[:-1], len(values) > 0))

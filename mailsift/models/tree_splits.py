@@ -1,0 +1,157 @@
+"""One pass over the training data, which finds the best split of every leaf of many trees.
+
+Tasks form a grid of bands of rows by ranges of terms, and a pass has three steps:
+
+1. Route: find each row's leaf in every growing tree. Send each range of terms its cells.
+2. Count: sum the loss's statistics by leaf and slot. Send each tree's histogram to one task.
+3. Choose: add up the bands and pick the best splits, which are all that is collected.
+
+With a single range the first shuffle falls away, and with a single band the second. A learner
+whose trees each look at most terms asks for several ranges: a cell is then moved once for all
+the trees, where it would enter every one of their histograms.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from mailsift.models import passes
+from mailsift.models.passes import Piece
+from mailsift.models.tree_blocks import BINS, Block, Histogram
+from mailsift.models.tree_learners import Boosting, Forest, Rows
+
+_MAX_BUFFERED_ENTRIES = 16_000_000
+
+_SPLITS = (
+    "tree bigint, leaf bigint, gain double, slot bigint, gradient double, curvature double, "
+    "split_gradient double, split_curvature double"
+)
+
+
+def as_block(usable_terms: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Within a task: the arrays that `find_splits` needs of a batch of weighted vectors."""
+    block = Block.from_features(batch["term_ids"], batch["tfidf"])
+    usable = usable_terms[block.slots // BINS]
+    facts = [batch[name].to_numpy() for name in ("identity", "label", "weight")]
+    return [block.slots[usable], block.rows[usable], *facts]
+
+
+def find_splits(
+    blocks: DataFrame,
+    n_tasks: int,
+    learner: Forest | Boosting,
+    n_terms: int,
+    trees: np.ndarray,
+    levels: Mapping[int, int],
+) -> pd.DataFrame:
+    """One row per leaf of the trees that are to gain these `levels`; the others are finished.
+
+    Within a tree the most gainful split comes first.
+    """
+    n_ranges = min(n_tasks, learner.max_term_ranges)
+    n_bands = n_tasks // n_ranges
+    # Sums can leave a task early only if a later step adds them up.
+    max_entries = _MAX_BUFFERED_ENTRIES if n_bands > 1 else math.inf
+    with passes.shared(blocks.sparkSession, trees) as model:
+        work = _Pass(learner, model, levels, n_terms, n_ranges, n_bands, max_entries)
+        pieces, steps = blocks, [work.route]
+        if n_ranges > 1:
+            pieces, steps = passes.exchange(pieces, steps, n_bands * n_ranges), []
+        steps.append(work.count)
+        if n_bands > 1:
+            pieces, steps = passes.exchange(pieces, steps, n_tasks), [_add_up]
+        per_range = passes.run_steps(pieces, [*steps, work.choose], _SPLITS).toArrow().to_pandas()
+    order = {"tree": True, "gain": False, "leaf": True, "slot": True}
+    best_first = per_range.sort_values(list(order), ascending=list(order.values()))
+    return best_first.drop_duplicates(["tree", "leaf"])
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The three steps, each of which runs within a task."""
+
+    learner: Forest | Boosting
+    model: Broadcast
+    levels: Mapping[int, int]
+    n_terms: int
+    n_ranges: int
+    n_bands: int
+    max_entries: float
+
+    def route(self, blocks: Iterable[Piece]) -> Iterator[Piece]:
+        """Per block and range: its cells, and each row's facts, margin and leaves."""
+        trees = self.model.value
+        for part, (slots, rows, *facts) in blocks:
+            block = Block(len(facts[0]), slots, rows)
+            margins, growing = np.zeros(block.n_rows), []
+            for tree, reached in enumerate(block.leaves_reached(trees)):
+                if tree in self.levels:
+                    growing.append(reached)
+                else:
+                    margins += trees["value"][tree][reached]
+            leaves = np.array(growing, np.min_scalar_type(trees.shape[1])).T
+            ranges = slots // BINS % self.n_ranges
+            for term_range in range(self.n_ranges):
+                cells = np.flatnonzero(ranges == term_range)
+                task = part % self.n_bands * self.n_ranges + term_range
+                yield task, [slots[cells], rows[cells], *facts, margins, leaves.ravel()]
+
+    def count(self, routed: Iterable[Piece]) -> Iterator[Piece]:
+        """Per growing tree: the histogram of this task's rows and range."""
+        histograms = chain.from_iterable(map(self._count_chunk, passes.chunks(routed)))
+        return _add_up(histograms, self.max_entries)
+
+    def _count_chunk(self, chunk: Sequence[Piece]) -> Iterator[Piece]:
+        term_range = chunk[0][0] % self.n_ranges
+        slots, rows, *by_row = zip(*(arrays for _, arrays in chunk), strict=True)
+        starts = np.cumsum([0, *map(len, by_row[0])])
+        renumbered = [own + start for own, start in zip(rows, starts[:-1], strict=True)]
+        block = Block.from_cells(starts[-1], np.concatenate(slots), np.concatenate(renumbered))
+        *facts, leaves = map(np.concatenate, by_row)
+        by_tree = leaves.reshape(block.n_rows, -1).T.copy()
+        for (tree, level), reached in zip(self.levels.items(), by_tree, strict=True):
+            cells = self.learner.candidate_cells(block, self.n_terms, tree, level)
+            sums = Histogram.of_cells(cells, reached, self.learner.statistics(tree, Rows(*facts)))
+            yield tree * self.n_ranges + term_range, sums
+
+    def choose(self, histograms: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
+        """Per tree, range and leaf: the best split."""
+        for part, sums in histograms:
+            learner, tree = self.learner, part // self.n_ranges
+            eligible = partial(learner.eligible_terms, tree)
+            found = Histogram(*sums).best_splits(learner.l2, learner.min_curvature, eligible)
+            yield pa.record_batch({"tree": np.full(len(found["leaf"]), tree), **found})
+
+
+def _add_up(histograms: Iterable[Piece], max_entries: float = math.inf) -> Iterator[Piece]:
+    """Sum the histograms of each part, starting afresh whenever the sums outgrow `max_entries`."""
+    pending: dict[int, list[Histogram]] = defaultdict(list)
+    sizes: dict[int, int] = defaultdict(int)
+
+    def hand_over() -> Iterator[Piece]:
+        sizes.clear()
+        while pending:
+            part, sums = pending.popitem()
+            yield part, sums[0] if len(sums) == 1 else Histogram.merged(sums)
+
+    for part, arrays in histograms:
+        sums = pending[part]
+        sums.append(Histogram(*arrays))
+        sizes[part] += len(sums[-1].keys)
+        if sizes[part] > 3 * len(sums[0].keys):
+            sums[:] = [Histogram.merged(sums)]
+            sizes[part] = len(sums[0].keys)
+        if sum(sizes.values()) > max_entries:
+            yield from hand_over()
+    yield from hand_over()

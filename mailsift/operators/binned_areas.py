@@ -16,7 +16,9 @@ from mailsift.runtime import materialize
 _BINS_PER_LOG_ODDS = 256
 
 
-def approximate_areas(scored: DataFrame, groups: Sequence[str], tolerance: float = 0.01) -> DataFrame:
+def approximate_areas(
+    scored: DataFrame, groups: Sequence[str], tolerance: float = 0.01
+) -> DataFrame:
     """Per run `n`, and `roc_auc` and `pr_auc` within `tolerance` of their exact values.
 
     Scores in one bin count as tied. The histogram also tells how much their unknown order could
@@ -61,4 +63,5 @@ def _worst_error() -> Column:
     highest = ratio(tp, tp + fp - negatives)
     lowest = (tp - positives + 1) / (tp - positives + 1 + fp)
     precision_error = F.greatest(highest - assumed, assumed - lowest)
-    return F.greatest(roc_error, ratio(F.sum(blurred_positives * precision_error), F.sum(positives)))
+    pr_error = ratio(F.sum(blurred_positives * precision_error), F.sum(positives))
+    return F.greatest(roc_error, pr_error)

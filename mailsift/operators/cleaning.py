@@ -60,8 +60,8 @@ def clean_messages(messages: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -
 
 def mask_placeholders(messages: DataFrame) -> DataFrame:
     """Add `text`, the body with every kind of placeholder, and a count of each kind."""
-    masked = messages.withColumn("text", or_empty("body"))
+    masked, text = messages.withColumn("text", or_empty("body")), F.col("text")
     for kind in ALL_PLACEHOLDERS:
-        text = F.col("text")
-        masked = masked.withColumns({f"n_{kind.name}s": kind.count(text), "text": kind.replace(text)})
-    return masked.withColumn("text", collapse_space(F.col("text")))
+        count_and_replace = {f"n_{kind.name}s": kind.count(text), "text": kind.replace(text)}
+        masked = masked.withColumns(count_and_replace)
+    return masked.withColumn("text", collapse_space(text))

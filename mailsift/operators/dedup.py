@@ -28,11 +28,11 @@ def precedence(columns: Sequence[str], sources: Sequence[str] = SOURCES) -> Colu
 
     Messages without `source_type` are not e-mails; without `row_no` their `id` breaks ties.
     """
-    is_email = F.col("source_type").eqNullSafe("email") if "source_type" in columns else F.lit(False)
+    source_type = F.col("source_type") if "source_type" in columns else F.lit(None)
     source_rank = -F.array_position(F.lit(list(reversed(sources))), F.col("source_dataset"))
     return F.struct(
         F.col("label").isNull().alias("unlabelled"),
-        (~is_email).alias("not_email"),
+        (~source_type.eqNullSafe("email")).alias("not_email"),
         source_rank.alias("source_rank"),
         "source_dataset",
         "row_no" if "row_no" in columns else "id",
@@ -42,7 +42,9 @@ def precedence(columns: Sequence[str], sources: Sequence[str] = SOURCES) -> Colu
 def deduplicate(messages: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """One message per `content_key`, with all its own values and its group's size, `n_copies`."""
     winner = F.min_by(F.struct(*messages.columns), precedence(messages.columns, sources))
-    groups = messages.groupBy(content_key()).agg(winner.alias("kept"), F.count("*").alias("n_copies"))
+    groups = messages.groupBy(content_key()).agg(
+        winner.alias("kept"), F.count("*").alias("n_copies")
+    )
     return groups.select("kept.*", "n_copies")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.scores import error_kind
 from mailsift.operators.joins import lookup_join
 from mailsift.operators.metrics import binary_metrics
 from mailsift.runtime import materialize
@@ -23,7 +24,7 @@ def confident_errors(
     missed = F.col("label") == 1
     errors = outputs.where(F.col("pred") != F.col("label")).withColumns(
         {
-            "error_kind": F.when(missed, "false_negative").otherwise("false_positive"),
+            "error_kind": error_kind(F.col("label")),
             "doubt": F.when(missed, F.col("score")).otherwise(-F.col("score")),
         }
     )

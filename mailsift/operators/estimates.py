@@ -41,7 +41,7 @@ def length_quantiles(messages: DataFrame, percents: Sequence[int] = LENGTH_PERCE
 
 def distinct_terms(messages: DataFrame) -> DataFrame:
     """Occurrences and estimated distinct count of words and word pairs, per source and overall."""
-    occurrences = messages.select("source_dataset", F.explode(WORDS_AND_PAIRS.terms()).alias("term"))
+    occurrences = messages.withColumn("term", F.explode(WORDS_AND_PAIRS.terms()))
     n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
     counts = _distinct_per_scope(occurrences.withColumn("n_words", n_words), "term", ["n_words"])
     keys = [[scope, size] for scope in (*SOURCES, OVERALL) for size in (1, 2)]
@@ -50,7 +50,7 @@ def distinct_terms(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_rate(prints: DataFrame) -> DataFrame:
-    """From `fingerprints`: the estimated share that deduplication removes, per source and overall."""
+    """From `fingerprints`: the estimated share of duplicates, per source and overall."""
     counts = _distinct_per_scope(prints, "content_key", [])
     keys = [[scope] for scope in (*SOURCES, OVERALL)]
     report = for_every_key(counts, keys, "scope string", ["n", "n_distinct"])

@@ -7,26 +7,32 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from mailsift.functions.common import digest
+from mailsift.functions.common import digest, total
 from mailsift.operators.ordering import quantile_edges
 from mailsift.runtime import literal_rows, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SALTS_PER_QUANTILE = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor.
+    """Whether a table has few enough rows and bytes to send to every executor.
 
-    Reads no column and stops at the limit, so asking is cheap for a huge table too.
+    Both are measured: file sizes say little about a filtered or well-compressed table.
     """
-    return not table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).take(1)
+    numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    others = [F.col(name).cast("string") for name in table.columns if name not in numbers]
+    n_rows, *sizes = table.agg(F.count("*"), *[total(F.octet_length(c)) for c in others]).first()
+    n_bytes = 8 * len(numbers) * n_rows + sum(sizes)
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join `rows` with a table of narrow rows: by broadcast if it is small, otherwise salted.
+    """Join `rows` with a table: by broadcast if that is small, otherwise salted.
 
     `how` is 'inner', 'left', 'semi' or 'anti'. Both sides may be read more than once, so
     materialize those that are costly to compute.

@@ -108,7 +108,8 @@ def rank_by_f1(board: DataFrame) -> DataFrame:
     ranks = materialize(
         totals.select("league", "f1", (F.col("at_least") - F.col("n") + 1).alias("rank"))
     )
-    overall = ranks.where(F.col("league").isNull()).select("f1", F.col("rank").alias("overall_rank"))
+    overall = ranks.where(F.col("league").isNull()).drop("league").toDF("f1", "overall_rank")
     within = ranks.where(F.col("league").isNotNull()).toDF("model", "f1", "model_rank")
-    ranked = lookup_join(lookup_join(rows, overall, ["f1"], "left"), within, ["model", "f1"], "left")
+    ranked = lookup_join(rows, overall, ["f1"], "left")
+    ranked = lookup_join(ranked, within, ["model", "f1"], "left")
     return ranked.select(*board.columns, "overall_rank", "model_rank")

@@ -157,7 +157,10 @@ def classification_report(scored: DataFrame, groups: Sequence[str] = ()) -> Data
 
     legitimate, phishing = of_class(tn, fn, fp), of_class(tp, fp, fn)
     n_legitimate, n_phishing, n = tn + fp, tp + fn, tp + fp + fn + tn
-    weighted = {m: ratio(legitimate[m] * n_legitimate + phishing[m] * n_phishing, n) for m in phishing}
+    weighted = {
+        metric: ratio(legitimate[metric] * n_legitimate + phishing[metric] * n_phishing, n)
+        for metric in phishing
+    }
     lines = F.array(
         line(LEGITIMATE, legitimate, n_legitimate),
         line(PHISHING, phishing, n_phishing),

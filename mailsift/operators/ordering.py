@@ -34,17 +34,18 @@ def running_totals(
     cells = rows.withColumn("_cell", F.struct(*groups, "bucket")).drop(*groups, "bucket")
     group = Window.partitionBy(*[F.col("_cell")[name] for name in groups])
     earlier = group.orderBy("_cell.bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offset = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
     offsets = (
         cells.groupBy("_cell")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             "_cell",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts],
+            *[offset[name].alias(f"_{name}") for name in amounts],
             *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
         )
     )
     so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = cells.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    within = cells.withColumns({name: F.sum(amounts[name]).over(so_far) for name in amounts})
     return within.join(offsets, "_cell").select(
         *[F.col("_cell")[name].alias(name) for name in groups],
         *cells.drop("_cell").columns,

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.common import digest, or_empty
@@ -112,7 +112,9 @@ def cleaned_lengths(messages: DataFrame) -> DataFrame:
 def length_histogram(lengths: DataFrame, bin_width: int = 100) -> DataFrame:
     """From `cleaned_lengths`: messages per source and length bin, and the share up to each bin."""
     bin_start = (F.col("length") - F.col("length") % bin_width).alias("bin_start")
-    bins = lengths.groupBy("source_dataset", bin_start).agg(F.count("*").alias("n"), *class_counts())
+    bins = lengths.groupBy("source_dataset", bin_start).agg(
+        F.count("*").alias("n"), *class_counts()
+    )
     source = Window.partitionBy("source_dataset")
     share = F.sum("n").over(source.orderBy("bin_start")) / F.sum("n").over(source)
     return bins.withColumn("cumulative_share", share)
@@ -149,5 +151,5 @@ def preprocess_funnel(delivered: DataFrame, cleaning: Cleaning = DEFAULT_CLEANIN
     )
 
 
-def _by_source_and_class(messages: DataFrame):
+def _by_source_and_class(messages: DataFrame) -> GroupedData:
     return messages.groupBy("source_dataset", class_name(F.col("label")).alias("class_name"))

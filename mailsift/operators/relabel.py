@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.labels import binary_label
+from mailsift.functions.labels import binary_label, class_name
 from mailsift.operators.joins import lookup_join
 from mailsift.runtime import materialize
 
 
 def deciding_fixes(fixes: DataFrame) -> DataFrame:
     """Per message id its latest fix, ties to the highest `fix_no`; undated fixes are oldest."""
-    latest = F.max(F.struct("decided_at", "fix_no", binary_label(F.col("verdict")).alias("verdict")))
+    verdict = binary_label(F.col("verdict")).alias("verdict")
+    latest = F.max(F.struct("decided_at", "fix_no", verdict))
     per_id = fixes.where(F.col("id").isNotNull()).groupBy("id").agg(latest.alias("fix"))
     return per_id.select("id", "fix.fix_no", "fix.verdict")
 
@@ -26,3 +27,10 @@ def apply_fixes(messages: DataFrame, fixes: DataFrame) -> DataFrame:
     label = F.when(F.col("fix_no").isNull(), F.col("label")).otherwise(F.col("verdict"))
     fixed = joined.withColumns({"old_label": F.col("label"), "label": label})
     return fixed.select(*messages.columns, "old_label", "fix_no")
+
+
+def fix_impact(fixed: DataFrame) -> DataFrame:
+    """From `apply_fixes`: per source, how many fixed messages go from which class to which."""
+    classes = {"old_class": class_name(F.col("old_label")), "new_class": class_name(F.col("label"))}
+    touched = fixed.where(F.col("fix_no").isNotNull()).withColumns(classes)
+    return touched.groupBy("source_dataset", *classes).agg(F.count("*").alias("n"))

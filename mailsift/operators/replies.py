@@ -9,6 +9,8 @@ from mailsift.functions.common import ratio
 from mailsift.functions.labels import is_binary
 from mailsift.functions.prompts import reply_label
 from mailsift.functions.scores import confusion_counts, count_metrics
+from mailsift.operators.joins import lookup_join
+from mailsift.runtime import materialize
 from mailsift.sources.schemas import METRICS, SPLITS
 
 MAX_TRIES = 3
@@ -62,3 +64,21 @@ def prediction_metrics(messages: DataFrame, predictions: DataFrame) -> DataFrame
         F.coalesce(roc_auc, F.lit(0.0)).alias("roc_auc"),
         pr_auc.alias("pr_auc"),
     )
+
+
+def failure_report(calls: DataFrame) -> DataFrame:
+    """Per `failure` reason: its failed tries, their messages, and how many stayed unanswered."""
+    failed = calls.where(F.col("reply").isNull()).select("call_no", "msg_no", "failure").distinct()
+    per_message = failed.groupBy("msg_no", "failure").agg(F.count("*").alias("n_tries"))
+    unanswered = materialize(
+        deciding_replies(calls).where(F.col("reply").isNull()).select("msg_no", "tries")
+    )
+    return (
+        lookup_join(per_message, unanswered, ["msg_no"], "left")
+        .groupBy("failure")
+        .agg(
+            F.sum("n_tries").alias("n_tries"),
+            F.count("*").alias("n_messages"),
+            F.count("tries").alias("n_unanswered"),
+        )
+    )

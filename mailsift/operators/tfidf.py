@@ -176,7 +176,7 @@ def hashed_counts(
 
 
 def vocabulary_coverage(messages: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """Per split, the term occurrences that the vocabulary lacks and the messages it leaves empty."""
+    """Per split, the occurrences of unknown terms and the messages without any known term."""
     sizes = vectorizer.transform(messages).select(
         "split", F.size("terms").alias("all"), vector_sum("counts").cast("long").alias("known")
     )

@@ -1,4 +1,4 @@
-"""Calibration and the choice of a decision threshold, from scores counted on a fixed grid."""
+"""Calibration, and the choice of a decision threshold."""
 
 from __future__ import annotations
 
@@ -7,47 +7,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.common import ratio
 from mailsift.functions.scores import DEFAULT_THRESHOLD, count_metrics, grid_step
-from mailsift.operators.metrics import class_sizes
+from mailsift.operators.metrics import class_sizes, operating_points
+
+ALARM_BUDGETS = (1, 10, 50)
 
 _PERCENT = 100
 
 
 def calibration_bins(scored: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Mean score against observed phishing rate in each score bin that has rows."""
-    score_bin = F.least(grid_step(F.col("score"), n_bins), F.lit(n_bins - 1))
-    return scored.groupBy(*groups, score_bin.alias("bin")).agg(
+    return scored.groupBy(*groups, _score_bin(n_bins)).agg(
         F.count("*").alias("n"),
         F.avg("score").alias("mean_score"),
         F.avg("label").alias("phishing_rate"),
     )
 
 
-def threshold_sweep(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Confusion counts, precision, recall and F1 of each run at thresholds 0% to 100%.
+def calibration_summary(scored: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per run, how far its scores are from being probabilities.
 
-    A row is counted once, at the highest threshold that it reaches. The rest is arithmetic on at
-    most 101 counts per run.
+    `brier` is the mean squared error of the scores. A bin's gap is the distance between its mean
+    score and its phishing rate; `mean_gap` weighs the bins by their rows.
     """
-    steps = scored.groupBy(*groups, grid_step(F.col("score"), _PERCENT).alias("step"))
-    histogram = F.collect_list(F.struct("step", "positives", "negatives")).alias("steps")
-    runs = steps.agg(*class_sizes()).groupBy(*groups).agg(histogram)
-    grid = runs.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(_PERCENT))))
+    error = F.col("score") - F.col("label")
+    bins = scored.groupBy(*groups, _score_bin(n_bins)).agg(
+        F.count("*").alias("size"),
+        F.sum(error * error).alias("squares"),
+        F.abs(F.avg(error)).alias("gap"),
+    )
+    n = F.sum("size")
+    return bins.groupBy(*groups).agg(
+        n.alias("n"),
+        (F.sum("squares") / n).alias("brier"),
+        (F.sum(F.col("gap") * F.col("size")) / n).alias("mean_gap"),
+        F.max("gap").alias("max_gap"),
+    )
 
-    def count(of_class: str, alarm: bool) -> Column:
-        def add(so_far: Column, step: Column) -> Column:
-            reached = step["step"] >= F.col("threshold_pct")
-            return so_far + F.when(reached == alarm, step[of_class]).otherwise(0)
 
-        return F.aggregate("steps", F.lit(0).cast("long"), add)
+def _score_bin(n_bins: int) -> Column:
+    return F.least(grid_step(F.col("score"), n_bins), F.lit(n_bins - 1)).alias("bin")
 
-    counts = grid.select(
+
+def threshold_sweep(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of each run at thresholds 0% to 100%.
+
+    A row is counted once, at the highest threshold that it reaches. The windows that follow run
+    over at most 101 counts per run.
+    """
+    steps = scored.groupBy(*groups, grid_step(F.col("score"), _PERCENT).alias("step"))
+    run = Window.partitionBy(*groups)
+    rising = run.orderBy("step")
+    # A step also stands for the empty ones above it, and the first for those below as well.
+    first = F.when(F.row_number().over(rising) == 1, 0).otherwise(F.col("step"))
+    last = F.lead("step", default=_PERCENT + 1).over(rising) - 1
+    classes = ("positives", "negatives")
+    spans = steps.agg(*class_sizes()).select(
+        "*",
+        F.sequence(first, last).alias("span"),
+        *[F.sum(name).over(rising).alias(f"{name}_so_far") for name in classes],
+        *[F.sum(name).over(run).alias(f"all_{name}") for name in classes],
+    )
+    reached = (F.col("step") >= F.col("threshold_pct")).cast("int")
+    fn, tn = (F.col(f"{name}_so_far") - reached * F.col(name) for name in classes)
+    counts = spans.withColumn("threshold_pct", F.explode("span")).select(
         *groups,
         "threshold_pct",
-        count("positives", alarm=True).alias("tp"),
-        count("negatives", alarm=True).alias("fp"),
-        count("positives", alarm=False).alias("fn"),
-        count("negatives", alarm=False).alias("tn"),
+        (F.col("all_positives") - fn).alias("tp"),
+        (F.col("all_negatives") - tn).alias("fp"),
+        fn.alias("fn"),
+        tn.alias("tn"),
     )
     return counts.select("*", *count_metrics("precision", "recall", "f1"))
 
@@ -85,3 +115,29 @@ def tune_threshold(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         )
     )
     return tuned.where(F.col("test_f1").isNotNull())
+
+
+def alarm_budget_thresholds(
+    scored: DataFrame, groups: Sequence[str], budgets: Sequence[int] = ALARM_BUDGETS
+) -> DataFrame:
+    """Per run and budget, the highest threshold that catches as much phishing as is affordable.
+
+    A budget is the false alarms that are accepted per 1,000 legitimate messages. Where it buys no
+    catch at all, the threshold is null and the figures are 0.
+    """
+    point = F.struct("tp", F.col("score").alias("threshold"), "fp")
+
+    def best_within(budget: int) -> Column:
+        affordable = 1000 * F.col("fp") <= budget * F.col("fp_total")
+        best = F.max(F.when(affordable & (F.col("tp") > 0), point))
+        return F.struct(F.lit(budget).alias("alarms_per_1000"), best.alias("best"))
+
+    runs = operating_points(scored, groups).groupBy(*groups, "tp_total", "fp_total")
+    choices = runs.agg(F.array(*map(best_within, budgets)).alias("choices"))
+    return choices.select("*", F.inline("choices")).select(
+        *groups,
+        "alarms_per_1000",
+        "best.threshold",
+        ratio("best.tp", "tp_total").alias("recall"),
+        ratio("best.fp", "fp_total").alias("fpr"),
+    )

@@ -48,7 +48,8 @@ def violations(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     values = checked.unpivot(list(key), list(unique), "rule", "value")
     shared = values.groupBy("rule", "value").count().where(F.col("count") > 1).drop("count")
     sharing = lookup_join(values, materialize(shared), ["rule", "value"], "semi")
-    return checked.select(*key, F.explode("broken").alias("rule")).unionByName(sharing.drop("value"))
+    own_faults = checked.select(*key, F.explode("broken").alias("rule"))
+    return own_faults.unionByName(sharing.drop("value"))
 
 
 def violations_per_rule(found: DataFrame) -> DataFrame:

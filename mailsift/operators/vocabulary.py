@@ -32,12 +32,12 @@ DEFAULT_FEATURES = Features()
 
 def term_statistics(messages: DataFrame, analyzer: Analyzer = WORDS_AND_PAIRS) -> DataFrame:
     """Each term's occurrences, `total_count`, and the messages that hold it, `doc_count`."""
+    # Listing each message's terms twice, all and distinct, saves a shuffle by message and term.
     both = bind(analyzer.terms(), lambda terms: F.array(terms, F.array_distinct(terms)))
     listed = messages.select(F.posexplode(both).alias("distinct", "terms"))
-    return (
-        listed.select("distinct", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum(1 - F.col("distinct")).alias("total_count"), F.sum("distinct").alias("doc_count"))
+    occurrences = listed.select("distinct", F.explode("terms").alias("term"))
+    return occurrences.groupBy("term").agg(
+        F.sum(1 - F.col("distinct")).alias("total_count"), F.sum("distinct").alias("doc_count")
     )
 
 

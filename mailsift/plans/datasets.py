@@ -38,7 +38,7 @@ def merge_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def merge_into_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add the feeds' new labelled messages to a stored copy of the corpus, leaving its rows alone."""
+    """Add the feeds' new labelled messages to a stored copy of the corpus; its rows stay."""
     workspace = Workspace(spark, work_dir)
     candidates = merge_sources(workspace, data_dir).where(F.col("label").isNotNull())
     merged = maintain.merge_into_corpus(workspace, load(spark, data_dir, CORPUS), candidates)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.jobs import evaluate
+from mailsift.models import explanations
+from mailsift.models.linear import load_exported
 from mailsift.operators import errors, metrics, replies, thresholds
 from mailsift.operators.binned_areas import approximate_areas
 from mailsift.operators.leaderboard import BOARD_KEY
 from mailsift.operators.metrics import RUN
-from mailsift.sources.schemas import CHAT_CALLS, CORPUS, MODEL_OUTPUTS
+from mailsift.operators.splits import labelled_split
+from mailsift.sources.schemas import CHAT_CALLS, CORPUS, CORPUS_KEY, MODEL_OUTPUTS
 from mailsift.sources.tables import load
 from mailsift.sources.workspace import Workspace
 
@@ -64,6 +67,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.calibration_bins(_scored(spark, data_dir), RUN)
 
 
+def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate in three figures per run how far its scores can be read as probabilities."""
+    return thresholds.calibration_summary(_scored(spark, data_dir), RUN)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate every run's errors and metrics at each threshold from 0 to 1 in hundredths."""
     return thresholds.threshold_sweep(_scored(spark, data_dir), RUN)
@@ -74,9 +82,21 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.tune_threshold(_scored(spark, data_dir), BOARD_KEY)
 
 
+def alarm_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each run's threshold and recall for 1, 10 and 50 false alarms per 1,000 good mails."""
+    return thresholds.alarm_budget_thresholds(_scored(spark, data_dir), RUN)
+
+
 def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's 50 surest false alarms and misses on the test split, with their texts."""
-    return errors.confident_errors(_tested(spark, data_dir), load(spark, data_dir, CORPUS), BOARD_KEY)
+    corpus = load(spark, data_dir, CORPUS)
+    return errors.confident_errors(_tested(spark, data_dir), corpus, BOARD_KEY)
+
+
+def misleading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 25 terms most to blame for each saved model's false alarms and misses on test."""
+    tested = labelled_split(load(spark, data_dir, CORPUS, spread=True), "test")
+    return explanations.misleading_terms(tested, CORPUS_KEY, load_exported(spark, data_dir))
 
 
 def hard_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +106,8 @@ def hard_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's test metrics down by source and by HTML or plain text."""
-    return errors.metrics_by_slice(_tested(spark, data_dir), load(spark, data_dir, CORPUS), BOARD_KEY)
+    corpus = load(spark, data_dir, CORPUS)
+    return errors.metrics_by_slice(_tested(spark, data_dir), corpus, BOARD_KEY)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

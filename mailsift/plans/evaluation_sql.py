@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `evaluation`."""
 
+from mailsift.plans.features_sql import counted_terms
 from mailsift.plans.scoring_sql import LINEAR_SCORE, PARSE_REPLIES, SCORED_OUTPUTS
 from mailsift.sources.schemas import METRICS
 
@@ -111,6 +112,17 @@ FROM {USABLE}
 GROUP BY ALL
 """
 
+CALIBRATION_SUMMARY = f"""
+WITH gaps AS (
+    SELECT {RUN}, sum(n * abs(mean_score - phishing_rate)) / sum(n) AS mean_gap,
+           max(abs(mean_score - phishing_rate)) AS max_gap
+    FROM ({CALIBRATION_BINS}) GROUP BY ALL
+)
+SELECT *
+FROM (SELECT {RUN}, count(*) AS n, avg((score - label) ^ 2) AS brier FROM {USABLE} GROUP BY ALL)
+JOIN gaps USING ({RUN})
+"""
+
 THRESHOLD_SWEEP = f"""
 SELECT *, {PRECISION_RECALL_F1}
 FROM (
@@ -134,6 +146,13 @@ FROM chosen JOIN sweep USING (model, run_id, threshold_pct) JOIN usual USING (mo
 WHERE split = 'test'
 """
 
+ALARM_BUDGET_THRESHOLDS = f"""
+SELECT {RUN}, alarms_per_1000, threshold, tpr AS recall, fpr
+FROM ({ROC_CURVE}), (VALUES (1), (10), (50)) AS budgets(alarms_per_1000)
+WHERE fpr <= alarms_per_1000 / 1000
+QUALIFY row_number() OVER (PARTITION BY {RUN}, alarms_per_1000 ORDER BY tpr DESC, point_no) = 1
+"""
+
 ERROR_ANALYSIS = f"""
 WITH errors AS (
     SELECT model, run_id, if(label = 0, 'false_positive', 'false_negative') AS error_kind,
@@ -145,6 +164,26 @@ WITH errors AS (
 SELECT errors.*, subject, body_clean FROM errors LEFT JOIN corpus USING (msg_no) WHERE place <= 50
 """
 
+MISLEADING_TERMS = f"""
+WITH misjudged AS (
+    SELECT model, msg_no, label FROM ({LINEAR_SCORE}) JOIN corpus USING (msg_no)
+    WHERE split = 'test' AND label IN (0, 1) AND pred <> label
+),
+parts AS (
+    SELECT model, label, term, n * idf * if(label = 0, weight, -weight)
+           / nullif(sqrt(sum((n * idf) ^ 2) OVER (PARTITION BY model, msg_no)), 0) AS part
+    FROM misjudged JOIN ({counted_terms("corpus")}) USING (msg_no)
+    JOIN saved_terms USING (model, term)
+)
+SELECT model, if(label = 0, 'false_positive', 'false_negative') AS error_kind,
+       (row_number() OVER strongest_first)::INT AS place, term, n_messages, push
+FROM (
+    SELECT model, label, term, count(*) AS n_messages, sum(part) AS push
+    FROM parts WHERE part > 0 GROUP BY ALL)
+WINDOW strongest_first AS (PARTITION BY model, label ORDER BY round(push, 9) DESC, term)
+QUALIFY place <= 25
+"""
+
 HARD_MESSAGES = f"""
 WITH verdicts AS (
     SELECT msg_no, count(*) AS n_outputs, count(*) FILTER (pred <> label) AS n_wrong,

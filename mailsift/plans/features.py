@@ -82,7 +82,9 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.vocabulary_coverage(in_splits, _training(corpus).vectorizer)
 
 
-def token_id_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def token_id_sequences(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Save a vocabulary of 30,000 training words and encode every message as 512 ids."""
     corpus = _corpus(spark, data_dir)
     fitted = sequences.fit_word_vocabulary(labelled_split(corpus, "train"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.jobs.ingest import ingest, ingest_exports
 from mailsift.jobs.maintain import relabel
 from mailsift.operators import profiles
+from mailsift.operators.relabel import apply_fixes, fix_impact
 from mailsift.operators.splits import number_draws
 from mailsift.sources.csv_exports import parse_exports, rejections
 from mailsift.sources.feeds import FEEDS, MESSAGE_KEY, combine, read_feeds
@@ -29,7 +30,9 @@ def sample_per_source(spark: SparkSession, data_dir: str, work_dir: str | None =
     return drawn.select("source_dataset", F.col("draw_no").cast("int"), "row_no", "id", "label")
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Land the sound records of the CSV exports and quarantine broken files and records."""
     files = load(spark, data_dir, EXPORT_FILES, spread=True)
     return ingest_exports(Workspace(spark, work_dir), files).drop("record_no")
@@ -43,13 +46,17 @@ def export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relabel_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the latest manual correction of each id and exclude what remains ambiguous."""
-    messages = read_feeds(
-        spark, data_dir, lambda rows: rows.select(*MESSAGE_KEY, "id", "label"), spread=False
-    )
-    fixed = relabel(Workspace(spark, work_dir), messages, load(spark, data_dir, LABEL_FIXES))
+    fixes = load(spark, data_dir, LABEL_FIXES)
+    fixed = relabel(Workspace(spark, work_dir), _ids_and_labels(spark, data_dir), fixes)
     return fixed.select(*MESSAGE_KEY, "id", "old_label", "label", "fix_no")
 
 
+def label_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source which labels the manual corrections confirm, flip, supply or take away."""
+    fixes = load(spark, data_dir, LABEL_FIXES)
+    return fix_impact(apply_fixes(_ids_and_labels(spark, data_dir), fixes))
+
+
 def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each spelling of a label maps to in each source, and how many rows use it."""
     raw_label = F.col("label").cast("string").alias("raw_label")
@@ -60,3 +67,9 @@ def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEEDS
     )
     return profiles.label_mapping(spellings)
+
+
+def _ids_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feeds(
+        spark, data_dir, lambda rows: rows.select(*MESSAGE_KEY, "id", "label"), spread=False
+    )

@@ -21,6 +21,10 @@ def mapped_label(raw: str) -> str:
         WHEN 'phishing' THEN 1 WHEN '1' THEN 1 WHEN 'legitimate' THEN 0 WHEN '0' THEN 0 END"""
 
 
+def named_class(label: str) -> str:
+    return f"CASE {label} WHEN 1 THEN 'phishing' WHEN 0 THEN 'legitimate' ELSE 'unlabelled' END"
+
+
 MESSAGE_ID = "coalesce(nullif(id, ''), sha1(coalesce(body, '')))"
 
 INGEST_SOURCES = f"""
@@ -97,17 +101,23 @@ FROM files JOIN records USING (file_no)
 WHERE reason IS NULL AND len(vals) <> len(header)
 """
 
-RELABEL_MESSAGES = f"""
+_FIXED = f"""
 WITH deciding AS (
     SELECT id, fix_no, {mapped_label("verdict")} AS verdict FROM label_fixes
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY decided_at DESC NULLS LAST, fix_no DESC) = 1
-),
-fixed AS (
-    SELECT source_dataset, row_no, id, label AS old_label,
-           CASE WHEN fix_no IS NULL THEN label ELSE verdict END AS label, fix_no
-    FROM ({INGEST_SOURCES}) LEFT JOIN deciding USING (id)
 )
-SELECT * FROM fixed WHERE label IS NOT NULL
+SELECT source_dataset, row_no, id, label AS old_label,
+       CASE WHEN fix_no IS NULL THEN label ELSE verdict END AS label, fix_no
+FROM ({INGEST_SOURCES}) LEFT JOIN deciding USING (id)
+"""
+
+RELABEL_MESSAGES = f"SELECT * FROM ({_FIXED}) WHERE label IS NOT NULL"
+
+LABEL_FIX_IMPACT = f"""
+SELECT source_dataset, {named_class("old_label")} AS old_class,
+       {named_class("label")} AS new_class, count(*) AS n
+FROM ({_FIXED}) WHERE fix_no IS NOT NULL
+GROUP BY ALL
 """
 
 LABEL_MAPPING_AUDIT = f"""

@@ -12,7 +12,9 @@ from mailsift.sources.tables import load
 from mailsift.sources.workspace import Workspace
 
 
-def leaderboard_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def leaderboard_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Merge the submissions into the stored leaderboard, last entry first, and export it as CSV."""
     leaderboard = Leaderboard(Workspace(spark, work_dir))
     rows = leaderboard.submit(load(spark, data_dir, LEADERBOARD_LOG))

@@ -34,7 +34,9 @@ def preprocess_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shares of phishing, legitimate and unlabelled messages in each raw source."""
-    labels = read_feeds(spark, data_dir, lambda rows: rows.select(*MESSAGE_KEY, "label"), spread=False)
+    labels = read_feeds(
+        spark, data_dir, lambda rows: rows.select(*MESSAGE_KEY, "label"), spread=False
+    )
     return profiles.class_balance(labels)
 
 
@@ -45,7 +47,8 @@ def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how common HTML is per source and class, by the source's flag and by detection."""
-    return profiles.html_prevalence(read_feeds(spark, data_dir, profiles.markup_signs, spread=False))
+    signs = read_feeds(spark, data_dir, profiles.markup_signs, spread=False)
+    return profiles.html_prevalence(signs)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

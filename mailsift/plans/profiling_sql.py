@@ -8,9 +8,7 @@ from mailsift.plans.cleaning_sql import (
     replaced,
 )
 from mailsift.plans.datasets_sql import COPIES, IS_PREFERRED_COPY, MESSAGES_TO_SPLIT
-from mailsift.plans.ingestion_sql import INGEST_SOURCES
-
-_CLASS_NAME = "CASE label WHEN 1 THEN 'phishing' WHEN 0 THEN 'legitimate' ELSE 'unlabelled' END"
+from mailsift.plans.ingestion_sql import INGEST_SOURCES, named_class
 
 DATASET_STATISTICS = """
 SELECT scope AS split, count(msg_no) AS n,
@@ -60,7 +58,7 @@ GROUP BY source_dataset, n_delivered
 """
 
 CLASS_BALANCE = f"""
-SELECT source_dataset, {_CLASS_NAME} AS class_name, count(*) AS n,
+SELECT source_dataset, {named_class("label")} AS class_name, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY source_dataset) AS share
 FROM ({INGEST_SOURCES})
 GROUP BY source_dataset, class_name
@@ -79,7 +77,7 @@ FROM bins
 """
 
 HTML_PREVALENCE = f"""
-SELECT source_dataset, {_CLASS_NAME} AS class_name, count(*) AS n,
+SELECT source_dataset, {named_class("label")} AS class_name, count(*) AS n,
        count(*) FILTER (body_is_html) AS n_flagged, count(*) FILTER ({DETECTED}) AS n_detected,
        count(*) FILTER (body_is_html OR {DETECTED}) AS n_html, 100 * n_html / n AS pct_html
 FROM ({INGEST_SOURCES})

@@ -62,3 +62,8 @@ def classify_with_caller(
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log of tries at a chat model into one predicted label per message."""
     return replies.deciding_replies(load(spark, data_dir, CHAT_CALLS))
+
+
+def chat_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why tries at the chat model fail, and which reasons retrying does not overcome."""
+    return replies.failure_report(load(spark, data_dir, CHAT_CALLS))

@@ -63,7 +63,8 @@ _PREDICTION = f"(contains({_ANSWER}, 'phishing') OR {_ANSWER} = '1')::INT"
 
 CLASSIFY_WITH_CALLER = f"""
 SELECT msg_no,
-       CASE WHEN length(turn) % 50 = 49 THEN 3 WHEN length(turn) % 10 = 9 THEN 2 ELSE 1 END AS tries,
+       CASE WHEN length(turn) % 50 = 49 THEN 3 WHEN length(turn) % 10 = 9 THEN 2
+            ELSE 1 END AS tries,
        CASE WHEN tries = 3 THEN NULL WHEN contains(turn, '<url>') THEN 'Phishing.'
             WHEN contains(turn, 'verify') THEN '1' ELSE 'legitimate' END AS reply,
        {_PREDICTION} AS pred
@@ -79,3 +80,11 @@ FROM (
     FROM (SELECT DISTINCT * FROM chat_calls)
     GROUP BY msg_no)
 """
+
+CHAT_FAILURE_REPORT = f"""
+SELECT failure, count(DISTINCT call_no) AS n_tries, count(DISTINCT msg_no) AS n_messages,
+       count(DISTINCT msg_no) FILTER (pred IS NULL) AS n_unanswered
+FROM chat_calls JOIN ({PARSE_REPLIES}) USING (msg_no)
+WHERE chat_calls.reply IS NULL
+GROUP BY failure
+"""

@@ -21,7 +21,9 @@ def stream_clean_messages(
     return job.catch_up().select("row_no", "id", "body_is_html", "body_clean", "label")
 
 
-def stream_merge_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_merge_dedup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the deduplicated table current, replacing a message when a preferred copy arrives."""
     workspace = Workspace(spark, work_dir)
     arrivals = {feed.name: replay(workspace, data_dir, feed.spec) for feed in FEEDS}
@@ -47,7 +49,9 @@ def stream_daily_profile(
     return jobs.daily_profile_job(workspace, replay(workspace, data_dir, ANALYST.spec)).catch_up()
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_run_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep every run's confusion counts and threshold metrics current while its outputs arrive."""
     workspace = Workspace(spark, work_dir)
     return jobs.run_metrics_job(workspace, replay(workspace, data_dir, MODEL_OUTPUTS)).catch_up()

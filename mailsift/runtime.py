@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mailsift.sources.files import SharedPath
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -50,10 +52,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a shared scratch table and read that.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and lets each consumer
-    read only the columns it needs.
+    read only the columns it needs. Its folder is new, and is removed when the application ends.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
+    SharedPath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

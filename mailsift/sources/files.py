@@ -1,9 +1,10 @@
-"""Paths on whichever file system Spark is set up for. Nothing here deletes."""
+"""Paths on whichever file system Spark is set up for."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,9 @@ class SharedPath:
     """A file or folder, reached through Hadoop's file system layer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._apache = spark._jvm.org.apache
+        self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._apache.hadoop.fs.Path(path)
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(self._conf)
 
     def exists(self) -> bool:
@@ -24,11 +25,13 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def child_names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def names_descending(self) -> Iterator[str]:
+        """The names in this folder, last first; none if it does not exist.
+
+        Each name costs calls to the JVM, so it is fetched only when it is asked for.
+        """
+        in_order = self._fs.globStatus(self._path.suffix("/*"))
+        return (child.getPath().getName() for child in reversed(in_order))
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
@@ -36,7 +39,7 @@ class SharedPath:
 
     def row_groups(self) -> int:
         """Into how many pieces a scan can split this Parquet file."""
-        parquet = self._apache.parquet.hadoop
+        parquet = self._jvm.org.apache.parquet.hadoop
         reader = parquet.ParquetFileReader.open(
             parquet.util.HadoopInputFile.fromPath(self._path, self._conf)
         )
@@ -45,13 +48,20 @@ class SharedPath:
         finally:
             reader.close()
 
-    def read_json(self) -> Any:
+    def remove_at_exit(self) -> None:
+        """Remove this path when the application ends. Only for what the same run has made."""
+        self._fs.deleteOnExit(self._path)
+
+    def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def create_json(self, value: Any) -> None:
         """Create the file so that it appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

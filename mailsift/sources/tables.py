@@ -114,6 +114,8 @@ def _leaves_cores_idle(rows: DataFrame, path: str, cores: int) -> bool:
         return False
     if table_format(path) == "csv":
         return True
-    stored = [SharedPath(spark, unquote(file)) for file in files]
-    pieces = [min(file.row_groups(), math.ceil(file.size() / _MIN_BYTES_PER_SCAN)) for file in stored]
-    return 2 * sum(pieces) <= cores
+    return 2 * sum(_scan_tasks(SharedPath(spark, unquote(file))) for file in files) <= cores
+
+
+def _scan_tasks(file: SharedPath) -> int:
+    return min(file.row_groups(), math.ceil(file.size() / _MIN_BYTES_PER_SCAN))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,7 +34,7 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of versions `v000001`, `v000002`, ... with one writer at a time."""
+    """A folder of versions `v000000001`, `v000000002`, ... with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -65,19 +65,20 @@ class VersionedFolder:
 
     def begin(self) -> str:
         """The path to write the next version to."""
-        return self._version_path(max(self._numbers(), default=0) + 1)
+        return self._version_path(next(self._numbers(), 0) + 1)
 
     def commit(self, path: str, manifest: Mapping[str, Any]) -> Version:
         """Make the version that was written to `path` the current one."""
         SharedPath(self.spark, f"{path}/{_MANIFEST}").create_json(manifest)
         return Version(path, manifest)
 
-    def _numbers(self) -> list[int]:
-        names = SharedPath(self.spark, self.path).child_names()
-        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), reverse=True)
+    def _numbers(self) -> Iterator[int]:
+        """From the newest down."""
+        names = SharedPath(self.spark, self.path).names_descending()
+        return (int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
     def _version_path(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:09d}"
 
 
 class StoredTable(VersionedFolder):
@@ -92,7 +93,7 @@ class StoredTable(VersionedFolder):
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the table by `rows`, which may be derived from it, and read the result."""
-        return self._write(rows, partition_by, [], notes)
+        return self._read(self._write(rows, partition_by, [], notes))
 
     def ensure(
         self, recipe: Any, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -103,20 +104,20 @@ class StoredTable(VersionedFolder):
             return self._read(version)
         return self.publish(make(), partition_by, recipe=recipe)
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add `rows` to an unpartitioned table, all or none, and read the result."""
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add `rows` to an unpartitioned table, all or none, without touching what it holds."""
         version = self.latest()
-        return self._write(rows, (), version.manifest["parts"] if version else [], notes)
+        self._write(rows, (), version.manifest["parts"] if version else [], notes)
 
     def _write(
         self, rows: DataFrame, partition_by: Sequence[str], kept: list[str], notes: Mapping
-    ) -> DataFrame:
+    ) -> Version:
         path = self.begin()
         writer = rows.write.format(self.kind).options(**FORMAT_OPTIONS[self.kind])
         writer.partitionBy(*partition_by).save(path)
         parts = [*kept, path.rpartition("/")[2]]
         manifest = {**notes, "parts": parts, "schema": rows.schema.jsonValue()}
-        return self._read(self.commit(path, manifest))
+        return self.commit(path, manifest)
 
     def _read(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.manifest["schema"])

@@ -35,8 +35,9 @@ def replay(
     rows = read_table(spark, path, spec)
     if table_format(path) != "parquet" or not SharedPath(spark, path).is_folder():
         deliveries = workspace.table("deliveries", spec.name)
-        per_batch = math.ceil(SharedPath(spark, path).size() / (n_batches * _MIN_BYTES_PER_FILE))
-        n_files = n_batches * min(per_batch, spark.sparkContext.defaultParallelism)
-        rows = deliveries.read() if deliveries.exists() else deliveries.publish(rows.repartition(n_files))
-        path = deliveries.current().path
+        if not deliveries.exists():
+            wanted = math.ceil(SharedPath(spark, path).size() / (n_batches * _MIN_BYTES_PER_FILE))
+            files_per_batch = min(wanted, spark.sparkContext.defaultParallelism)
+            deliveries.publish(rows.repartition(n_batches * files_per_batch))
+        rows, path = deliveries.read(), deliveries.current().path
     return follow(spark, path, spec, max(1, math.ceil(len(rows.inputFiles()) / n_batches)))

@@ -29,8 +29,8 @@ def cleaning_job(
     """Append a feed's cleaned messages, raw body included, to an interim table."""
     name = f"{feed.name}_clean_live"
     table = workspace.interim(name)
-    sink = appending(table, lambda batch: clean_messages(batch, cleaning))
-    return StreamJob(workspace, name, feed.once(feed.unify(arrivals)), sink, table.read)
+    cleaned = clean_messages(feed.once(feed.unify(arrivals)), cleaning)
+    return StreamJob(workspace, name, cleaned, appending(table), table.read)
 
 
 def dedup_job(
@@ -51,11 +51,10 @@ def scoring_job(
     table = workspace.table("predictions", name)
 
     def score(batch: DataFrame) -> DataFrame:
-        scored = score_linear_models(clean_bodies(batch), models)
-        return scored.select("model", "row_no", "score", "pred")
+        return score_linear_models(batch, models).select("model", "row_no", "score", "pred")
 
-    bodies = feed.once(arrivals.select("row_no", "body"))
-    return StreamJob(workspace, name, bodies, appending(table, score), table.read)
+    texts = clean_bodies(feed.once(arrivals.select("row_no", "body"))).drop("body")
+    return StreamJob(workspace, name, texts, appending(table, score), table.read)
 
 
 def daily_profile_job(workspace: Workspace, captures: DataFrame) -> StreamJob:
@@ -75,13 +74,18 @@ def daily_profile_job(workspace: Workspace, captures: DataFrame) -> StreamJob:
 
 def run_metrics_job(workspace: Workspace, outputs: DataFrame) -> StreamJob:
     """Keep every run's confusion counts, accuracy, precision, recall and F1 current."""
-    return _report_job(workspace, "run_metrics_live", threshold_metrics(usable_outputs(outputs), RUN))
+    runs = threshold_metrics(usable_outputs(outputs), RUN)
+    return _report_job(workspace, "run_metrics_live", runs)
 
 
 def leaderboard_job(workspace: Workspace, submissions: DataFrame) -> StreamJob:
     """Merge submissions into the leaderboard. Merging a batch twice changes nothing."""
     board = Leaderboard(workspace)
-    return StreamJob(workspace, "leaderboard", submissions, lambda b, _: board.submit(b), board.read)
+
+    def submit(batch: DataFrame, batch_id: int) -> None:
+        board.submit(batch)
+
+    return StreamJob(workspace, "leaderboard", submissions, submit, board.read)
 
 
 def _report_job(workspace: Workspace, name: str, report: DataFrame) -> StreamJob:

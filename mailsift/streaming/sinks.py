@@ -54,8 +54,8 @@ class StreamJob:
         return self.read()
 
 
-def appending(table: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> Sink:
-    """Append what `derive` makes of each batch. The table notes the last batch that it holds."""
+def appending(table: StoredTable, derive: Callable[[DataFrame], DataFrame] | None = None) -> Sink:
+    """Append each batch, or what `derive` makes of it. The table notes the last one it holds."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         stored = table.latest()
@@ -63,7 +63,7 @@ def appending(table: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> S
             # Stateful operators commit only when their batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(derive(batch), batch_id=batch_id)
+            table.append(derive(batch) if derive else batch, batch_id=batch_id)
 
     return sink
 
@@ -90,7 +90,8 @@ class Upserts:
         stored = self.table.latest()
         n_resolved = stored.manifest["n_resolved"] if stored else 0
         n_parts = len(stored.manifest["parts"]) + 1 if stored else 1
-        n_rows = self.table.append(self.resolve(batch), n_resolved=n_resolved).count()
+        self.table.append(self.resolve(batch), n_resolved=n_resolved)
+        n_rows = self.table.read().count()
         if n_parts > 1 and (n_rows > 2 * n_resolved or n_parts >= self.max_parts):
             self.table.publish(self.read(), n_resolved=n_rows)
 

@@ -26,9 +26,10 @@ SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\r", "\x0b", "\x1f", "\x85",
 OTHERS = [*"\"\\'\x00\u200b\u2028\u3000\ufeff\uffff", "e\u0301", "📦", "NULL", "nan", "007"]
 WORDS = "verify account Lunch ok a I x_y don't Straße İki ΟΔΟΣ 𝐀𝐁 ｔａｒ グゾ 42 ²³".split()
 LABELS = ["phishing", "legitimate"] * 4
-LABELS += [" Phishing\t", "\xa0LEGITIMATE", "1", " 0", "01", "spam", "", None, "\u200b1", "PHİSHİNG"]
-CSV_PIECES = ["a", "1", "0", " ", ",", ",", '"', '""', '"x,y"', '"l\r\nb"', "\\", "\r", "\n", "\r\n"]
-CSV_HEADERS = ["body,label", '"label",body', "id,body,label", "body,body,label", "body", "Body,label"]
+LABELS += [" Phishing\t", "\xa0LEGITIMATE", "1", " 0"]
+LABELS += ["01", "spam", "", None, "\u200b1", "PHİSHİNG"]
+CSV_PIECES = [*'a10 ,,"', '""', '"x,y"', '"l\r\nb"', "\\", "\r", "\n", "\r\n"]
+CSV_HEADERS = 'body,label "label",body id,body,label body,body,label body Body,label'.split()
 
 
 def generate(seed=0):
@@ -53,7 +54,8 @@ def generate(seed=0):
     start = datetime(2024, 3, 30, 23, 59, 59)
 
     def message(row_no):
-        body = pick(stock) if rng.random() < 0.3 else jumble(pick([everything, MARKUP, DETAILS]), 14)
+        recurring = rng.random() < 0.3
+        body = pick(stock) if recurring else jumble(pick([everything, MARKUP, DETAILS]), 14)
         return {"row_no": row_no, "id": pick(ids), "subject": pick(subjects), "body": body}
 
     def capture(row_no):
@@ -66,7 +68,8 @@ def generate(seed=0):
 
     def export(file_no):
         lines = [pick(CSV_HEADERS), *(f"{jumble(CSV_PIECES, 2)},{pick(LABELS)}" for _ in range(3))]
-        text = pick(["", "", "\ufeff", "\n"]) + pick(["\n", "\r\n"]).join(lines) + jumble(CSV_PIECES, 2)
+        text = pick(["", "", "\ufeff", "\n"]) + pick(["\n", "\r\n"]).join(lines)
+        text += jumble(CSV_PIECES, 2)
         return {
             "file_no": file_no,
             "file_name": pick(["a.csv"] * 12 + ["a.CSV", "a.csv.gz"]),
@@ -91,7 +94,8 @@ def generate(seed=0):
         odd = [math.nan, math.inf, -math.inf, 1e308, -1e308, 0.0, -0.0]
         margin = pick([*odd, 40.0, -800.0, *(round(rng.gauss(0, 3), 1) for _ in range(9))])
         logits = pick([[], [1.0], [0.0, 1.0, 2.0], [None, 1.0], [margin, margin], [0.5, margin]])
-        probability = pick([*odd, 1.0, 1.5, 0.29, 0.3, 0.57, 5e-324, *[rng.randint(0, 100) / 100] * 20])
+        usual = [rng.randint(0, 100) / 100] * 20
+        probability = pick([*odd, 1.0, 1.5, 0.29, 0.3, 0.57, 5e-324, *usual])
         return {
             "output_no": output_no,
             "model": pick(["lr", "lr", "LR", ""]),
@@ -125,7 +129,7 @@ def generate(seed=0):
         verdict = pick([*LABELS, "ambiguous"])
         return {"fix_no": fix_no, "id": pick(ids), "verdict": verdict, "decided_at": decided_at}
 
-    terms = ["verify", "account", "verify account", "Lunch", "ok", "ok ok", "𝐀𝐁", "ｔａｒ", "url", "win"]
+    terms = "verify,account,verify account,Lunch,ok,ok ok,𝐀𝐁,ｔａｒ,url,win".split(",")
     pieces = "ve ver ##if ##ify ##y account ##k k o ##o 4 ##2 ' 𝐀 ##𝐁 # ## don t l ##un グ".split()
     return {
         "mail_feed": [message(n) | {"label": pick(LABELS)} for n in range(-3, 900)],

@@ -11,8 +11,12 @@ from tests.support import TABLES, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -19,7 +19,9 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<double>": pa.list_(pa.float64()),
-    schemas.LEADERBOARD_LOG.columns["metrics"]: pa.struct({m: pa.float64() for m in schemas.METRICS}),
+    schemas.LEADERBOARD_LOG.columns["metrics"]: pa.struct(
+        dict.fromkeys(schemas.METRICS, pa.float64())
+    ),
     schemas.LEADERBOARD_LOG.columns["extras"]: pa.list_(
         pa.struct({"metric": pa.string(), "amount": pa.float64()})
     ),
@@ -28,8 +30,8 @@ _ARROW_TYPES = {
 
 def as_arrow(name, rows):
     """Rows, given as dicts, with the declared schema of an input table; absent values are null."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()})
-    return pa.Table.from_pylist(rows, schema)
+    types = {column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()}
+    return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def write_tables(folder, **tables):
@@ -83,7 +85,7 @@ def _close(left, right, tolerance):
 
 
 def roc_auc(rows):
-    """By definition: the share of positive-negative pairs in the right order, ties counting half."""
+    """The share of positive-negative pairs in the right order, ties counting half."""
     positives = [row["score"] for row in rows if row["label"] == 1]
     negatives = [row["score"] for row in rows if row["label"] == 0]
     won = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)

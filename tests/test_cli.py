@@ -32,8 +32,9 @@ def test_run_all_takes_models_seed_and_markup(workspace, small_dir):
 
 
 def test_a_query_result_can_be_written(spark, small_dir, tmp_path):
-    main(["query", "dataset_statistics", "--data-dir", small_dir, "--output", f"{tmp_path}/out.csv"])
-    assert spark.read.csv(f"{tmp_path}/out.csv", header=True).count() == 4
+    output = f"{tmp_path}/out.csv"
+    main(["query", "dataset_statistics", "--data-dir", small_dir, "--output", output])
+    assert spark.read.csv(output, header=True).count() == 4
 
 
 def test_an_unknown_model_ends_the_command_at_once(tmp_path):

@@ -59,7 +59,8 @@ def assert_frequent(listed, exact, top):
 
 
 def test_frequent_terms(spark, any_dir):
-    exact = {row["term"]: row["total_count"] for row in run_sql(any_dir, EXACT_TRAINING_TERM_COUNTS)}
+    counted = run_sql(any_dir, EXACT_TRAINING_TERM_COUNTS)
+    exact = {row["term"]: row["total_count"] for row in counted}
     assert_frequent(features.frequent_terms_approx(spark, any_dir).collect(), exact, 1000)
 
 
@@ -80,9 +81,14 @@ def test_areas_under_the_curves(spark, any_dir):
 
 def test_areas_hold_where_scores_crowd(spark):
     label = (F.col("id") % 3 == 0).cast("int")
-    rows = spark.range(20_000).select(label.alias("label"), ((F.rand(1) + label / 2) / 1.5).alias("x"))
+    rows = spark.range(20_000).withColumns({"label": label, "x": (F.rand(1) + label / 2) / 1.5})
     x = F.col("x")
-    shapes = {"even": x, "near 0": x * 1e-200, "near 1": 1 - (1 - x) * 1e-12, "narrow": 0.3 + x * 1e-9}
+    shapes = {
+        "even": x,
+        "near 0": x * 1e-200,
+        "near 1": 1 - (1 - x) * 1e-12,
+        "narrow": 0.3 + x * 1e-9,
+    }
     scored = rows.withColumns(shapes).unpivot("label", list(shapes), "run", "score")
     exact = binary_metrics(scored, ["run"]).select("run", "n", "roc_auc", "pr_auc")
     assert_same_rows(approximate_areas(scored, ["run"]), exact, tolerance=0.01)

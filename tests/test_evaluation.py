@@ -24,7 +24,11 @@ from tests.support import as_arrow, assert_same_rows, rows_of, run_sql, table_ro
     [
         ([1, 0, 0, 1], [0.7, 0.3, 0.05, 0.95], [1, 1, 1, 1, 1, 1]),
         ([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8], [3 / 4, 1, 1 / 2, 2 / 3, 3 / 4, 5 / 6]),
-        ([0, 1, 1, 0, 1, 0], [0.5, 0.5, 0.5, 0.2, 0.9, 0.9], [2 / 3, 0.6, 1, 0.75, 11 / 18, 17 / 30]),
+        (
+            [0, 1, 1, 0, 1, 0],
+            [0.5, 0.5, 0.5, 0.2, 0.9, 0.9],
+            [2 / 3, 0.6, 1, 0.75, 11 / 18, 17 / 30],
+        ),
         ([0, 0], [0.2, 0.9], [1 / 2, 0, 0, 0, 0, 0]),
         ([1, 1], [0.2, 0.9], [1 / 2, 1, 1 / 2, 2 / 3, 0, 1]),
         ([], [], [0, 0, 0, 0, 0, 0]),
@@ -32,7 +36,8 @@ from tests.support import as_arrow, assert_same_rows, rows_of, run_sql, table_ro
     ids=["separable", "untied", "tied", "no positives", "no negatives", "no rows"],
 )
 def test_six_metrics_by_hand(spark, labels, scores, expected):
-    scored = spark.createDataFrame(list(zip(labels, scores, strict=True)), "label int, score double")
+    rows = list(zip(labels, scores, strict=True))
+    scored = spark.createDataFrame(rows, "label int, score double")
     assert list(binary_metrics(scored).first()) == pytest.approx([len(labels), *expected])
 
 
@@ -98,7 +103,8 @@ def test_old_submissions_do_not_undo_a_refresh(spark, workspace, awkward_dir):
 
 
 def test_the_csv_export_has_a_column_per_extra(spark, workspace):
-    extras = [{"metric": name, "amount": 1.0 + n} for n, name in enumerate(["epochs", "F1", "epochs"])]
+    names = ["epochs", "F1", "epochs"]
+    extras = [{"metric": name, "amount": 1.0 + n} for n, name in enumerate(names)]
     entry = {"entry_no": 1, "model": "lr", "run_id": "a", "metrics": {"f1": 0.5}, "extras": extras}
     board = Leaderboard(workspace)
     board.submit(spark.createDataFrame(as_arrow("leaderboard_log", [entry])))

@@ -36,7 +36,8 @@ def test_the_vocabulary_is_cut_by_count_then_by_term(
 ):
     if narrow_first:
         monkeypatch.setattr(vocabulary, "_MAX_ROWS_TO_MERGE", 0)
-    fitted = fit_vocabulary(load(spark, awkward_dir, CORPUS).where(IS_TRAINING), Features(max_features))
+    training = load(spark, awkward_dir, CORPUS).where(IS_TRAINING)
+    fitted = fit_vocabulary(training, Features(max_features))
     sql = f"WITH {tfidf_steps(max_features=max_features)} SELECT * FROM vocabulary"
     assert_same_rows(fitted, run_sql(awkward_dir, sql))
 

@@ -14,10 +14,12 @@ def sql_of(name):
 
 
 WITH_LOOKUPS = [
+    "chat_failure_report",
     "error_analysis",
     "leaderboard_ranking",
     "linear_score",
     "metrics_by_slice",
+    "misleading_terms",
     "relabel_messages",
     "stream_score_messages",
     "subword_encode",

@@ -87,7 +87,7 @@ def test_a_rerun_redoes_only_what_is_missing_or_changed(workspace, small_dir, mo
     assert new_versions() == set()
     assert new_versions(splitting=Splitting(seed=1)) == last_stage
     recleaned = new_versions(cleaning=Cleaning(lower=False))
-    assert "interim/mail_clean" in recleaned and last_stage < recleaned and "raw/mail" not in recleaned
+    assert {"interim/mail_clean", *last_stage} <= recleaned and "raw/mail" not in recleaned
 
 
 def test_a_finished_raw_table_stays_unless_forced(workspace, tmp_path):
@@ -108,7 +108,8 @@ def test_a_finished_raw_table_stays_unless_forced(workspace, tmp_path):
 
 def test_a_sample_is_numbered_rows_of_its_source(spark, any_dir):
     drawn = rows_of(ingestion.sample_per_source(spark, any_dir))
-    landed = {(row["source_dataset"], row["row_no"]): row for row in run_sql(any_dir, INGEST_SOURCES)}
+    ingested = run_sql(any_dir, INGEST_SOURCES)
+    landed = {(row["source_dataset"], row["row_no"]): row for row in ingested}
     for source, n in Counter(source for source, _ in landed).items():
         own = [row for row in drawn if row["source_dataset"] == source]
         assert sorted(row.pop("draw_no") for row in own) == list(range(1, min(n, 100) + 1))

@@ -1,0 +1,105 @@
+"""Importing a published encoder. The checkpoint is made up for the tests: tiny, and random."""
+
+import json
+import math
+
+import numpy as np
+import pytest
+
+from mailsift.jobs.train import train
+from mailsift.models.layers import Weights
+from mailsift.models.pretrained import import_distilbert
+from mailsift.models.registry import ENCODER, load_model
+from mailsift.sources.schemas import CORPUS, CORPUS_KEY
+from mailsift.sources.tables import load
+
+SIZE, HEADS, BLOCKS = 8, 2, 2
+PIECES = [*(f"[unused{n}]" for n in range(100)), "[UNK]", "[CLS]", "[SEP]", "pay", "##ment", "!"]
+CONFIG = {
+    "model_type": "distilbert",
+    "vocab_size": len(PIECES),
+    "dim": SIZE,
+    "n_layers": BLOCKS,
+    "n_heads": HEADS,
+    "max_position_embeddings": 16,
+}
+
+
+@pytest.fixture(scope="module")
+def tensors():
+    layers = {"embeddings.LayerNorm": (SIZE,)}
+    for block in (f"transformer.layer.{n}" for n in range(BLOCKS)):
+        layers |= {f"{block}.attention.{part}_lin": (SIZE, SIZE) for part in ("q", "k", "v", "out")}
+        layers |= {f"{block}.{part}_layer_norm": (SIZE,) for part in ("sa", "output")}
+        layers |= {f"{block}.ffn.lin1": (4 * SIZE, SIZE), f"{block}.ffn.lin2": (SIZE, 4 * SIZE)}
+    shapes = {f"{name}.weight": shape for name, shape in layers.items()}
+    shapes |= {f"{name}.bias": shape[:1] for name, shape in layers.items()}
+    shapes["embeddings.word_embeddings.weight"] = (len(PIECES), SIZE)
+    shapes["embeddings.position_embeddings.weight"] = (16, SIZE)
+    random = np.random.default_rng(0)
+    return {name: random.normal(0, 0.5, shape).astype("<f4") for name, shape in shapes.items()}
+
+
+@pytest.fixture
+def folder(tensors, tmp_path):
+    index, data = {"__metadata__": {"format": "pt"}}, b""
+    for name, values in tensors.items():
+        span = [len(data), len(data) + values.nbytes]
+        index[f"distilbert.{name}"] = {"dtype": "F32", "shape": values.shape, "data_offsets": span}
+        data += values.tobytes()
+    header = json.dumps(index).encode()
+    (tmp_path / "model.safetensors").write_bytes(len(header).to_bytes(8, "little") + header + data)
+    (tmp_path / "config.json").write_text(json.dumps(CONFIG))
+    (tmp_path / "vocab.txt").write_text("\n".join(PIECES) + "\n")
+    return tmp_path
+
+
+def first_position(tensors, ids):
+    """The encoder's output for the start marker, straight from the checkpoint's own layout."""
+
+    def linear(name, x):
+        return x @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
+
+    def norm(name, x):
+        unit = (x - x.mean(axis=1, keepdims=True)) / x.std(axis=1, keepdims=True)
+        return unit * tensors[f"{name}.weight"] + tensors[f"{name}.bias"]
+
+    def head(queries, keys, values):
+        shares = np.exp(queries @ keys.T / math.sqrt(SIZE / HEADS))
+        return shares / shares.sum(axis=1, keepdims=True) @ values
+
+    positions = tensors["embeddings.position_embeddings.weight"][: len(ids)]
+    x = norm("embeddings.LayerNorm", tensors["embeddings.word_embeddings.weight"][ids] + positions)
+    for block in (f"transformer.layer.{n}" for n in range(BLOCKS)):
+        parts = [np.hsplit(linear(f"{block}.attention.{part}_lin", x), HEADS) for part in "qkv"]
+        attended = linear(f"{block}.attention.out_lin", np.hstack(list(map(head, *parts))))
+        x = norm(f"{block}.sa_layer_norm", x + attended)
+        wide = linear(f"{block}.ffn.lin1", x)
+        gated = wide * (1 + np.vectorize(math.erf)(wide / math.sqrt(2))) / 2
+        x = norm(f"{block}.output_layer_norm", x + linear(f"{block}.ffn.lin2", gated))
+    return x[0]
+
+
+def test_the_imported_encoder_computes_what_the_checkpoint_describes(spark, tensors, folder):
+    model = import_distilbert(spark, str(folder), seed=1)
+    message = spark.createDataFrame([("Payment due!",)], "body_clean string")
+    ids = [101, 103, 104, 100, 105, 102]
+    assert model.encode(message).first().ids == ids
+
+    to_logits = Weights(model.network.shapes(), model.parameters).values["logits"]
+    legitimate, phishing = first_position(tensors, ids) @ to_logits
+    expected = 1 / (1 + math.exp(legitimate - phishing))
+    assert model.score(message).first().score == pytest.approx(expected, abs=1e-5)
+
+
+def test_fine_tuning_starts_from_a_published_checkpoint(spark, workspace, small_dir, folder):
+    corpus = load(spark, small_dir, CORPUS)
+    train(workspace, corpus, CORPUS_KEY, ENCODER, seed=1, pretrained=str(folder), epochs=1)
+    tuned = load_model(workspace.checkpoint(ENCODER)).parameters
+    assert 0 < np.abs(tuned - import_distilbert(spark, str(folder), 1).parameters).max() < 0.01
+
+
+def test_another_architecture_is_rejected(spark, folder):
+    (folder / "config.json").write_text(json.dumps(CONFIG | {"model_type": "gpt2"}))
+    with pytest.raises(ValueError, match="gpt2"):
+        import_distilbert(spark, str(folder), seed=1)

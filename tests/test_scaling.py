@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators.cleaning import clean_messages
-from mailsift.operators.joins import lookup_join
+from mailsift.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, lookup_join
 from mailsift.operators.metrics import operating_points
 from mailsift.operators.splits import assign_splits
 from mailsift.plans.catalog import QUERIES
@@ -20,7 +20,8 @@ SHUFFLE = re.compile(r"(?<!Broadcast)Exchange")
 
 def largest_task_share(frame):
     """The share of the rows in the fullest task, with no help from adaptive execution."""
-    with default_settings(frame.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    unaided = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(frame.sparkSession, unaided):
         sizes = frame.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
 
@@ -51,11 +52,13 @@ def test_the_length_filter_does_not_clean_a_second_time(spark, small_dir):
 
 
 def test_splitting_does_not_shuffle_the_texts(spark, small_dir):
-    assert not SHUFFLE.search(physical_plan(assign_splits(load(spark, small_dir, CORPUS), CORPUS_KEY)))
+    dataset = assign_splits(load(spark, small_dir, CORPUS), CORPUS_KEY)
+    assert not SHUFFLE.search(physical_plan(dataset))
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    assert "PushedFilters: [In(label" in physical_plan(QUERIES["confusion_matrix"](spark, small_dir))
+    matrix = QUERIES["confusion_matrix"](spark, small_dir)
+    assert "PushedFilters: [In(label" in physical_plan(matrix)
     for name in ("class_balance", "label_mapping_audit", "split_balance", "chat_model_metrics"):
         assert "body" not in physical_plan(QUERIES[name](spark, small_dir))
 
@@ -65,6 +68,11 @@ def test_surplus_tries_are_dropped_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark):
+    table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), MAX_BROADCAST_BYTES // 99))
+    assert fits_broadcast(table.where("id < 50")) and not fits_broadcast(table)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, nothing_fits_broadcast, how):
     key = F.when(F.col("id") % 3 == 0, 8).when(F.col("id") % 3 == 1, F.col("id"))

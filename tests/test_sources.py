@@ -21,7 +21,8 @@ from tests.support import as_arrow, assert_same_rows, physical_plan, rows_of
 
 
 def test_the_suffix_picks_the_format(spark, tmp_path):
-    rows = spark.createDataFrame(as_arrow("mail_feed", [{"row_no": 1, "body": "007", "label": "1"}]))
+    message = {"row_no": 1, "body": "007", "label": "1"}
+    rows = spark.createDataFrame(as_arrow("mail_feed", [message]))
     for suffix in (".csv", ".parquet", ".pq"):
         write_table(rows, f"{tmp_path}/table{suffix}")
         assert_same_rows(read_table(spark, f"{tmp_path}/table{suffix}", MAIL_FEED), rows)
@@ -111,7 +112,8 @@ def test_a_failed_write_leaves_the_previous_version(spark, workspace):
         with pytest.raises(PySparkException):
             write(failing)
         assert table.read().count() == 3
-    assert table.append(spark.range(2)).count() == 5
+    table.append(spark.range(2))
+    assert table.read().count() == 5
     assert table.publish(table.read().distinct()).count() == 3
 
 

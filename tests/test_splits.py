@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, run_sql
 @pytest.fixture
 def messages(spark):
     """Strata of every size from 1 to 40."""
-    rows = [(100 * size + n, f"source {size}", size % 2) for size in range(1, 41) for n in range(size)]
+    sizes = range(1, 41)
+    rows = [(100 * size + n, f"source {size}", size % 2) for size in sizes for n in range(size)]
     return spark.createDataFrame(rows, "msg_no bigint, source_dataset string, label int")
 
 

@@ -1,4 +1,4 @@
-"""Cleaning and tokenizing single texts. All addresses, links and markup are made up."""
+"""Cleaning and tokenizing single texts. All addresses, links, markup and replies are made up."""
 
 import time
 
@@ -33,7 +33,8 @@ def test_markup_goes_with_scripts_styles_and_comments(spark):
 
 
 def test_markup_needs_an_opener_and_a_later_closer(spark):
-    check(spark, has_markup, {"<p\n>": True, "> <p": False, "<3 >": False, "</>": True, None: False})
+    cases = {"<p\n>": True, "> <p": False, "<3 >": False, "</>": True, None: False}
+    check(spark, has_markup, cases)
 
 
 def test_entities_are_decoded_once(spark):
@@ -49,7 +50,7 @@ def test_entities_are_decoded_once(spark):
 
 def test_default_normalization(spark):
     cases = {
-        "Write to Help@Bank.example or see HTTPS://bank.example/x!": "write to <email> or see <url>",
+        "Ask Help@Bank.example or see HTTPS://bank.example/x!": "ask <email> or see <url>",
         "http://user@host.example/x": "<url>",
         "a@b.c_d@e.f and a@b then c@d.e": "<email><email> and a@b then <email>",
         "\xa0 a\u2003\r\n b\u200b 12 ": "a b\u200b 12",
@@ -60,7 +61,10 @@ def test_default_normalization(spark):
 
 
 def test_handles_and_numbers_are_masked_on_request(spark):
-    cases = {"Hi @Ann_1@bo 𝐀@x": "Hi <user>@bo 𝐀@x", "v1.20,5. 1..2": "v<number>. <number>..<number>"}
+    cases = {
+        "Hi @Ann_1@bo 𝐀@x": "Hi <user>@bo 𝐀@x",
+        "v1.20,5. 1..2": "v<number>. <number>..<number>",
+    }
     check(spark, lambda text: normalize_text(text, False, ALL_PLACEHOLDERS), cases)
 
 
@@ -107,8 +111,10 @@ def test_keeping_markup_also_keeps_the_flag(spark):
 
 
 def test_labels_and_replies(spark):
-    check(spark, binary_label, {"\xa0Phishing\t": 1, "0": 0, "LEGITIMATE": 0, "01": None, None: None})
-    check(spark, reply_label, {"Phishing.": 1, " 1 ": 1, "not phishing": 1, "1.": 0, "": 0, None: None})
+    labels = {"\xa0Phishing\t": 1, "0": 0, "LEGITIMATE": 0, "01": None, None: None}
+    check(spark, binary_label, labels)
+    replies = {"Phishing.": 1, " 1 ": 1, "not phishing": 1, "1.": 0, "": 0, None: None}
+    check(spark, reply_label, replies)
 
 
 def test_a_prompt_without_examples_is_zero_shot(spark):
@@ -118,7 +124,8 @@ def test_a_prompt_without_examples_is_zero_shot(spark):
 
 def test_terms(spark):
     check(spark, word_tokens, {"Don't <URL> a x_1 Éa": ["don", "url", "x_1", "éa"], None: []})
-    check(spark, Analyzer("word", 2, 3).terms, {"aa, b cc dd": ["aa cc", "cc dd", "aa cc dd"], "aa": []})
+    runs = {"aa, b cc dd": ["aa cc", "cc dd", "aa cc dd"], "aa": []}
+    check(spark, Analyzer("word", 2, 3).terms, runs)
     check(spark, Analyzer("char", 2, 3).terms, {"A \n📦": ["a ", " 📦", "a 📦"], "": []})
     counted = {"bb aa bb": [("aa", 1), ("bb", 2)], "": []}
     check(spark, lambda text: count_terms(word_tokens(text)), counted)

@@ -56,7 +56,8 @@ class DenseProblem:
             wrong = 1 / (1 + np.exp(margins))
             slope = -wrong if model == "lr" else -2 * np.maximum(1 - margins, 0)
             bend = wrong * (1 - wrong) if model == "lr" else 2.0 * (margins < 1)
-            errors = np.append(unknowns[:n] + self.row_weights * self.signs * slope, unknowns[:n].sum())
+            of_rows = unknowns[:n] + self.row_weights * self.signs * slope
+            errors = np.append(of_rows, unknowns[:n].sum())
             jacobian = np.eye(n, n + 1) + (self.row_weights * bend)[:, None] * design
             unknowns -= np.linalg.solve(np.vstack([jacobian, np.append(np.ones(n), 0)]), errors)
         return self.x.T @ unknowns[:n], unknowns[n]
@@ -180,9 +181,10 @@ def test_a_stopped_run_leaves_no_finished_checkpoint(spark, workspace, small_dir
 
 
 def test_gradients_summed_by_shuffle_give_the_same_model(spark, data_dir, monkeypatch):
-    collected = training.train_logistic_regression(spark, data_dir)
+    collected = training.train_linear_svm(spark, data_dir)
     monkeypatch.setattr(passes, "_MAX_VALUES_TO_COLLECT", 0)
-    assert_same_rows(training.train_logistic_regression(spark, data_dir), collected, 1e-6)
+    monkeypatch.setattr(passes, "_VALUES_PER_PART", 1 << 12)
+    assert_same_rows(training.train_linear_svm(spark, data_dir), collected, 1e-6)
 
 
 def test_all_models_end_up_on_the_leaderboard(spark, workspace, data_dir):
