@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from mailsift.models import passes
-from mailsift.models.passes import Piece
+from mailsift.models.passes import Piece, chunks
 from mailsift.models.tree_blocks import BINS, Block, Histogram
 from mailsift.models.tree_learners import Boosting, Forest, Rows
 
@@ -109,7 +109,7 @@ class _Pass:
 
     def count(self, routed: Iterable[Piece]) -> Iterator[Piece]:
         """Per growing tree: the histogram of this task's rows and range."""
-        histograms = chain.from_iterable(map(self._count_chunk, passes.chunks(routed)))
+        histograms = chain.from_iterable(map(self._count_chunk, chunks(routed)))
         return _add_up(histograms, self.max_entries)
 
     def _count_chunk(self, chunk: Sequence[Piece]) -> Iterator[Piece]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.common import bind, or_empty
+from mailsift.functions.common import bind, or_empty, or_null
 from mailsift.functions.csv_text import csv_fields, csv_records, quotes_are_closed
 from mailsift.functions.labels import binary_label
 from mailsift.sources.feeds import message_id
@@ -85,4 +85,4 @@ def _file_reason(name: Column, text: Column, header: Column) -> Column:
 def _field(name: str) -> Column:
     """The record's value under the first header of that name; null if empty or absent."""
     value = F.get("fields", F.array_position("header", name).cast("int") - 1)
-    return F.when(value != "", value).cast(EXPORT_RECORD.columns[name])
+    return or_null(value).cast(EXPORT_RECORD.columns[name])

@@ -14,12 +14,14 @@ from mailsift.sources.workspace import Workspace
 REPLAY_BATCHES = 3
 
 _MIN_BYTES_PER_FILE = 1 << 20
+# Spark's default would pass over a file that is moved in a week after it was written.
+_ANY_AGE = "36500d"
 
 
 def follow(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
     """The Parquet files of a folder, present and future, as a stream with the declared schema."""
-    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(spec.ddl).parquet(folder)
 
 
 def replay(

@@ -1,10 +1,14 @@
 """The commands, from landing the feeds to the leaderboard."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from mailsift.cli import main
 from mailsift.jobs.leaderboard import Leaderboard
 from mailsift.models.registry import load_model
+from mailsift.plans.catalog import QUERIES
 
 
 def test_the_commands_build_on_each_other(workspace, data_dir, capsys):
@@ -40,3 +44,8 @@ def test_a_query_result_can_be_written(spark, small_dir, tmp_path):
 def test_an_unknown_model_ends_the_command_at_once(tmp_path):
     with pytest.raises(SystemExit):
         main(["train", "--work-dir", str(tmp_path), "--model", "knn"])
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the deliveries, stops and restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,3 +64,16 @@ def test_a_single_file_is_replayed_in_several_batches_once(spark, workspace, sma
     assert_same_rows(streams.stream_clean_messages(spark, small_dir, workspace.root), first)
     commits = Path(workspace.path("streams", "analyst_clean_live", "commits"))
     assert len(list(commits.glob("[0-9]"))) == 3
+
+
+def test_a_file_that_is_moved_in_months_late_still_counts(spark, workspace, tmp_path):
+    folder = tmp_path / "inbox" / "leaderboard_log.parquet"
+    folder.mkdir(parents=True)
+    for entry_no, age_in_days in enumerate((0, 100)):
+        entry = {"entry_no": entry_no, "model": "lr", "run_id": f"run {entry_no}"}
+        file = folder / f"{entry_no}.parquet"
+        pq.write_table(as_arrow("leaderboard_log", [entry]), file)
+        written_at = time.time() - age_in_days * 86_400
+        os.utime(file, (written_at, written_at))
+        board = streams.stream_leaderboard_upsert(spark, str(folder.parent), workspace.root)
+        assert board.count() == entry_no + 1
