@@ -85,12 +85,17 @@ def frequent_terms(messages: DataFrame, top: int = 1000) -> DataFrame:
 
 
 def _distinct_per_scope(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Sketch each source once; the overall figure is the union of those sketches."""
+    """Sketch each source once, in shards so that no task has to merge the sketches of all others.
+
+    A source's figure is the union of its shards, and the overall figure that of all shards.
+    """
+    shard = F.spark_partition_id() % task_width(rows.sparkSession)
+    sources = rows.withColumn("shard", shard).groupBy("source_dataset", "shard", *by)
     sketch = F.hll_sketch_agg(F.xxhash64(value), _SKETCH_BITS)
-    sources = rows.groupBy("source_dataset", *by).agg(F.count("*").alias("n"), sketch.alias("seen"))
+    shards = sources.agg(F.count("*").alias("n"), sketch.alias("seen"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("seen"))
     return (
-        sources.withColumn("scope", scopes(F.col("source_dataset"), SOURCES))
+        shards.withColumn("scope", scopes(F.col("source_dataset"), SOURCES))
         .groupBy("scope", *by)
         .agg(F.sum("n").alias("n"), F.least(estimate, F.sum("n")).alias("n_distinct"))
     )

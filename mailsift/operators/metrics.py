@@ -1,8 +1,8 @@
 """Exact binary metrics for any number of runs at once.
 
 Every function takes scored rows, with a `label` of 0 or 1 and a `score` within 0..1, and the
-columns that tell the runs apart. Those that rank scores read the rows twice, first to learn how
-the scores are spread, so materialize scores that are costly to compute.
+columns that tell the runs apart. Those that rank scores first read the rows to learn how the
+scores are spread, so materialize scores that are costly to compute.
 """
 
 from __future__ import annotations

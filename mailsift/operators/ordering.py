@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from mailsift.runtime import task_width
 
 _BUCKETS_PER_TASK = 4
 _MAX_QUANTILES = 10_000
+_SAMPLES_PER_BUCKET = 100
 
 
 def running_totals(
@@ -69,10 +71,16 @@ def descending_totals(
 
 
 def quantile_edges(rows: DataFrame, value: str) -> list[float]:
-    """Edges that cut the rows into a few even buckets per task, however their values crowd."""
+    """Edges that cut the rows into a few even buckets per task, however their values crowd.
+
+    Edges only balance tasks, so they are read off a sample of a fixed size. A quantile sketch
+    this fine would send megabytes from every task to a single one.
+    """
     n_buckets = min(_BUCKETS_PER_TASK * task_width(rows.sparkSession), _MAX_QUANTILES)
-    shares = [step / n_buckets for step in range(1, n_buckets)]
-    return rows.approxQuantile(value, shares, 0.25 / n_buckets)
+    fraction = min(1.0, _SAMPLES_PER_BUCKET * n_buckets / max(rows.count(), 1))
+    sample = rows.select(value).sample(fraction, seed=0).toArrow()[value].to_numpy()
+    shares = np.arange(1, n_buckets) / n_buckets
+    return np.quantile(sample, shares, method="lower").tolist() if len(sample) else []
 
 
 def random_positions(

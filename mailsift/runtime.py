@@ -55,6 +55,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     read only the columns it needs. Its folder is new, and is removed when the application ends.
     """
     path = scratch_folder(rows.sparkSession, "table")
+    if partition_by:
+        # Otherwise every task would write a small file into every folder.
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
     SharedPath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,12 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(rows: DataFrame) -> int:
+    """`len(rows.inputFiles())` without a call to the JVM for each of a million names."""
+    return len(rows._jdf.inputFiles())
 
 
 class SharedPath:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailsift.sources.files import SharedPath
+from mailsift.sources.files import SharedPath, count_files
 from mailsift.sources.schemas import SchemaError, TableSpec
 
 _FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv"}
@@ -109,12 +109,13 @@ def load(spark: SparkSession, data_dir: str, spec: TableSpec, spread: bool = Fal
 
 
 def _leaves_cores_idle(rows: DataFrame, path: str, cores: int) -> bool:
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if 2 * len(files) > cores or SharedPath(spark, path).size() < _MIN_BYTES_TO_SPREAD:
+    spark = rows.sparkSession
+    if 2 * count_files(rows) > cores or SharedPath(spark, path).size() < _MIN_BYTES_TO_SPREAD:
         return False
     if table_format(path) == "csv":
         return True
-    return 2 * sum(_scan_tasks(SharedPath(spark, unquote(file))) for file in files) <= cores
+    files = [SharedPath(spark, unquote(file)) for file in rows.inputFiles()]
+    return 2 * sum(map(_scan_tasks, files)) <= cores
 
 
 def _scan_tasks(file: SharedPath) -> int:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.sources.files import SharedPath
+from mailsift.sources.files import SharedPath, count_files
 from mailsift.sources.schemas import TableSpec
 from mailsift.sources.tables import locate, read_table, table_format
 from mailsift.sources.workspace import Workspace
@@ -42,4 +42,4 @@ def replay(
             files_per_batch = min(wanted, spark.sparkContext.defaultParallelism)
             deliveries.publish(rows.repartition(n_batches * files_per_batch))
         rows, path = deliveries.read(), deliveries.current().path
-    return follow(spark, path, spec, max(1, math.ceil(len(rows.inputFiles()) / n_batches)))
+    return follow(spark, path, spec, max(1, math.ceil(count_files(rows) / n_batches)))

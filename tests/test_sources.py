@@ -141,6 +141,13 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(str(Path(shared.removeprefix("file:"))) in file for file in files)
 
 
+def test_a_partitioned_scratch_table_has_no_file_per_task_and_folder(spark):
+    rows = spark.range(0, 1000, numPartitions=8).withColumn("portion", F.col("id") % 5)
+    stored = materialize(rows, partition_by=["portion"])
+    assert len(stored.inputFiles()) == 5
+    assert_same_rows(stored, rows)
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
