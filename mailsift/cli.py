@@ -25,7 +25,7 @@ from mailsift.operators.vocabulary import Features
 from mailsift.plans.catalog import QUERIES
 from mailsift.session import build_session
 from mailsift.sources.feeds import MESSAGE_KEY, SOURCES
-from mailsift.sources.schemas import CORPUS, CORPUS_KEY, SPLITS
+from mailsift.sources.schemas import CORPUS, CORPUS_KEY, SPLITS, TableSpec
 from mailsift.sources.tables import read_table, table_format, write_table
 from mailsift.sources.workspace import Workspace
 
@@ -77,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--analyzer", choices=("word", "char"), default=Analyzer.unit)
     options.add_argument("--ngram-min", type=int, default=Analyzer.ngram_min)
     options.add_argument("--ngram-max", type=int, default=Analyzer.ngram_max)
+    options.add_argument("--token-pattern", default=Analyzer.token_pattern, help="matches a word")
     options.add_argument("--epochs", type=int, help="for bilstm and encoder")
     options.add_argument("--batch-size", type=int, help="for bilstm and encoder")
     options.add_argument("--learning-rate", type=float, help="for xgb, bilstm and encoder")
@@ -129,7 +130,8 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, validate and save one model."""
     workspace = Workspace(spark, args.work_dir)
-    features = Features(args.max_features, Analyzer(args.analyzer, args.ngram_min, args.ngram_max))
+    analyzer = Analyzer(args.analyzer, args.ngram_min, args.ngram_max, args.token_pattern)
+    features = Features(args.max_features, analyzer)
     named = ("epochs", "batch_size", "learning_rate", "pretrained")
     options = args.options | {n: getattr(args, n) for n in named if getattr(args, n) is not None}
     dataset, key = _dataset(workspace, args.corpus)
@@ -167,9 +169,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         table_format(args.output)
     writes_tables = "work_dir" in inspect.signature(query).parameters
     result = query(spark, args.data_dir, *([args.work_dir] if writes_tables else []))
-    if args.output:
-        write_table(result.persist(), args.output)
-    return result
+    if not args.output:
+        return result
+    write_table(result, args.output)
+    return read_table(spark, args.output, TableSpec(args.name, dict(result.dtypes)))
 
 
 def _dataset(workspace: Workspace, corpus: str | None) -> tuple[DataFrame, Sequence[str]]:

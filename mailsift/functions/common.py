@@ -39,11 +39,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def or_null(text: Column) -> Column:
-    """The text, or null for the empty string."""
-    return F.when(text != "", text)
-
-
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, or 0 where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.common import bind, or_empty, or_null
+from mailsift.functions.common import bind, or_empty
 from mailsift.functions.text import NOT_SPACE, SPACE, lower_case
 
 WORD = r"[\p{L}\p{N}_]{2,}"
 
 
-def word_tokens(text: Column | str) -> Column:
-    """The lower-cased runs of two or more letters, digits or underscores, in text order."""
-    return F.regexp_extract_all(lower_case(or_empty(text)), F.lit(WORD), 0)
+def word_tokens(text: Column | str, pattern: str = WORD) -> Column:
+    """The lower-cased words in text order: by default, runs of two or more word characters."""
+    return F.regexp_extract_all(lower_case(or_empty(text)), F.lit(pattern), 0)
 
 
 def words_and_symbols(text: Column | str) -> Column:
@@ -24,24 +24,23 @@ def words_and_symbols(text: Column | str) -> Column:
     return F.regexp_extract_all(lower_case(or_empty(text)), F.lit(pattern), 0)
 
 
-def characters(text: Column | str) -> Column:
-    """The lower-cased code points, with one space for each longer run of white space."""
-    single_spaced = F.regexp_replace(lower_case(or_empty(text)), f"{SPACE}{{2,}}", " ")
-    return F.coalesce(F.split(bind(single_spaced, or_null), ""), F.array().cast("array<string>"))
-
-
-def ngrams(units: Column, n: int, joiner: str) -> Column:
-    """Every run of `n` consecutive words or characters, joined; empty if there are fewer."""
+def word_ngrams(words: Column, n: int) -> Column:
+    """Every run of `n` consecutive words, joined by spaces; empty if there are fewer."""
     if n == 1:
-        return units
-    count = F.greatest(F.size(units) - (n - 1), F.lit(0))
-    grams = F.slice(units, 1, count)
+        return words
+    count = F.greatest(F.size(words) - (n - 1), F.lit(0))
+    grams = F.slice(words, 1, count)
     for start in range(2, n + 1):
-        following = F.slice(units, start, count)
-        grams = F.zip_with(grams, following, lambda head, unit: F.concat(head, F.lit(joiner), unit))
+        following = F.slice(words, start, count)
+        grams = F.zip_with(grams, following, lambda head, word: F.concat(head, F.lit(" "), word))
     return grams
 
 
+def char_ngrams(text: Column, n: int) -> Column:
+    """Every substring of `n` code points, overlapping ones included."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * n}))."), 1)
+
+
 def count_terms(terms: Column) -> Column:
     """The distinct terms of an array with their counts, as `array<struct<term, n>>`.
 
@@ -70,11 +69,15 @@ def count_terms(terms: Column) -> Column:
 
 @dataclass(frozen=True)
 class Analyzer:
-    """What counts as a term: runs of `ngram_min` to `ngram_max` words or characters."""
+    """What counts as a term: runs of `ngram_min` to `ngram_max` words or characters.
+
+    A word is a match of `token_pattern`, a Java regular expression.
+    """
 
     unit: str = "word"
     ngram_min: int = 1
     ngram_max: int = 2
+    token_pattern: str = WORD
 
     def __post_init__(self) -> None:
         if self.unit not in ("word", "char"):
@@ -84,9 +87,13 @@ class Analyzer:
 
     def terms(self, text: Column | str = "body_clean") -> Column:
         """All term occurrences of the whole text; empty, never null, if there are none."""
-        units, joiner = (word_tokens(text), " ") if self.unit == "word" else (characters(text), "")
+        if self.unit == "word":
+            units, ngrams = word_tokens(text, self.token_pattern), word_ngrams
+        else:
+            single_spaced = F.regexp_replace(lower_case(or_empty(text)), f"{SPACE}{{2,}}", " ")
+            units, ngrams = single_spaced, char_ngrams
         sizes = range(self.ngram_min, self.ngram_max + 1)
-        return bind(units, lambda bound: F.concat(*[ngrams(bound, n, joiner) for n in sizes]))
+        return bind(units, lambda bound: F.concat(*[ngrams(bound, n) for n in sizes]))
 
 
 WORDS_AND_PAIRS = Analyzer()

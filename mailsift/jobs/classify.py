@@ -29,20 +29,23 @@ def classify_with_caller(
 
     Answers are stored after every `portion_size` messages, and a restart sends only the messages
     that have none. Those whose tries all failed have a null reply, are listed in quarantine and
-    get new tries in the next run.
+    get new tries in the next run. Another model, temperature or set of examples starts afresh.
     """
+    settings = settings or ChatSettings()
+    recipe = [settings.model_name, settings.temperature, settings.examples]
     log = workspace.table("predictions", "chat")
-    previous = log.latest()
-    run_no = previous.manifest["run_no"] + 1 if previous else 1
     answered = F.col("reply").isNotNull()
 
-    pending = messages.select(*key, prompt_message("body_clean").alias("body_clean"))
-    if previous:
+    pending, run_no = messages.select(*key, prompt_message("body_clean").alias("body_clean")), 1
+    if log.is_made_from(recipe):
         pending = pending.join(log.read().where(answered), list(key), "anti")
+        run_no += log.current().manifest["run_no"]
     width = task_width(workspace.spark)
     for portion in _portions(pending, key, portion_size or width * _REQUESTS_PER_TASK):
-        asked = ask_chat_model(portion.repartition(width, *key), caller, settings or ChatSettings())
-        log.append(asked.drop("body_clean").withColumn("run_no", F.lit(run_no)), run_no=run_no)
+        asked = ask_chat_model(portion.repartition(width, *key), caller, settings)
+        answers = asked.drop("body_clean").withColumn("run_no", F.lit(run_no))
+        store = log.append if log.is_made_from(recipe) else log.publish
+        store(answers, run_no=run_no, recipe=recipe)
 
     current = log.read().where(answered | (F.col("run_no") == run_no))
     failed = current.where(~answered).select(*key, "tries", "failure")

@@ -96,7 +96,6 @@ def _quality(
     scored = score_linear_models(messages, {name: models[v] for name, v in variants.items()})
     groups = ["model", *by]
     measured = binary_metrics(materialize(scored.select(*groups, "label", "score")), groups)
-    return {
-        (variants[name], *parts): (n, accuracy, f1, roc_auc)
-        for name, *parts, n, accuracy, _, _, f1, roc_auc, _ in measured.collect()
-    }
+    figures = F.struct("n", "accuracy", "f1", "roc_auc")
+    rows = measured.select(*groups, figures).collect()
+    return {(variants[name], *parts): tuple(quality) for name, *parts, quality in rows}

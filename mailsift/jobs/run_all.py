@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mailsift.jobs.evaluate import MANUAL_RUN, evaluate
 from mailsift.jobs.leaderboard import Leaderboard
 from mailsift.jobs.preprocess import preprocess
-from mailsift.jobs.train import train_on
-from mailsift.models.registry import CLASSICAL_MODELS, check_model_names
+from mailsift.jobs.train import check_trainable, train_on
+from mailsift.models.registry import CLASSICAL_MODELS
 from mailsift.models.training_set import TrainingSet
 from mailsift.operators.cleaning import Cleaning
 from mailsift.operators.splits import DEFAULT_SEED, Splitting, labelled_split
@@ -44,7 +44,9 @@ def run_all(
     and one table of features, and train side by side. A restart keeps every model that was
     already trained on this dataset, and evaluates only those that are not finished.
     """
-    check_model_names(models)
+    options = {model: dict((options or {}).get(model, {})) for model in models}
+    for model, own in options.items():
+        check_trainable(model, own)
     dataset = preprocess(workspace, data_dir, Cleaning(strip_html=strip_html), Splitting(seed=seed))
     training = TrainingSet(labelled_split(dataset, "train"), MESSAGE_KEY, features)
     validation = labelled_split(dataset, "val")
@@ -52,11 +54,10 @@ def run_all(
     leaderboard_turn = threading.Lock()
 
     def finish(model: str) -> None:
-        own = dict((options or {}).get(model, {}))
-        recipe = {**inputs, "options": own}
+        recipe = {**inputs, "options": options[model]}
         progress = VersionedFolder(workspace.spark, workspace.path("progress", model))
         if not _is_trained(workspace, model, recipe):
-            train_on(workspace, training, validation, model, None, seed, own, recipe)
+            train_on(workspace, training, validation, model, None, seed, options[model], recipe)
         checkpoint = workspace.checkpoint(model).current().path
         if progress.is_made_from(checkpoint):
             logger.info("Keeping the results of %s", model)
@@ -65,7 +66,7 @@ def run_all(
             evaluate(workspace, dataset, model)
         progress.commit(progress.begin(), {"recipe": checkpoint})
 
-    trainable = list(dict.fromkeys(models)) if training.has_both_classes else []
+    trainable = list(options) if training.has_both_classes else []
     concurrently(workspace.spark, finish, trainable)
     sizes = {"n_train": training.size, "n_test": labelled_split(dataset, "test").count()}
     board = Leaderboard(workspace).read()

@@ -69,6 +69,15 @@ def test_failed_messages_are_listed_and_tried_again_by_the_next_run(workspace, m
     assert [row.pred for row in second.collect()] == [0] * 60 and failures.read().isEmpty()
 
 
+def test_another_model_does_not_inherit_stored_answers(workspace, messages):
+    def own_name(turns, settings):
+        return settings.model_name
+
+    for name in ("small", "large"):
+        rows = classify_with_caller(workspace, messages, CORPUS_KEY, own_name, ChatSettings(name))
+        assert [row.reply for row in rows.collect()] == [name] * 60
+
+
 def test_the_caller_gets_the_prompt_and_the_settings(messages):
     def echo(turns, settings):
         return f"{settings.model_name} {len(turns)} {turns[-1]['content']}"

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.functions.terms import Analyzer
 from mailsift.jobs import run_all as run_all_job
 from mailsift.jobs.leaderboard import Leaderboard
 from mailsift.jobs.run_all import run_all
@@ -14,6 +15,7 @@ from mailsift.models import passes
 from mailsift.models.linear import LinearModel, load_exported
 from mailsift.models.registry import CLASSICAL_MODELS, LEARNERS, load_model
 from mailsift.operators.splits import labelled_split
+from mailsift.operators.vocabulary import Features
 from mailsift.plans import training
 from mailsift.plans.features_sql import TFIDF_TRANSFORM
 from mailsift.sources.schemas import CORPUS, CORPUS_KEY, METRICS
@@ -144,6 +146,14 @@ def test_texts_without_any_term_still_train(spark, workspace, small_dir, model):
     assert rows and all(0.2 < row.score < 0.8 for row in rows)
 
 
+def test_a_checkpoint_keeps_its_own_token_pattern(spark, workspace):
+    rows = [(n, n % 2, "$ $" if n % 2 else "# #", "val" if n < 2 else "train") for n in range(8)]
+    corpus = spark.createDataFrame(rows, "msg_no long, label int, body_clean string, split string")
+    features = Features(analyzer=Analyzer(token_pattern=r"\S+"))
+    scores = train(workspace, corpus, CORPUS_KEY, "nb", features).collect()
+    assert sorted((row.label, row.pred) for row in scores) == [(0, 0), (1, 1)]
+
+
 def test_one_class_trains_nothing(spark, workspace, small_dir):
     corpus = load(spark, small_dir, CORPUS).where("split <> 'train' OR label = 1")
     scores = train(workspace, corpus, CORPUS_KEY, "rf")
@@ -163,6 +173,8 @@ def test_an_unknown_model_is_rejected_before_any_work(workspace, small_dir):
         train(workspace, None, CORPUS_KEY, "knn")
     with pytest.raises(ValueError, match="Unknown model"):
         run_all(workspace, small_dir, ["lr", "knn"])
+    with pytest.raises(ValueError, match="pretrained"):
+        run_all(workspace, small_dir, ["lr", "encoder"])
     assert not Path(workspace.root).exists()
 
 
