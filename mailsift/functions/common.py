@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -34,6 +35,11 @@ def replace_matches(
     return bind(text, replace)
 
 
+def unused_name(purpose: str) -> str:
+    """A name for a working column that no column of the caller's can clash with."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from mailsift.functions.common import digest, total
+from mailsift.functions.common import digest, total, unused_name
 from mailsift.operators.ordering import quantile_edges
 from mailsift.runtime import literal_rows, materialize
 
@@ -55,10 +55,12 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return rows.join(table, list(on), how)
     by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     n_salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
-    salt = F.pmod(F.hash(*rows.columns), n_salts)
-    salts = F.sequence(F.lit(0), n_salts - 1)
-    replicated = table.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", salt).join(replicated, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name("salt")
+    # Salting by position parts equal rows too. Sorted, a repeated task deals its rows out alike.
+    in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json(F.struct("*"))))
+    salted = in_order.withColumn(salt, F.pmod(F.hash(F.monotonically_increasing_id()), n_salts))
+    replicated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(replicated, [*on, salt], how).drop(salt)
 
 
 def for_every_key(

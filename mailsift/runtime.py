@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import pickle
 import tempfile
 import threading
 import uuid
@@ -13,7 +14,7 @@ from functools import cached_property
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,7 @@ def task_width(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder that `spark.checkpoint.dir` names.
 
+    The path is new, and what is written there is removed when the application ends.
     Only a local session may go without that setting: on a cluster, a machine's own temporary
     folder is not visible to the other executors and disappears with the machine.
     """
@@ -45,24 +47,45 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/mailsift-{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/mailsift-{uuid.uuid4().hex}"
+    made = SharedPath(spark, folder)
+    made.make_folder()
+    made.remove_at_exit()
+    return f"{folder}/{purpose}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a shared scratch table and read that.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and lets each consumer
-    read only the columns it needs. Its folder is new, and is removed when the application ends.
+    read only the columns it needs.
     """
     path = scratch_folder(rows.sparkSession, "table")
     if partition_by:
         # Otherwise every task would write a small file into every folder.
         rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
-    SharedPath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def share(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast an object of a bounded size together with the code of its classes.
+
+    A Python worker loads it once, and does not need this package installed to do so.
+    """
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the value that it was given."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few given rows as a local relation, whose size Spark knows without running a task."""
     struct = StructType.fromDDL(schema)

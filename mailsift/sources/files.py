@@ -30,6 +30,13 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def uri(self) -> str:
+        """The full, percent-encoded URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names_descending(self) -> Iterator[str]:
         """The names in this folder, last first; none if it does not exist.
 
