@@ -9,6 +9,7 @@ import numpy as np
 _BINS = 32
 _LEAF_PENALTY = 5.0
 _FEATURE_SHARE = 0.5
+_LEAST_CHANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,15 @@ class BoostedTrees:
 def fit_boosted_trees(
     matrix: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
-    depth: int = 5,
-    learning_rate: float = 0.3,
+    n_trees: int = 100,
+    depth: int = 6,
+    learning_rate: float = 0.25,
     seed: int = 42,
 ) -> BoostedTrees:
-    """Each tree takes a Newton step on the logistic loss that all earlier trees leave."""
+    """Each tree takes a Newton step on the logistic loss that all earlier trees leave.
+
+    Its splits are chosen on a weighted draw of the examples that favours those with large errors.
+    """
     random = np.random.default_rng(seed)
     edges = np.array([_bin_edges(row) for row in matrix])
     binned = np.array([np.searchsorted(own, row) for own, row in zip(edges, matrix)], np.uint8)
@@ -50,11 +54,15 @@ def fit_boosted_trees(
     margins = np.zeros(len(labels))
     for feature, threshold, leaf_value in zip(trees.feature, trees.threshold, trees.leaf_value):
         predicted = 1 / (1 + np.exp(-margins))
-        derivatives = (labels - predicted, predicted * (1 - predicted))
+        derivatives = np.stack([labels - predicted, predicted * (1 - predicted)])
+        chance = np.abs(derivatives[0]).clip(_LEAST_CHANCE)
+        drawn = np.flatnonzero(random.random(len(labels)) < chance)
         offered = random.permutation(len(matrix))[: max(1, round(_FEATURE_SHARE * len(matrix)))]
+        bins = binned[offered].take(drawn, axis=1)
+        weighted = derivatives.take(drawn, axis=1) / chance[drawn]
         node = np.zeros(len(labels), np.intp)
         for width in 1 << np.arange(depth):
-            chosen, cut = _best_splits(binned[offered], node, width, derivatives)
+            chosen, cut = _best_splits(bins, node[drawn], width, weighted)
             feature[width : 2 * width] = offered[chosen]
             threshold[width : 2 * width] = edges[offered[chosen], cut]
             node = 2 * node + (binned[offered[chosen][node], example] > cut[node])
@@ -73,7 +81,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, width: int, derivatives: tuple[np.ndarray, np.ndarray]
+    binned: np.ndarray, node: np.ndarray, width: int, derivatives: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left."""
     sums = np.empty((2, len(binned), width * _BINS))

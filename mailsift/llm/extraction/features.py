@@ -77,7 +77,8 @@ def node_features(trees: BlockTrees) -> np.ndarray:
     prose = shape.below(own_prose)
     prose_share = prose / prose[shape.root].clip(1)
     # The element with the most prose directly in it or in its paragraphs, lists and headings.
-    direct = shape.over_children(prose * (is_text | (kind >= 0) | (blocks == 1)))
+    in_flow = (kind >= 0) & (kind != _KIND_OF_TAG["table"])
+    direct = shape.over_children(prose * (in_flow | (blocks == 1)))
     richest = (direct == reduce_lists(direct, shape.pages, np.maximum)[shape.page]) & (direct > 0)
     n_siblings = shape.over_children(np.ones(len(chars)))[holder]
 
@@ -112,6 +113,8 @@ def node_features(trees: BlockTrees) -> np.ndarray:
         shape.above(richest),
         shape.above(shape.below(richest) == 0) - is_text,
         shape.above((shape.below(richest) == 0) & (kind < 0) & ~is_text),
+        shape.above((shape.below(titles) == 0) & ~in_flow & ~is_text),
+        shape.above(shape.over_children(titles) > 0),
         shape.before(titles),
         shape.before(own_prose) / prose[shape.root].clip(1),
         blocks[shape.root] - shape.before(is_text) - blocks,

@@ -7,6 +7,7 @@ classes, or gives no hint at all, so that a model has to learn structure as well
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,7 @@ class _Page:
         self.draws, self.vocabulary = draws, vocabulary
         self.declares = draws.choice([0, 0, 0.5, 1])
         self.names = draws.choice([0, 0.6, 0.9, 1])
+        self.in_tables = not self.declares and self.chance(0.15)
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
@@ -41,7 +43,12 @@ class _Page:
         middle = self.some(0.2, self.sidebar) + middle + self.some(0.5, self.sidebar)
         top = self.some(0.7, self.header, self.menu) + self.some(0.35, self.notice, self.advert)
         bottom = self.some(0.85, self.footer) + self.some(0.2, self.notice)
-        return f"<html><body>{self.wrapped(top + self.wrapped(middle) + bottom)}</body></html>"
+        body = self.wrapped(top + self.wrapped(middle) + bottom)
+        if self.in_tables:
+            # Tables that follow each other become rows or cells of one.
+            seam = "</tr></table><table><tr>(?=<td class)"
+            body = re.sub(seam, lambda _: self.draws.choice(["", "</tr><tr>"]), body)
+        return f"<html><body>{body}</body></html>"
 
     def chance(self, probability: float) -> bool:
         return self.draws.random() < probability
@@ -75,13 +82,15 @@ class _Page:
         name = self.draws.choice(tokens if hinted else _NEUTRAL_NAMES)
         if hinted and self.chance(0.15):
             name += self.draws.choice(["-content", "-main", " post", "-text"])
+        if self.in_tables:
+            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def wrapped(self, inner: str) -> str:
         while self.chance(0.35):
             name = self.draws.choice(_MISLEADING_NAMES if self.chance(0.1) else _NEUTRAL_NAMES)
             inner = f'<div class="{name}">{inner}</div>'
-        return f"<table><tr><td>{inner}</td></tr></table>" if self.chance(0.03) else inner
+        return inner
 
     def kept(self, tag: str, text: str) -> str:
         """A block of the main text, which may hold a link."""

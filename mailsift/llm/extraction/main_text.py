@@ -22,7 +22,7 @@ from mailsift.llm.extraction.features import holds_any, node_features
 from mailsift.llm.extraction.layouts import example_pages
 from mailsift.runtime import share
 
-_EXAMPLE_PAGES = 800
+_EXAMPLE_PAGES = 1500
 
 
 def extract_main_text(

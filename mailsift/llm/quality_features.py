@@ -55,7 +55,7 @@ def featurise(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     levels = slots + 1 + np.minimum(values * _LEVELS, _LEVELS - 1).astype(np.intp)
     facts = _FIRST_METADATA + metadata.flatten().to_numpy().reshape(n_texts, -1) % _METADATA_FEATURES
     features = np.hstack([slots, levels, facts])
-    amounts = np.hstack([2 * values, np.full(levels.shape, 0.25), np.full(facts.shape, 0.25)])
+    amounts = np.hstack([2 * values, np.full(levels.shape, 0.25), np.ones(facts.shape)])
 
     width = features.shape[1]
     ends = np.repeat(bounds[1:], width)
