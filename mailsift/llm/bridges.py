@@ -56,12 +56,13 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     them has no prefix left, which proves that it has no link.
     """
     needed = F.ceil(F.size("shingles").cast("bigint") * similarity.percent / 100).alias("needed")
-    held = sets.select("doc_id", needed, "shingles").withColumn("shingle", F.explode("shingles"))
+    sized = sets.select("doc_id", needed, "shingles")
+    held = materialize(sized.select("doc_id", "needed", F.explode("shingles").alias("shingle")))
     shared = materialize(held.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     length = F.greatest(F.size("ranked") - F.col("needed") + 1, F.lit(0)).cast("int")
     return (
-        lookup_join(held.drop("shingles"), shared, ["shingle"], "inner")
+        lookup_join(held, shared, ["shingle"], "inner")
         .groupBy("doc_id")
         .agg(rarest_first.alias("ranked"), F.min("needed").alias("needed"))
         .select("doc_id", F.explode(F.slice("ranked", 1, length)))
