@@ -43,7 +43,8 @@ def bridging_links(
         sizes = [pc.list_value_length(side["shingles"]).to_numpy() for side in (left, right)]
         shared = _intersection_sizes(left["shingles"], right["shingles"])
         rows, columns = np.nonzero(similarity.links(shared, sizes[0][:, None], sizes[1]))
-        a, b = local_components(left["doc_id"].to_numpy()[rows], right["doc_id"].to_numpy()[columns])
+        ids = [side["doc_id"].to_numpy() for side in (left, right)]
+        a, b = local_components(ids[0][rows], ids[1][columns])
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
     return tiles.groupBy("group", "left", "right").applyInArrow(compare, "a bigint, b bigint")

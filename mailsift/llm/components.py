@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
 
     In a round, every node merges into the neighbour with the least hash, which shrinks the graph
     by a constant factor (Łącki et al., "Connected Components at Scale via Local Contractions",
-    2018). One task finishes once at most `max_task_links` remain. Each round is stored in the shared
+    2018). One task finishes once at most `max_task_links` remain. Rounds are stored in the shared
     folder, so a lost executor costs part of one round.
     """
     edges, rounds = materialize(links.toDF("a", "b")), []

@@ -26,7 +26,8 @@ class BoostedTrees:
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         n_examples, n_leaves = matrix.shape[1], self.leaf_value.shape[1]
         cells, example, total = matrix.ravel(), np.arange(n_examples), np.zeros(n_examples)
-        for row, threshold, value in zip(self.feature * n_examples, self.threshold, self.leaf_value):
+        row_starts = self.feature * n_examples
+        for row, threshold, value in zip(row_starts, self.threshold, self.leaf_value):
             node = 1
             for _ in range(n_leaves.bit_length() - 1):
                 node = 2 * node + (cells[row[node] + example] > threshold[node])

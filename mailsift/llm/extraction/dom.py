@@ -147,7 +147,8 @@ class BlockTrees:
         if tag not in _INLINE and (depths or tag in ("p", "br")):
             self._end_block()
         # An inline end tag does not close the blocks that were opened inside its element.
-        if depths and (tag not in _INLINE or self._stack[depths[-1]].block == self._stack[-1].block):
+        in_this_block = depths and self._stack[depths[-1]].block == self._stack[-1].block
+        if in_this_block or depths and tag not in _INLINE:
             self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:

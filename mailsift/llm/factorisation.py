@@ -26,7 +26,7 @@ class SparseRows(NamedTuple):
 
 @dataclass
 class FactorisationMachine:
-    """A linear model plus, for each pair of features, the dot product of their `factors` columns."""
+    """A linear model plus, for each pair of features, the product of their `factors` columns."""
 
     bias: float
     weights: np.ndarray
@@ -81,7 +81,7 @@ class Training:
     seed: int = 42
 
     def fit(self, rows: SparseRows, labels: np.ndarray, n_features: int) -> FactorisationMachine:
-        """Features that no row has stay without effect, so without rows every probability is 0.5."""
+        """Features that no row has stay without effect. Without rows, all probabilities are 0.5."""
         random = np.random.default_rng(self.seed)
         parameters = np.zeros((1 + self.rank, n_features))
         seen = np.flatnonzero(np.bincount(rows.features))

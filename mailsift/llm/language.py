@@ -125,7 +125,8 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         offset = words.text_offsets[text]
         places = [words.start[spans[:-1]] - offset, words.end[spans[1:] - 1] - offset]
-        labelled = pa.StructArray.from_arrays([*places, names.take(state)], ["start", "end", "lang"])
+        fields = [*places, names.take(state)]
+        labelled = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
         return [
             names.take(np.where(all_letters > 0, support.argmax(axis=1), len(self.languages))),
             support.max(axis=1) / np.maximum(all_letters, 1),

@@ -51,7 +51,7 @@ class LicenceIndex:
         ]
 
         postings = pd.DataFrame(
-            [(word, t, at) for t, wording in enumerate(wordings) for at, word in enumerate(wording)],
+            [(word, t, at) for t, words in enumerate(wordings) for at, word in enumerate(words)],
             columns=["word", "template", "position"],
         )
         n_templates = postings.groupby("word")["template"].transform("nunique")

@@ -110,7 +110,8 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    sizes = [F.size(c).cast("bigint") for c in (F.array_intersect("left", "right"), "left", "right")]
+    shared = F.array_intersect("left", "right")
+    sizes = [F.size(shingles).cast("bigint") for shingles in (shared, "left", "right")]
     return both.where(similarity.links(*sizes)).select("a", "b")
 
 

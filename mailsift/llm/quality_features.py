@@ -53,7 +53,8 @@ def featurise(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     values = np.sqrt(np.column_stack([statistics[name] for name in STATISTICS]).clip(0, 1))
     slots = np.tile(_FIRST_STATISTIC + np.arange(len(STATISTICS)) * (1 + _LEVELS), (n_texts, 1))
     levels = slots + 1 + np.minimum(values * _LEVELS, _LEVELS - 1).astype(np.intp)
-    facts = _FIRST_METADATA + metadata.flatten().to_numpy().reshape(n_texts, -1) % _METADATA_FEATURES
+    hashes = metadata.flatten().to_numpy().reshape(n_texts, -1)
+    facts = _FIRST_METADATA + hashes % _METADATA_FEATURES
     features = np.hstack([slots, levels, facts])
     amounts = np.hstack([2 * values, np.full(levels.shape, 0.25), np.ones(facts.shape)])
 

@@ -105,7 +105,9 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies, with a checksum in place of its ids."""
     pieces = pack_documents(documents, TextEncoder(tokenizer_file(TOKENIZER), end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

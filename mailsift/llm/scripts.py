@@ -10,7 +10,7 @@ import numpy as np
 
 # The Unicode blocks of each script, as first and last code points.
 SCRIPT_RANGES = {
-    "latin": [(0x41, 0x2FF), (0x1D00, 0x1DBF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "latin": [(0x41, 0x2FF), (0x1D00, 0x1EFF), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
     "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "armenian": [(0x530, 0x58F)],
