@@ -1,6 +1,7 @@
 """Write small input tables, run SQL over them and compare results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -100,3 +101,16 @@ def apply_to_texts(spark, function, texts):
     """The values of a column function for each of the texts."""
     frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
     return [row[0] for row in frame.select(function(frame["text"])).collect()]
+
+
+@contextmanager
+def default_settings(spark, settings):
+    """Apply, for the length of the block, those of `settings` that are unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
