@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import fields, replace
+from dataclasses import fields
 from typing import Any
 
 from mailsift.models.averaging import Schedule
 from mailsift.models.linear import LinearModel
 from mailsift.models.logistic import fit_logistic
 from mailsift.models.naive_bayes import NaiveBayes
-from mailsift.models.neural import RECURRENT_SCHEDULE, SequenceModel, fit_recurrent
+from mailsift.models.neural import SequenceModel, fit_recurrent
 from mailsift.models.svm import fit_svm
 from mailsift.models.training_set import TrainingSet
 from mailsift.models.tree_learners import Boosting, Forest
@@ -22,7 +22,7 @@ Model = LinearModel | TreeModel | SequenceModel
 
 def _fit_recurrent(training: TrainingSet, seed: int, **options: Any) -> SequenceModel:
     timing = {f.name: options.pop(f.name) for f in fields(Schedule) if f.name in options}
-    return fit_recurrent(training, replace(RECURRENT_SCHEDULE, seed=seed, **timing), **options)
+    return fit_recurrent(training, Schedule(seed=seed, **timing), **options)
 
 
 # Each takes the training set, a seed and the options of its learner.
@@ -36,9 +36,7 @@ LEARNERS: dict[str, Callable[..., Model]] = {
 }
 
 CLASSICAL_MODELS = ("lr", "svm", "nb", "rf", "xgb")
-# Not trained from scratch but fine-tuned from a pretrained checkpoint.
-ENCODER = "encoder"
-MODEL_NAMES = (*LEARNERS, ENCODER)
+MODEL_NAMES = tuple(LEARNERS)
 
 
 def check_model_names(names: Iterable[str], known: Iterable[str] = MODEL_NAMES) -> None:
