@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pkgutil import resolve_name
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,15 +73,21 @@ def count_terms(terms: Column) -> Column:
 class Analyzer:
     """What counts as a term: runs of `ngram_min` to `ngram_max` words or characters.
 
-    A word is a match of `token_pattern`, a Java regular expression.
+    A word is a match of `token_pattern`, a Java regular expression. Or `tokenizer` names a function
+    from a text column to an array of words, as 'module:function' so that it can be saved.
+    `stop_words` go before runs are formed. With `sublinear_tf`, c occurrences count as 1 + ln(c).
     """
 
     unit: str = "word"
     ngram_min: int = 1
     ngram_max: int = 2
     token_pattern: str = WORD
+    tokenizer: str | None = None
+    stop_words: Sequence[str] = ()
+    sublinear_tf: bool = False
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "stop_words", tuple(sorted(self.stop_words)))
         if self.unit not in ("word", "char"):
             raise ValueError(f"The analyzer's unit is 'word' or 'char', not {self.unit!r}.")
         if not 1 <= self.ngram_min <= self.ngram_max:
@@ -88,12 +96,21 @@ class Analyzer:
     def terms(self, text: Column | str = "body_clean") -> Column:
         """All term occurrences of the whole text; empty, never null, if there are none."""
         if self.unit == "word":
-            units, ngrams = word_tokens(text, self.token_pattern), word_ngrams
+            units, ngrams = self._words(text), word_ngrams
         else:
             single_spaced = F.regexp_replace(lower_case(or_empty(text)), f"{SPACE}{{2,}}", " ")
             units, ngrams = single_spaced, char_ngrams
         sizes = range(self.ngram_min, self.ngram_max + 1)
         return bind(units, lambda bound: F.concat(*[ngrams(bound, n) for n in sizes]))
 
+    def _words(self, text: Column | str) -> Column:
+        if self.tokenizer:
+            words = F.array_remove(resolve_name(self.tokenizer)(or_empty(text)), "")
+        else:
+            words = word_tokens(text, self.token_pattern)
+        if not self.stop_words:
+            return words
+        return F.filter(words, lambda word: ~word.isin(*self.stop_words))
+
 
 WORDS_AND_PAIRS = Analyzer()

@@ -62,7 +62,7 @@ class TrainingSet:
         statistics = self._statistics
         if statistics is None:
             statistics = term_statistics(self.messages, self.features.analyzer)
-        return materialize(select_vocabulary(statistics, self.size, self.features.max_features))
+        return materialize(select_vocabulary(statistics, self.size, self.features))
 
     @computed_once
     def doc_counts(self) -> np.ndarray:

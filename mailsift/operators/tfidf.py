@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import asdict
 from weakref import WeakValueDictionary
 
 import pyarrow as pa
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from mailsift.functions.terms import WORDS_AND_PAIRS, Analyzer, count_terms
-from mailsift.operators.joins import fits_broadcast, lookup_join, per_distinct, salted_join
+from mailsift.operators.joins import fits_broadcast, per_distinct, salted_join
 from mailsift.operators.ordering import running_totals
+from mailsift.operators.vocabulary import Features
 from mailsift.runtime import materialize
+from mailsift.sources.versions import StoredTable
 
 HASH_BUCKETS = 1 << 20
 
@@ -59,10 +62,9 @@ class Vectorizer:
         self.analyzer = analyzer
         self._factors = [name for name in ("idf", "weight") if name in vocabulary.columns]
         table = vocabulary.select("term", *self._factors)
-        if fits_broadcast(table):
-            self._lookup = _BroadcastLookup(table)
-        else:
-            self._lookup = _JoinedLookup(table)
+        self._is_small = fits_broadcast(table)
+        lookup = _BroadcastLookup if self._is_small else _JoinedLookup
+        self._lookup = lookup(table, analyzer.sublinear_tf)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """Add `terms`, all term occurrences of `body_clean`, and what `weigh` makes of them."""
@@ -79,12 +81,30 @@ class Vectorizer:
     def cells(self, messages: DataFrame, *kept: str) -> DataFrame:
         """The features in long form: `kept` columns, `term`, `term_id` and `tfidf`."""
         cells = self.transform(messages).select(*kept, feature_cells())
-        named = lookup_join(cells, self.vocabulary.select("term_id", "term"), ["term_id"], "inner")
+        names = self.vocabulary.select("term_id", "term")
+        if self._is_small:
+            named = cells.join(F.broadcast(names), "term_id")
+        else:
+            named = salted_join(cells, names, ["term_id"], "inner")
         return named.select(*kept, "term", "term_id", "tfidf")
 
 
+def save_vocabulary(table: StoredTable, vocabulary: DataFrame, features: Features) -> DataFrame:
+    """Store a vocabulary together with the options that it was fitted under."""
+    return table.publish(vocabulary, features=asdict(features))
+
+
+def load_vectorizer(table: StoredTable) -> Vectorizer:
+    """The vectorizer of what `save_vocabulary` stored."""
+    return Vectorizer(table.read(), Analyzer(**table.current().manifest["features"]["analyzer"]))
+
+
+def _dampened(count: Column) -> Column:
+    return 1 + F.log(count)
+
+
 class _BroadcastLookup:
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, sublinear_tf: bool) -> None:
         local = table.toArrow().sort_by("term")
         if not local.num_rows:
             # Vectors need a dimension. No analyzer yields the empty term.
@@ -94,18 +114,23 @@ class _BroadcastLookup:
             factors = Vectors.dense(local[factor].to_numpy())
             return ElementwiseProduct(scalingVec=factors, inputCol=source, outputCol=target)
 
+        self._counter = _term_counter(table.sparkSession, tuple(local["term"].to_pylist()))
+        self._frequencies = F.col("counts")
+        if sublinear_tf:
+            dampened = F.transform(vector_values("counts"), _dampened)
+            self._frequencies = _sparse_vector(local.num_rows, vector_indices("counts"), dampened)
         self._stages = [
-            _term_counter(table.sparkSession, tuple(local["term"].to_pylist())),
-            times("idf", "counts", "unscaled"),
+            times("idf", "frequencies", "unscaled"),
             Normalizer(inputCol="unscaled", outputCol="features"),
         ]
         if "weight" in table.columns:
             self._stages.append(times("weight", "features", "products"))
 
     def weigh(self, rows: DataFrame) -> DataFrame:
+        rows = self._counter.transform(rows).withColumn("frequencies", self._frequencies)
         for stage in self._stages:
             rows = stage.transform(rows)
-        return rows.drop("unscaled")
+        return rows.drop("frequencies", "unscaled")
 
 
 def _term_counter(spark: SparkSession, terms: tuple[str, ...]) -> CountVectorizerModel:
@@ -123,12 +148,13 @@ def _term_counter(spark: SparkSession, terms: tuple[str, ...]) -> CountVectorize
 
 
 class _JoinedLookup:
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, sublinear_tf: bool) -> None:
         by_prefix = table.withColumn("bucket", F.substring("term", 1, 2))
         numbered = running_totals(by_prefix, [], ["term"], {"place": F.lit(1)})
         term_id = (F.col("place") - 1).cast("int").alias("term_id")
         self._table = materialize(numbered.select(term_id, *table.columns))
         self._size = self._table.count()
+        self._sublinear_tf = sublinear_tf
 
     def weigh(self, rows: DataFrame) -> DataFrame:
         found = per_distinct(rows, "terms", self._known_terms)
@@ -138,7 +164,7 @@ class _JoinedLookup:
             return _sparse_vector(self._size, cells["term_id"], F.transform(cells, entry))
 
         def feature(cell: Column) -> Column:
-            return F.coalesce(F.try_divide(cell["n"] * cell["idf"], "length"), F.lit(0.0))
+            return F.coalesce(F.try_divide(cell["unscaled"], "length"), F.lit(0.0))
 
         vectors = {"counts": vector(lambda cell: cell["n"]), "features": vector(feature)}
         if "weight" in self._table.columns:
@@ -148,9 +174,11 @@ class _JoinedLookup:
     def _known_terms(self, texts: DataFrame) -> DataFrame:
         counted = texts.select("value_key", F.inline(count_terms(F.col("terms"))))
         known = salted_join(counted, self._table, ["term"], "inner")
-        cell = F.struct(*self._table.drop("term").columns, "n")
+        frequency = _dampened(F.col("n")) if self._sublinear_tf else F.col("n")
+        unscaled = (frequency * F.col("idf")).alias("unscaled")
+        cell = F.struct(*self._table.drop("term", "idf").columns, "n", unscaled)
         cells = known.groupBy("value_key").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        squares = F.aggregate("cells", F.lit(0.0), lambda s, c: s + (c["n"] * c["idf"]) ** 2)
+        squares = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["unscaled"] ** 2)
         return cells.withColumn("length", F.sqrt(squares))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +19,31 @@ _MAX_ROWS_TO_MERGE = 5_000_000
 
 @dataclass(frozen=True)
 class Features:
-    """Which terms are counted, and how many of the most frequent ones become features."""
+    """Which terms are counted, and how many of the most frequent ones become features.
+
+    Terms in fewer than `min_df` or more than `max_df` training messages are dropped first. Either
+    is a number of messages if it is an int, and a share of them if it is a float.
+    """
 
     max_features: int = 100_000
     analyzer: Analyzer = WORDS_AND_PAIRS
+    min_df: int | float = 1
+    max_df: int | float = 1.0
 
     def __post_init__(self) -> None:
         if self.max_features < 1:
             raise ValueError(f"A vocabulary needs room for a term, not {self.max_features}.")
+        for limit in (self.min_df, self.max_df):
+            if limit < 0 or isinstance(limit, float) and limit > 1:
+                raise ValueError(f"{limit} is neither a number of messages nor a share.")
+
+    def doc_count_range(self, n_messages: int) -> tuple[int, int]:
+        """The fewest and the most messages that may hold a kept term."""
+        least, most = (
+            Decimal(str(limit)) * n_messages if isinstance(limit, float) else limit
+            for limit in (self.min_df, self.max_df)
+        )
+        return math.ceil(least), math.floor(most)
 
 
 DEFAULT_FEATURES = Features()
@@ -65,9 +84,10 @@ def place_among_kept(*order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(F.col("term").isNull()).orderBy(*order))
 
 
-def select_vocabulary(statistics: DataFrame, n_messages: int, max_features: int) -> DataFrame:
+def select_vocabulary(statistics: DataFrame, n_messages: int, features: Features) -> DataFrame:
     """From `term_statistics`: the kept terms, numbered in code point order, with smoothed idf."""
-    return most_frequent(statistics, max_features).select(
+    in_range = statistics.where(F.col("doc_count").between(*features.doc_count_range(n_messages)))
+    return most_frequent(in_range, features.max_features).select(
         "term",
         (place_among_kept("term") - 1).alias("term_id"),
         "total_count",
@@ -79,4 +99,4 @@ def select_vocabulary(statistics: DataFrame, n_messages: int, max_features: int)
 def fit_vocabulary(training: DataFrame, features: Features = DEFAULT_FEATURES) -> DataFrame:
     """The TF-IDF vocabulary of the training messages."""
     statistics = term_statistics(training, features.analyzer)
-    return select_vocabulary(statistics, training.count(), features.max_features)
+    return select_vocabulary(statistics, training.count(), features)

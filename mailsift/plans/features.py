@@ -41,7 +41,8 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save the 100,000 most frequent training terms with their idf."""
     vocabulary = fit_vocabulary(labelled_split(_corpus(spark, data_dir), "train"))
-    return Workspace(spark, work_dir).table("vocabularies", "tfidf").publish(vocabulary)
+    table = Workspace(spark, work_dir).table("vocabularies", "tfidf")
+    return tfidf.save_vocabulary(table, vocabulary, DEFAULT_FEATURES)
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,19 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training(corpus).vectorizer.cells(corpus, "msg_no")
 
 
+def tfidf_with_options(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Fit, save and apply TF-IDF without stop words, rare or common terms, with dampened counts."""
+    corpus = _corpus(spark, data_dir)
+    analyzer = Analyzer(stop_words=("the", "to", "and", "of"), sublinear_tf=True)
+    features = Features(analyzer=analyzer, min_df=2, max_df=0.4)
+    table = Workspace(spark, work_dir).table("vocabularies", "tfidf_pruned")
+    vocabulary = fit_vocabulary(labelled_split(corpus, "train"), features)
+    tfidf.save_vocabulary(table, vocabulary, features)
+    return tfidf.load_vectorizer(table).cells(corpus, "msg_no")
+
+
 def char_ngram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build TF-IDF features of characters and their pairs, which still see disguised words."""
     corpus = _corpus(spark, data_dir)

@@ -26,7 +26,11 @@ TERM_COUNTS = counted_terms()
 
 
 def tfidf_steps(
-    counts: str = TERM_COUNTS, is_training: str = IS_TRAINING, max_features: int = 100_000
+    counts: str = TERM_COUNTS,
+    is_training: str = IS_TRAINING,
+    max_features: int = 100_000,
+    is_kept: str = "true",
+    tf: str = "n",
 ) -> str:
     """The common table expressions `counts`, `training`, `vocabulary` and `features`."""
     return f"""
@@ -35,7 +39,7 @@ training AS (SELECT msg_no, label FROM corpus WHERE {is_training}),
 frequent AS (
     SELECT term, sum(n)::BIGINT AS total_count, count(*) AS doc_count
     FROM counts JOIN training USING (msg_no)
-    GROUP BY term ORDER BY total_count DESC, term LIMIT {max_features}
+    GROUP BY term HAVING {is_kept} ORDER BY total_count DESC, term LIMIT {max_features}
 ),
 vocabulary AS (
     SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id, total_count, doc_count,
@@ -44,7 +48,7 @@ vocabulary AS (
 ),
 features AS (
     SELECT msg_no, term, term_id,
-           n * idf / sqrt(fsum((n * idf) ^ 2) OVER (PARTITION BY msg_no)) AS tfidf
+           {tf} * idf / sqrt(fsum(({tf} * idf) ^ 2) OVER (PARTITION BY msg_no)) AS tfidf
     FROM counts JOIN vocabulary USING (term)
 )"""
 
@@ -65,6 +69,13 @@ TFIDF_VOCABULARY = f"WITH {tfidf_steps()} SELECT * FROM vocabulary"
 
 TFIDF_TRANSFORM = f"WITH {tfidf_steps()} SELECT * FROM features"
 
+_PRUNED_AND_DAMPENED = tfidf_steps(
+    counted_terms(units=f"[t FOR t IN {TOKENS} IF t NOT IN ('the', 'to', 'and', 'of')]"),
+    is_kept="doc_count BETWEEN 2 AND 0.4 * (SELECT count(*) FROM training)",
+    tf="(1 + ln(n))",
+)
+TFIDF_WITH_OPTIONS = f"WITH {_PRUNED_AND_DAMPENED} SELECT * FROM features"
+
 CHAR_NGRAM_TFIDF = f"""
 WITH {tfidf_steps(counted_terms(units=_CHARACTERS, joiner=""))}
 SELECT msg_no, term, tfidf FROM features

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.functions.terms import Analyzer
 from mailsift.operators import sequences, tfidf, vocabulary
 from mailsift.operators.vocabulary import Features, fit_vocabulary
 from mailsift.plans import features
@@ -94,3 +95,20 @@ def test_cutting_a_word_never_goes_back():
     pieces = {"un": 1, "unl": 2, "##lock": 3, "##do": 4}
     assert sequences.cut_word(pieces, "undo") == [1, 4]
     assert sequences.cut_word(pieces, "unlock") == [sequences.UNKNOWN_PIECE_ID]
+
+
+def comma_separated(text):
+    return F.split(text, ",")
+
+
+def test_vectorizer_options_by_hand_after_a_reload(spark, workspace):
+    tokenizer = f"{__name__}:comma_separated"
+    analyzer = Analyzer(tokenizer=tokenizer, stop_words=["s"], sublinear_tf=True)
+    options = Features(analyzer=analyzer, min_df=2, max_df=0.5)
+    messages = texts(spark, "a,s,b,all", "all,a,b,a,a", "all,rare", "all,s")
+    table = workspace.table("vocabulary")
+    tfidf.save_vocabulary(table, fit_vocabulary(messages, options), options)
+    cells = tfidf.load_vectorizer(table).cells(messages, "msg_no").where("msg_no = 1").collect()
+    # The three kept terms have equal idf, and the three uses of 'a' count as 1 + ln 3.
+    expected = {"a": 0.829279, "b": 0.395156, "a b": 0.395156}
+    assert {cell.term: cell.tfidf for cell in cells} == pytest.approx(expected, abs=1e-6)
