@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.functions.common import digest
 from mailsift.functions.prompts import prompt_message
 from mailsift.models.chat import Caller, ChatSettings, ask_chat_model
 from mailsift.models.plugin import BatchModel, score_with_model
 from mailsift.runtime import materialize, task_width
 from mailsift.sources.workspace import Workspace
 
-_REQUESTS_PER_TASK = 10_000
+PORTION_SIZE = 20_000
 
 
 def classify_with_caller(
@@ -23,36 +24,51 @@ def classify_with_caller(
     key: Sequence[str],
     caller: Caller,
     settings: ChatSettings | None = None,
-    portion_size: int | None = None,
+    portion_size: int = PORTION_SIZE,
+    caller_name: str | None = None,
 ) -> DataFrame:
-    """Ask a chat model about every message; returns `key`, `tries`, `reply` and `pred`.
+    """Ask a chat model about the given messages; returns their `key`, `tries`, `reply` and `pred`.
 
-    Answers are stored after every `portion_size` messages, and a restart sends only the messages
-    that have none. Those whose tries all failed have a null reply, are listed in quarantine and
-    get new tries in the next run. Another model, temperature or set of examples starts afresh.
+    Answers are stored after every `portion_size` messages, and a rerun sends only the messages that
+    have none for their present text. Those whose tries all failed have a null reply, are listed in
+    quarantine and get new tries in the next run. Another model, temperature, set of examples or
+    `caller_name`, which by default is the caller's name in Python, starts afresh.
     """
     settings = settings or ChatSettings()
-    recipe = [settings.model_name, settings.temperature, settings.examples]
+    caller_name = caller_name or _name_of(caller)
+    recipe = [caller_name, settings.model_name, settings.temperature, settings.examples]
     log = workspace.table("predictions", "chat")
-    answered = F.col("reply").isNotNull()
+    answered, request = F.col("reply").isNotNull(), [*key, "prompt_key"]
 
-    pending, run_no = messages.select(*key, prompt_message("body_clean").alias("body_clean")), 1
+    prompts = messages.select(*key, prompt_message("body_clean").alias("body_clean"))
+    pending = prompts = prompts.withColumn("prompt_key", digest("body_clean"))
+    run_no = 1
     if log.is_made_from(recipe):
-        pending = pending.join(log.read().where(answered), list(key), "anti")
+        pending = prompts.join(log.read().where(answered), request, "anti")
         run_no += log.current().manifest["run_no"]
     width = task_width(workspace.spark)
-    for portion in _portions(pending, key, portion_size or width * _REQUESTS_PER_TASK):
+    for portion in _portions(pending, key, portion_size):
         asked = ask_chat_model(portion.repartition(width, *key), caller, settings)
         answers = asked.drop("body_clean").withColumn("run_no", F.lit(run_no))
         store = log.append if log.is_made_from(recipe) else log.publish
         store(answers, run_no=run_no, recipe=recipe)
 
     current = log.read().where(answered | (F.col("run_no") == run_no))
+    if run_no > 1:
+        current = current.join(prompts, request, "semi")
     failed = current.where(~answered).select(*key, "tries", "failure")
     workspace.quarantine("chat_failures").publish(failed)
     return current.select(*key, "tries", "reply", "pred")
 
 
+def _name_of(caller: Caller) -> str:
+    """The full name of a function, or of an object's class. A lambda goes by its line."""
+    caller = getattr(caller, "func", caller)
+    named = caller if hasattr(caller, "__qualname__") else type(caller)
+    line = f":{named.__code__.co_firstlineno}" if named.__name__ == "<lambda>" else ""
+    return f"{named.__module__}.{named.__qualname__}{line}"
+
+
 def _portions(rows: DataFrame, key: Sequence[str], size: int) -> list[DataFrame]:
     """Parts of about `size` rows. Several are stored first, so each reads only its own folder."""
     n_portions = math.ceil(rows.count() / size)

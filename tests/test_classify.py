@@ -130,3 +130,17 @@ def test_a_batch_model_has_to_give_two_logits_per_text(workspace, messages):
 
     with pytest.raises(Exception, match="pairs of logits"):
         score_with_plugin(workspace, messages, CORPUS_KEY, load_model)
+
+
+def test_a_rerun_answers_exactly_the_messages_it_is_given(workspace, messages, tmp_path):
+    def classify(rows, caller):
+        answers = classify_with_caller(workspace, rows, CORPUS_KEY, caller, NO_PAUSE)
+        return sorted((row.msg_no, row.reply) for row in answers.collect())
+
+    log = tmp_path / "second.txt"
+    classify(messages, logging_caller(tmp_path / "first.txt"))
+    few = messages.where("msg_no < 3").replace("note 1", "changed")
+    assert classify(few, logging_caller(log)) == list(enumerate(["legitimate"] * 3))
+    assert log.read_text() == "changed\n"
+    echoed = classify(few, lambda turns, settings: turns[-1]["content"])
+    assert echoed == list(enumerate(["note 0", "changed", "note 2"]))
