@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mailsift.operators.splits import DEFAULT_SEED, sample_per_source
+from mailsift.operators.splits import DEFAULT_SEED, sample_feed
 from mailsift.runtime import concurrently
-from mailsift.sources.csv_exports import accepted_records, parse_exports, rejections
-from mailsift.sources.feeds import SOURCES, Feed, combine, feeds_named
+from mailsift.sources.csv_exports import EXPORT_RECORD, numbered, parse_exports, with_ids_and_labels
+from mailsift.sources.feeds import SOURCES, Feed, as_feeds, combine
+from mailsift.sources.schemas import EXPORT_FILES, MAIL_FEED
 from mailsift.sources.tables import load
 from mailsift.sources.workspace import Workspace
 
@@ -20,7 +22,7 @@ logger = logging.getLogger(__name__)
 def ingest(
     workspace: Workspace,
     data_dir: str,
-    sources: Sequence[str] = SOURCES,
+    sources: Sequence[Feed | str] = SOURCES,
     sample: int | None = None,
     force: bool = False,
     seed: int = DEFAULT_SEED,
@@ -28,33 +30,43 @@ def ingest(
     """Write one raw table per source, in the unified schema, and return their rows.
 
     A finished table is kept unless `force` is set, so a restart lands only what is missing.
-    With `sample`, a table holds that many random messages.
+    With `sample`, a table holds that many random messages, and every later use of it warns.
     """
-    feeds = feeds_named(sources)
-    if not feeds:
-        raise ValueError("Select at least one source.")
+    feeds = as_feeds(sources)
     if sample is not None and sample < 1:
         raise ValueError(f"A sample needs at least one message, not {sample}.")
 
     def land(feed: Feed) -> DataFrame:
         table = workspace.raw(feed.name)
-        if table.exists() and not force:
+        if (landed := table.latest()) and not force:
+            if size := landed.manifest.get("sample"):
+                advice = "ingest with force for the whole feed"
+                logger.warning("The raw table of %s is a sample of %d; %s", feed.name, size, advice)
             logger.info("Keeping the raw table of %s", feed.name)
             return table.read()
         unshuffled = sample is None and not feed.redelivers
-        delivered = feed.unify(load(workspace.spark, data_dir, feed.spec, spread=unshuffled))
+        delivered = feed.delivered(workspace, data_dir, spread=unshuffled)
         if sample is None:
             return table.publish(feed.once(delivered))
-        return table.publish(sample_per_source(delivered, sample, seed))
+        return table.publish(sample_feed(feed, delivered, sample, seed), sample=sample, seed=seed)
 
     return combine(concurrently(workspace.spark, land, feeds))
 
 
 def ingest_exports(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Write the sound records of CSV exports as a raw table and quarantine the rest."""
-    parsed = parse_exports(files).persist()
-    try:
-        workspace.quarantine("mail_exports").publish(rejections(parsed))
-        return workspace.raw("mail_exports").publish(accepted_records(parsed))
-    finally:
-        parsed.unpersist()
+    return workspace.raw("mail_exports").publish_sound(
+        with_ids_and_labels(parse_exports(files)),
+        F.col("reason").isNull(),
+        ["file_no", "record_no", *EXPORT_RECORD.columns],
+        workspace.quarantine("mail_exports"),
+    )
+
+
+def _exported_mail(workspace: Workspace, data_dir: str) -> DataFrame:
+    files = load(workspace.spark, data_dir, EXPORT_FILES, spread=True)
+    return numbered(ingest_exports(workspace, files))
+
+
+# The CSV exports as a source of their own, for the `sources` of `ingest` and `preprocess`.
+EXPORT = Feed("export", MAIL_FEED, source_type="email", loader=_exported_mail)

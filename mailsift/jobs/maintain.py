@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from mailsift.operators.dedup import content_key
 from mailsift.operators.relabel import apply_fixes
 from mailsift.operators.validation import violations, violations_per_rule
 from mailsift.runtime import literal_rows
+from mailsift.sources.feeds import SOURCES
 from mailsift.sources.schemas import CORPUS, CORPUS_KEY, SPLITS
 from mailsift.sources.tables import check_schema
 from mailsift.sources.versions import StoredTable
@@ -67,18 +70,21 @@ def merge_into_corpus(workspace: Workspace, corpus: DataFrame, candidates: DataF
 
 def relabel(workspace: Workspace, messages: DataFrame, fixes: DataFrame) -> DataFrame:
     """Write the messages with corrected labels, and quarantine those that are left without one."""
-    fixed = apply_fixes(messages, fixes).persist()
-    try:
-        workspace.quarantine("ambiguous").publish(fixed.where(F.col("label").isNull()))
-        return workspace.interim("relabelled").publish(fixed.where(F.col("label").isNotNull()))
-    finally:
-        fixed.unpersist()
+    fixed, labelled = apply_fixes(messages, fixes), F.col("label").isNotNull()
+    table, others = workspace.interim("relabelled"), workspace.quarantine("ambiguous")
+    return table.publish_sound(fixed, labelled, fixed.columns, others)
 
 
-def validate(workspace: Workspace, corpus: DataFrame) -> DataFrame:
+def validate(
+    workspace: Workspace,
+    dataset: DataFrame,
+    key: Sequence[str] = CORPUS_KEY,
+    sources: Sequence[str] = SOURCES,
+) -> DataFrame:
     """Check the columns, then write and return every violation, with a count per rule."""
-    check_schema(corpus.schema, CORPUS)
-    found = workspace.report("violations").publish(violations(corpus, CORPUS_KEY))
+    unused_key = tuple(set(CORPUS_KEY).difference(key))
+    check_schema(dataset.schema, replace(CORPUS, optional=unused_key))
+    found = workspace.report("violations").publish(violations(dataset, key, sources))
     summary = workspace.report("violations_per_rule", kind="json")
     counts = summary.publish(violations_per_rule(found))
     logger.info("Violations per rule: %s", dict(counts.collect()))

@@ -7,6 +7,7 @@ unchanged and redoes the others.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from mailsift.jobs.ingest import ingest
 from mailsift.operators.cleaning import DEFAULT_CLEANING, Cleaning, clean_messages
 from mailsift.operators.dedup import deduplicate
+from mailsift.operators.relabel import apply_fixes, fixes_fingerprint
 from mailsift.operators.splits import DEFAULT_SPLITTING, Splitting, assign_splits
 from mailsift.runtime import concurrently, side_by_side
-from mailsift.sources.feeds import MESSAGE_KEY, SOURCES, combine
+from mailsift.sources.feeds import MESSAGE_KEY, SOURCES, Feed, as_feeds, combine
 from mailsift.sources.schemas import SPLITS
 from mailsift.sources.workspace import Workspace
 
@@ -25,24 +27,31 @@ logger = logging.getLogger(__name__)
 
 
 def clean_sources(
-    workspace: Workspace, data_dir: str, cleaning: Cleaning = DEFAULT_CLEANING
+    workspace: Workspace,
+    data_dir: str,
+    cleaning: Cleaning = DEFAULT_CLEANING,
+    sources: Sequence[Feed | str] = SOURCES,
 ) -> DataFrame:
     """Write each source's cleaned interim table, landing the source first if need be."""
 
-    def clean(source: str) -> DataFrame:
-        raw = ingest(workspace, data_dir, [source])
-        recipe = {"raw": workspace.raw(source).current().path, **asdict(cleaning)}
-        table = workspace.interim(f"{source}_clean")
+    def clean(feed: Feed) -> DataFrame:
+        raw = ingest(workspace, data_dir, [feed])
+        recipe = {"raw": workspace.raw(feed.name).current().path, **asdict(cleaning)}
+        table = workspace.interim(f"{feed.name}_clean")
         return table.ensure(recipe, lambda: clean_messages(raw, cleaning))
 
-    return combine(concurrently(workspace.spark, clean, SOURCES))
+    return combine(concurrently(workspace.spark, clean, as_feeds(sources)))
 
 
 def merge_sources(
-    workspace: Workspace, data_dir: str, cleaning: Cleaning = DEFAULT_CLEANING
+    workspace: Workspace,
+    data_dir: str,
+    cleaning: Cleaning = DEFAULT_CLEANING,
+    sources: Sequence[Feed | str] = SOURCES,
 ) -> DataFrame:
     """Write the combined interim table: the preferred copy of every cleaned message."""
-    return _merge(workspace, clean_sources(workspace, data_dir, cleaning))
+    cleaned = clean_sources(workspace, data_dir, cleaning, sources)
+    return _merge(workspace, cleaned, _cleaned_from(workspace, sources))
 
 
 def preprocess(
@@ -50,18 +59,24 @@ def preprocess(
     data_dir: str,
     cleaning: Cleaning = DEFAULT_CLEANING,
     splitting: Splitting = DEFAULT_SPLITTING,
+    sources: Sequence[Feed | str] = SOURCES,
+    fixes: DataFrame | None = None,
 ) -> DataFrame:
     """Write the processed dataset, one folder per split, and return its rows.
 
+    `sources` are in order of precedence among copies. Label `fixes` come before all choices, so
+    they bear on which copy wins and on the strata; the dataset then has `old_label` and `fix_no`.
     Messages without a usable label go to quarantine. Duplicates are removed before splitting,
     so that no message is both trained and tested on.
     """
-    cleaned = clean_sources(workspace, data_dir, cleaning)
-    inputs = _cleaned_from(workspace)
+    cleaned = clean_sources(workspace, data_dir, cleaning, sources)
+    inputs = _cleaned_from(workspace, sources)
+    if fixes is not None:
+        cleaned, inputs["fixes"] = apply_fixes(cleaned, fixes), fixes_fingerprint(fixes)
     labelled = F.col("label").isNotNull()
     merged, _ = side_by_side(
         workspace.spark,
-        lambda: _merge(workspace, cleaned),
+        lambda: _merge(workspace, cleaned, inputs),
         lambda: workspace.quarantine("unlabelled").ensure(inputs, lambda: cleaned.where(~labelled)),
     )
 
@@ -77,10 +92,12 @@ def preprocess(
     return dataset
 
 
-def _merge(workspace: Workspace, cleaned: DataFrame) -> DataFrame:
+def _merge(workspace: Workspace, cleaned: DataFrame, inputs: dict) -> DataFrame:
     table = workspace.interim("combined")
-    return table.ensure(_cleaned_from(workspace), lambda: deduplicate(cleaned))
+    return table.ensure(inputs, lambda: deduplicate(cleaned, inputs["sources"]))
 
 
-def _cleaned_from(workspace: Workspace) -> dict[str, str]:
-    return {source: workspace.interim(f"{source}_clean").current().path for source in SOURCES}
+def _cleaned_from(workspace: Workspace, sources: Sequence[Feed | str]) -> dict:
+    names = [feed.name for feed in as_feeds(sources)]
+    tables = [workspace.interim(f"{name}_clean").current().path for name in names]
+    return {"sources": names, "tables": tables}

@@ -39,20 +39,21 @@ def length_quantiles(messages: DataFrame, percents: Sequence[int] = LENGTH_PERCE
     return rows.select("source_dataset", "percent", "n", "n_chars")
 
 
-def distinct_terms(messages: DataFrame) -> DataFrame:
+def distinct_terms(messages: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Occurrences and estimated distinct count of words and word pairs, per source and overall."""
     occurrences = messages.withColumn("term", F.explode(WORDS_AND_PAIRS.terms()))
     n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
-    counts = _distinct_per_scope(occurrences.withColumn("n_words", n_words), "term", ["n_words"])
-    keys = [[scope, size] for scope in (*SOURCES, OVERALL) for size in (1, 2)]
+    sized = occurrences.withColumn("n_words", n_words)
+    counts = _distinct_per_scope(sized, "term", ["n_words"], sources)
+    keys = [[scope, size] for scope in (*sources, OVERALL) for size in (1, 2)]
     report = for_every_key(counts, keys, "scope string, n_words int", ["n", "n_distinct"])
     return report.withColumnRenamed("n", "n_occurrences")
 
 
-def duplicate_rate(prints: DataFrame) -> DataFrame:
+def duplicate_rate(prints: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """From `fingerprints`: the estimated share of duplicates, per source and overall."""
-    counts = _distinct_per_scope(prints, "content_key", [])
-    keys = [[scope] for scope in (*SOURCES, OVERALL)]
+    counts = _distinct_per_scope(prints, "content_key", [], sources)
+    keys = [[scope] for scope in (*sources, OVERALL)]
     report = for_every_key(counts, keys, "scope string", ["n", "n_distinct"])
     return report.withColumn("duplicate_rate", 1 - F.try_divide("n_distinct", "n"))
 
@@ -84,18 +85,20 @@ def frequent_terms(messages: DataFrame, top: int = 1000) -> DataFrame:
     return literal_rows(messages.sparkSession, places, "place int, term string, total_count bigint")
 
 
-def _distinct_per_scope(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def _distinct_per_scope(
+    rows: DataFrame, value: str, by: Sequence[str], sources: Sequence[str]
+) -> DataFrame:
     """Sketch each source once, in shards so that no task has to merge the sketches of all others.
 
     A source's figure is the union of its shards, and the overall figure that of all shards.
     """
     shard = F.spark_partition_id() % task_width(rows.sparkSession)
-    sources = rows.withColumn("shard", shard).groupBy("source_dataset", "shard", *by)
+    sharded = rows.withColumn("shard", shard).groupBy("source_dataset", "shard", *by)
     sketch = F.hll_sketch_agg(F.xxhash64(value), _SKETCH_BITS)
-    shards = sources.agg(F.count("*").alias("n"), sketch.alias("seen"))
+    shards = sharded.agg(F.count("*").alias("n"), sketch.alias("seen"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("seen"))
     return (
-        shards.withColumn("scope", scopes(F.col("source_dataset"), SOURCES))
+        shards.withColumn("scope", scopes(F.col("source_dataset"), sources))
         .groupBy("scope", *by)
         .agg(F.sum("n").alias("n"), F.least(estimate, F.sum("n")).alias("n_distinct"))
     )

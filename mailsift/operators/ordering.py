@@ -64,12 +64,17 @@ def descending_totals(
     edges: Sequence[float],
 ) -> DataFrame:
     """`running_totals` from the highest `value` down, for rows that are unique in it per group."""
-    splits = sorted({-math.inf, 0.0, *edges, math.inf})
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="bucket").transform(rows)
-    descending = bucketed.withColumn("bucket", -F.col("bucket").cast("int"))
+    descending = with_buckets(rows, value, edges).withColumn("bucket", -F.col("bucket"))
     return running_totals(descending, groups, [F.desc(value)], amounts)
 
 
+def with_buckets(rows: DataFrame, value: str, edges: Sequence[float]) -> DataFrame:
+    """Add `bucket`, which rises with `value` at each of the edges."""
+    splits = sorted({-math.inf, 0.0, *map(float, edges), math.inf})
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="bucket").transform(rows)
+    return bucketed.withColumn("bucket", F.col("bucket").cast("int"))
+
+
 def quantile_edges(rows: DataFrame, value: str) -> list[float]:
     """Edges that cut the rows into a few even buckets per task, however their values crowd.
 

@@ -120,7 +120,9 @@ def length_histogram(lengths: DataFrame, bin_width: int = 100) -> DataFrame:
     return bins.withColumn("cumulative_share", share)
 
 
-def preprocess_funnel(delivered: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> DataFrame:
+def preprocess_funnel(
+    delivered: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING, sources: Sequence[str] = SOURCES
+) -> DataFrame:
     """Account for each delivered row, repeats included, by the first stage that drops it."""
     prints = fingerprints(clean_bodies(delivered, cleaning), cleaning.keeps().alias("fits"))
     rows = materialize(prints.groupBy(*prints.columns).agg(F.count("*").alias("deliveries")))
@@ -135,13 +137,13 @@ def preprocess_funnel(delivered: DataFrame, cleaning: Cleaning = DEFAULT_CLEANIN
     kept = (
         rows.where(fits & labelled)
         .groupBy("content_key")
-        .agg(F.min_by("source_dataset", precedence(rows.columns)).alias("source_dataset"))
+        .agg(F.min_by("source_dataset", precedence(rows.columns, sources)).alias("source_dataset"))
         .groupBy("source_dataset")
         .agg(F.count("*").alias("n_kept"))
     )
     joined = stages.join(kept, "source_dataset", "left")
-    sources = [[source] for source in SOURCES]
-    funnel = for_every_key(joined, sources, "source_dataset string", joined.columns[1:])
+    keys = [[source] for source in sources]
+    funnel = for_every_key(joined, keys, "source_dataset string", joined.columns[1:])
     n_duplicates = F.col("n_candidates") - F.col("n_kept")
     return funnel.select(
         *stages.drop("n_candidates").columns,

@@ -18,6 +18,12 @@ def deciding_fixes(fixes: DataFrame) -> DataFrame:
     return per_id.select("id", "fix.fix_no", "fix.verdict")
 
 
+def fixes_fingerprint(fixes: DataFrame) -> list[int | None]:
+    """Two numbers that change with the deciding fixes, but not with their order or repeats."""
+    hashes = F.bit_xor(F.xxhash64("id", "fix_no", "verdict"))
+    return list(deciding_fixes(fixes).agg(F.count("*"), hashes).first())
+
+
 def apply_fixes(messages: DataFrame, fixes: DataFrame) -> DataFrame:
     """Replace `label` by the deciding verdict for the message's id; add `old_label`, `fix_no`.
 

@@ -6,15 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.common import random_draw
 from mailsift.functions.labels import is_binary
-from mailsift.operators.joins import lookup_join
+from mailsift.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from mailsift.operators.ordering import random_positions
 from mailsift.runtime import materialize
-from mailsift.sources.feeds import MESSAGE_KEY
+from mailsift.sources.feeds import MESSAGE_KEY, Feed
 
 DEFAULT_SEED = 42
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 100)
@@ -75,22 +75,25 @@ def nested_samples(
     return _fill_quotas(messages, ["label"], key, draw, quotas).withColumnRenamed("tier", "percent")
 
 
-def number_draws(messages: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `draw_no`, the order in which `sample_per_source` draws each source's messages."""
-    draw = random_draw("sample", seed, *MESSAGE_KEY)
-    ranked = random_positions(messages, ["source_dataset"], MESSAGE_KEY, draw)
-    return ranked.select(*messages.columns, F.col("position").alias("draw_no"))
+def number_draws(sample: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `draw_no`, the order in which `sample_feed` drew each source's messages."""
+    in_order = Window.partitionBy("source_dataset").orderBy(*_draw_order(seed))
+    return sample.withColumn("draw_no", F.row_number().over(in_order))
 
 
-def sample_per_source(messages: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw `size` messages from each source; a row that was delivered again has no extra chance.
+def sample_feed(feed: Feed, messages: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw `size` of a feed's messages; a row that was delivered again has no extra chance.
 
-    Only keys are ranked; the drawn ones then fetch their rows.
+    Each task offers its `size` best keys, and the best of all then fetch their rows.
     """
-    keys = number_draws(messages.select(*MESSAGE_KEY).distinct(), seed)
-    drawn = materialize(keys.where(F.col("draw_no") <= size))
-    sample = lookup_join(messages, drawn, MESSAGE_KEY, "semi").dropDuplicates(list(MESSAGE_KEY))
-    return sample.select(*messages.columns)
+    drawn = feed.once(messages.select(*MESSAGE_KEY)).orderBy(*_draw_order(seed)).limit(size)
+    wanted = drawn.select("row_no")
+    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_ROWS else wanted
+    return feed.once(messages.join(wanted, "row_no", "semi")).select(*messages.columns)
+
+
+def _draw_order(seed: int) -> list[Column | str]:
+    return [random_draw("sample", seed, *MESSAGE_KEY), "row_no"]
 
 
 def _fill_quotas(

@@ -17,10 +17,10 @@ from mailsift.sources.feeds import SOURCES
 from mailsift.sources.schemas import SOURCE_TYPES, SPLITS
 
 
-def _row_rules() -> dict[str, Column]:
+def _row_rules(sources: Sequence[str] = SOURCES) -> dict[str, Column]:
     """What a sound row satisfies, by rule name. A null outcome breaks the rule."""
     return {
-        "source_dataset": F.col("source_dataset").isin(*SOURCES),
+        "source_dataset": F.col("source_dataset").isin(*sources),
         "source_type": F.col("source_type").isin(*SOURCE_TYPES),
         "body_is_html": F.col("body_is_html").isNotNull(),
         "body_clean": F.length("body_clean") <= MAX_BODY_LENGTH,
@@ -34,10 +34,12 @@ def _uniqueness_rules() -> dict[str, Column]:
     return {"id": digest("id"), "duplicate": content_key()}
 
 
-def violations(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+def violations(
+    messages: DataFrame, key: Sequence[str], sources: Sequence[str] = SOURCES
+) -> DataFrame:
     """One row per message and `rule` that it breaks. The texts are read once."""
-    unique = _uniqueness_rules()
-    broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in _row_rules().items()]
+    rules, unique = _row_rules(sources), _uniqueness_rules()
+    broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
     checked = materialize(
         messages.select(
             *key,

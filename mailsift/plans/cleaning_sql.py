@@ -84,13 +84,19 @@ SELECT row_no, {_tidied(replaced("no_users", NUMBER, "<number>"))} AS text,
 FROM passes
 """
 
-CLEANED_OF_ANY_LENGTH = f"""
+
+def cleaned(messages: str) -> str:
+    """Messages in the unified schema with their `body_clean`, whatever its length."""
+    return f"""
 SELECT source_dataset, row_no, id, source_type, subject, body,
        body_is_html OR {DETECTED} AS body_is_html,
        {masked(lowered(_stripped("body")))} AS body_clean, label
-FROM ({INGEST_SOURCES})
+FROM ({messages})
 """
 
+
+CLEANED_OF_ANY_LENGTH = cleaned(INGEST_SOURCES)
+
 CLEAN_MESSAGES = f"""
 SELECT * EXCLUDE (body) FROM ({CLEANED_OF_ANY_LENGTH}) WHERE length(body_clean) <= 5000
 """

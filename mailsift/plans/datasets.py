@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.jobs import maintain
+from mailsift.jobs.ingest import EXPORT
 from mailsift.jobs.preprocess import merge_sources, preprocess
 from mailsift.operators.cleaning import Cleaning
 from mailsift.operators.splits import Splitting, assign_splits, labelled_split, nested_samples
-from mailsift.sources.feeds import MESSAGE_KEY
-from mailsift.sources.schemas import CLEAN_MESSAGE, CORPUS, CORPUS_KEY
+from mailsift.sources.feeds import FEEDS, MESSAGE_KEY
+from mailsift.sources.schemas import CLEAN_MESSAGE, CORPUS, CORPUS_KEY, LABEL_FIXES
 from mailsift.sources.tables import load, read_table, write_table
 from mailsift.sources.workspace import Workspace
 
@@ -31,6 +32,23 @@ def preprocess_keep_markup(
     return dataset.select(*MESSAGE_KEY, "id", "body_is_html", "body_clean", "label", "split")
 
 
+def preprocess_with_label_fixes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Build the dataset with the manual label corrections applied before copies are dropped."""
+    fixes = load(spark, data_dir, LABEL_FIXES)
+    dataset = preprocess(Workspace(spark, work_dir), data_dir, fixes=fixes)
+    return dataset.select(*CLEAN_MESSAGE, "old_label", "fix_no", "split")
+
+
+def preprocess_added_source(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Build the dataset from both feeds and, as a third source, the CSV exports."""
+    dataset = preprocess(Workspace(spark, work_dir), data_dir, sources=(*FEEDS, EXPORT))
+    return dataset.select(*CLEAN_MESSAGE, "split")
+
+
 def merge_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the cleaned sources and keep the preferred copy of each subject and body."""
     merged = merge_sources(Workspace(spark, work_dir), data_dir)

@@ -1,16 +1,33 @@
 """DuckDB SQL for the results of `datasets`. Which rows a random split picks is not stated here."""
 
-from mailsift.plans.cleaning_sql import CLEAN_MESSAGES, masked
-from mailsift.plans.ingestion_sql import INGEST_SOURCES
+from mailsift.plans.cleaning_sql import CLEAN_MESSAGES, cleaned, masked
+from mailsift.plans.ingestion_sql import INGEST_SOURCES, NUMBERED_EXPORTS, RELABEL_MESSAGES
 
 COPIES = "PARTITION BY coalesce(subject, ''), body_clean"
 IS_PREFERRED_COPY = f"""row_number() OVER ({COPIES} ORDER BY
-    label IS NULL, source_type IS DISTINCT FROM 'email', source_dataset <> 'mail', row_no) = 1"""
+    label IS NULL, source_type IS DISTINCT FROM 'email',
+    list_position(['mail', 'analyst', 'export'], source_dataset), row_no) = 1"""
 
 MESSAGES_TO_SPLIT = f"""
 SELECT * FROM ({CLEAN_MESSAGES}) WHERE label IS NOT NULL QUALIFY {IS_PREFERRED_COPY}
 """
 
+RELABELLED_MESSAGES_TO_SPLIT = f"""
+SELECT * FROM (SELECT * EXCLUDE (label) FROM ({CLEAN_MESSAGES}))
+JOIN (SELECT source_dataset, row_no, label, old_label, fix_no FROM ({RELABEL_MESSAGES}))
+USING (source_dataset, row_no)
+QUALIFY {IS_PREFERRED_COPY}
+"""
+
+_THREE_SOURCES = f"""{INGEST_SOURCES} UNION ALL
+SELECT 'export', row_no, id, 'email', subject, body, false, label FROM ({NUMBERED_EXPORTS})"""
+
+THREE_SOURCE_MESSAGES_TO_SPLIT = f"""
+SELECT * EXCLUDE (body) FROM ({cleaned(_THREE_SOURCES)})
+WHERE label IS NOT NULL AND length(body_clean) <= 5000
+QUALIFY {IS_PREFERRED_COPY}
+"""
+
 MARKUP_MESSAGES_TO_SPLIT = f"""
 SELECT source_dataset, row_no, id, body_is_html, body_clean, label
 FROM (SELECT *, {masked("coalesce(body, '')")} AS body_clean FROM ({INGEST_SOURCES}))

@@ -78,10 +78,10 @@ files AS (
     FROM cut LEFT JOIN records ON records.file_no = cut.file_no AND record_no = 0
 )"""
 
-INGEST_CSV_EXPORTS = f"""
+NUMBERED_EXPORTS = f"""
 WITH {_EXPORT_RECORDS},
 accepted AS (
-    SELECT file_no,
+    SELECT file_no, record_no,
            nullif(vals[list_position(header, 'id')], '') AS id,
            nullif(vals[list_position(header, 'subject')], '') AS subject,
            nullif(vals[list_position(header, 'body')], '') AS body,
@@ -89,9 +89,13 @@ accepted AS (
     FROM files JOIN records USING (file_no)
     WHERE reason IS NULL AND record_no > 0 AND len(vals) = len(header)
 )
-SELECT file_no, {MESSAGE_ID} AS id, subject, body, {mapped_label("label")} AS label FROM accepted
+SELECT row_number() OVER (ORDER BY file_no, record_no) - 1 AS row_no,
+       file_no, {MESSAGE_ID} AS id, subject, body, {mapped_label("label")} AS label
+FROM accepted
 """
 
+INGEST_CSV_EXPORTS = f"SELECT * EXCLUDE (row_no) FROM ({NUMBERED_EXPORTS})"
+
 EXPORT_REJECTIONS = f"""
 WITH {_EXPORT_RECORDS}
 SELECT file_no, file_name, NULL::INT AS record_no, reason FROM files WHERE reason IS NOT NULL

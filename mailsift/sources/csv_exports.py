@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.common import bind, or_empty
 from mailsift.functions.csv_text import csv_fields, csv_records, quotes_are_closed
 from mailsift.functions.labels import binary_label
+from mailsift.operators.ordering import quantile_edges, running_totals, with_buckets
 from mailsift.sources.feeds import message_id
 from mailsift.sources.schemas import TableSpec
 
@@ -53,16 +54,17 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The sound records, with ids and labels mapped as for the mail feed."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "file_no",
-        "record_no",
-        message_id(F.col("id"), F.col("body")).alias("id"),
-        "subject",
-        "body",
-        binary_label(F.col("label")).alias("label"),
-    )
+def with_ids_and_labels(parsed: DataFrame) -> DataFrame:
+    """Map the ids and labels of the sound records as for the mail feed."""
+    known_as = F.when(F.col("reason").isNull(), message_id(F.col("id"), F.col("body")))
+    return parsed.withColumns({"id": known_as, "label": binary_label(F.col("label"))})
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Add `row_no`, which counts the records from 0 by file and position in the file."""
+    bucketed = with_buckets(records, "file_no", quantile_edges(records, "file_no"))
+    counted = running_totals(bucketed, [], ["file_no", "record_no"], {"place": F.lit(1)})
+    return counted.select((F.col("place") - 1).alias("row_no"), *records.columns)
 
 
 def rejections(parsed: DataFrame) -> DataFrame:

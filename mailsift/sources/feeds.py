@@ -13,6 +13,7 @@ from mailsift.functions.common import or_empty
 from mailsift.functions.labels import binary_label
 from mailsift.sources.schemas import ANALYST_FEED, MAIL_FEED, TableSpec
 from mailsift.sources.tables import load
+from mailsift.sources.workspace import Workspace
 
 # What identifies a message from a feed. Its `id` does not: sources reuse them.
 MESSAGE_KEY = ("source_dataset", "row_no")
@@ -28,13 +29,21 @@ class Feed:
     """One source of labelled messages.
 
     `source_type` is set for a feed of one kind of message only. A feed that `redelivers` may
-    send a row again, unchanged.
+    send a row again, unchanged. A `loader` takes the workspace and the data folder and makes rows
+    with the columns of `spec`, for a source that is not simply that table.
     """
 
     name: str
     spec: TableSpec
     source_type: str | None = None
     redelivers: bool = False
+    loader: Callable[[Workspace, str], DataFrame] | None = None
+
+    def delivered(self, workspace: Workspace, data_dir: str, spread: bool = False) -> DataFrame:
+        """The feed's messages in the unified schema, repeats included."""
+        if self.loader:
+            return self.unify(self.loader(workspace, data_dir))
+        return self.unify(load(workspace.spark, data_dir, self.spec, spread))
 
     def unify(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Map the feed's rows to the unified schema, followed by its `extra` columns."""
@@ -65,12 +74,15 @@ FEEDS = (MAIL, ANALYST)
 SOURCES = tuple(feed.name for feed in FEEDS)
 
 
-def feeds_named(names: Iterable[str]) -> list[Feed]:
-    """The feeds with these names; an unknown name is an error."""
-    wanted = set(names)
-    if unknown := wanted.difference(SOURCES):
-        raise ValueError(f"Unknown source {sorted(unknown)}; choose from {', '.join(SOURCES)}.")
-    return [feed for feed in FEEDS if feed.name in wanted]
+def as_feeds(sources: Iterable[Feed | str]) -> list[Feed]:
+    """The sources in their order. A name stands for a built-in feed; an unknown one is an error."""
+    built_in = dict(zip(SOURCES, FEEDS, strict=True))
+    feeds = [built_in.get(one, one) if isinstance(one, str) else one for one in sources]
+    if unknown := [feed for feed in feeds if isinstance(feed, str)]:
+        raise ValueError(f"Unknown source {unknown}; choose from {', '.join(SOURCES)}.")
+    if not feeds or len({feed.name for feed in feeds}) < len(feeds):
+        raise ValueError("Select at least one source, and each only once.")
+    return feeds
 
 
 def combine(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,18 +7,20 @@ place would destroy the old table before the new one is complete.
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailsift.sources.files import SharedPath
 from mailsift.sources.tables import FORMAT_OPTIONS
 
 _MANIFEST = "_manifest.json"
+_PARTS_PER_TIER = 16
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,16 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def latest(self) -> Version | None:
-        """The newest finished version. Folders that a stopped writer left are passed over."""
+    def finished(self) -> Iterator[Version]:
+        """The versions from the newest down. Folders that a stopped writer left are passed over."""
         for number in self._numbers():
             manifest = SharedPath(self.spark, f"{self._version_path(number)}/{_MANIFEST}")
             if manifest.exists():
-                return Version(self._version_path(number), manifest.read_json())
-        return None
+                yield Version(self._version_path(number), manifest.read_json())
+
+    def latest(self) -> Version | None:
+        """The newest finished version."""
+        return next(self.finished(), None)
 
     def current(self) -> Version:
         """The newest finished version, which has to exist."""
@@ -105,9 +110,38 @@ class StoredTable(VersionedFolder):
         return self.publish(make(), partition_by, recipe=recipe)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows` to an unpartitioned table, all or none, without touching what it holds."""
+        """Add `rows` to an unpartitioned table, all or none.
+
+        Appended parts merge like the digits of a counter: every 16th append takes in the 15 parts
+        before it, every 256th the 15 larger ones too. So parts stay few and rewrites rare.
+        """
         version = self.latest()
-        self._write(rows, (), version.manifest["parts"] if version else [], notes)
+        kept = version.manifest["parts"] if version else []
+        n_appends = version.manifest.get("n_appends", 0) + 1 if version else 1
+        tiers = 0
+        while n_appends % _PARTS_PER_TIER ** (tiers + 1) == 0:
+            tiers += 1
+        if n_merged := tiers * (_PARTS_PER_TIER - 1):
+            kept, rows = kept[:-n_merged], rows.unionByName(self._read(version, kept[-n_merged:]))
+        self._write(rows, (), kept, {**notes, "n_appends": n_appends})
+
+    def publish_sound(
+        self, rows: DataFrame, is_sound: Column, columns: Sequence[str], others: StoredTable
+    ) -> DataFrame:
+        """Replace this table by the `columns` of the sound rows, and `others` by the rest.
+
+        The rows are computed and written once, into two folders of this table's new version.
+        """
+        path = self.begin()
+        rows.withColumn("sound", is_sound).write.partitionBy("sound").parquet(path)
+        for table, version, sound, shown in (
+            (others, others.begin(), "false", rows),
+            (self, path, "true", rows.select(*columns)),
+        ):
+            SharedPath(self.spark, f"{path}/sound={sound}").make_folder()
+            part = posixpath.relpath(f"{path}/sound={sound}", table.path)
+            table.commit(version, {"parts": [part], "schema": shown.schema.jsonValue()})
+        return self.read()
 
     def _write(
         self, rows: DataFrame, partition_by: Sequence[str], kept: list[str], notes: Mapping
@@ -119,7 +153,10 @@ class StoredTable(VersionedFolder):
         manifest = {**notes, "parts": parts, "schema": rows.schema.jsonValue()}
         return self.commit(path, manifest)
 
-    def _read(self, version: Version) -> DataFrame:
+    def _read(self, version: Version, parts: Sequence[str] = ()) -> DataFrame:
         schema = StructType.fromJson(version.manifest["schema"])
         reader = self.spark.read.format(self.kind).options(**FORMAT_OPTIONS[self.kind])
-        return reader.schema(schema).load([f"{self.path}/{p}" for p in version.manifest["parts"]])
+        if self.kind == "csv":
+            reader = reader.option("maxColumns", len(schema) + 1)
+        folders = [f"{self.path}/{part}" for part in parts or version.manifest["parts"]]
+        return reader.schema(schema).load(folders)

@@ -6,16 +6,22 @@ from pathlib import Path
 import pytest
 
 from mailsift.jobs import preprocess as preprocess_job
-from mailsift.jobs.ingest import ingest
+from mailsift.jobs.ingest import EXPORT, ingest
+from mailsift.jobs.maintain import validate
 from mailsift.jobs.preprocess import preprocess
 from mailsift.operators.cleaning import Cleaning
 from mailsift.operators.dedup import deduplicate
 from mailsift.operators.splits import Splitting
 from mailsift.plans import datasets, ingestion
 from mailsift.plans.cleaning_sql import CLEAN_MESSAGES
-from mailsift.plans.datasets_sql import MARKUP_MESSAGES_TO_SPLIT, MESSAGES_TO_SPLIT
+from mailsift.plans.datasets_sql import (
+    MARKUP_MESSAGES_TO_SPLIT,
+    MESSAGES_TO_SPLIT,
+    RELABELLED_MESSAGES_TO_SPLIT,
+    THREE_SOURCE_MESSAGES_TO_SPLIT,
+)
 from mailsift.plans.ingestion_sql import INGEST_SOURCES
-from mailsift.sources.feeds import combine
+from mailsift.sources.feeds import MESSAGE_KEY, combine
 from tests.support import (
     assert_same_rows,
     physical_plan,
@@ -36,8 +42,10 @@ def finished_versions(workspace):
     [
         (datasets.preprocess_corpus, MESSAGES_TO_SPLIT),
         (datasets.preprocess_keep_markup, MARKUP_MESSAGES_TO_SPLIT),
+        (datasets.preprocess_with_label_fixes, RELABELLED_MESSAGES_TO_SPLIT),
+        (datasets.preprocess_added_source, THREE_SOURCE_MESSAGES_TO_SPLIT),
     ],
-    ids=["default", "markup"],
+    ids=["default", "markup", "fixes", "exports"],
 )
 def test_the_dataset_holds_the_kept_messages_in_exact_shares(spark, any_dir, query, sql):
     dataset = query(spark, any_dir)
@@ -162,3 +170,48 @@ def test_validation_counts_every_rule(spark, workspace, small_dir):
     counts = dict(workspace.report("violations_per_rule", kind="json").read().collect())
     assert len(counts) == 8
     assert Counter(counts) == Counter(row.rule for row in found)
+
+
+def test_a_fix_changes_the_label_the_winner_and_the_stratum(spark, workspace, tmp_path):
+    bodies = ["twin", "twin", "b", "c", "d", "e"]
+    labels = ["1", None, "1", "1", "1", "0"]
+    mail = [{"row_no": n, "id": f"m{n}", "body": bodies[n], "label": labels[n]} for n in range(6)]
+
+    def dataset(name, **verdicts):
+        fixes = [{"fix_no": int(m[1]), "id": m, "verdict": said} for m, said in verdicts.items()]
+        folder = write_tables(tmp_path / name, mail_feed=mail, analyst_feed=[], label_fixes=fixes)
+        rows = datasets.preprocess_with_label_fixes(spark, folder, workspace.root).collect()
+        splits = Counter(row.split for row in rows)
+        return {row.id: (row.old_label, row.label, row.fix_no) for row in rows}, splits
+
+    untouched = dict.fromkeys(("m2", "m3", "m4"), (1, 1, None))
+    assert dataset("none") == (untouched | {"m0": (1, 1, None), "m5": (0, 0, None)}, {"train": 5})
+    # A tenth of five phishing messages rounds to one, where a tenth of four did not.
+    assert dataset("some", m0="ambiguous", m1="phishing", m5="phishing") == (
+        untouched | {"m1": (None, 1, 1), "m5": (0, 1, 5)},
+        {"train": 3, "val": 1, "test": 1},
+    )
+
+
+def test_an_added_source_takes_its_place_in_the_order_and_validates(workspace, tmp_path):
+    files = [
+        {"file_no": 9, "file_name": "b.csv", "file_text": "body,label\ntwin,1\n"},
+        {"file_no": 2, "file_name": "a.csv", "file_text": "body,label\nown,0\nbad\nodd,?\n"},
+    ]
+    mail = [{"row_no": 5, "body": "twin", "label": "0"}]
+    folder = write_tables(tmp_path / "in", mail_feed=mail, export_files=files)
+
+    def kept(*sources):
+        rows = preprocess(workspace, folder, sources=sources).collect()
+        return {row.body_clean: (row.source_dataset, row.row_no) for row in rows}
+
+    assert kept("mail", EXPORT) == {"twin": ("mail", 5), "own": ("export", 0)}
+    assert kept(EXPORT, "mail") == {"twin": ("export", 2), "own": ("export", 0)}
+    assert workspace.quarantine("mail_exports").read().first().rejected_text == "bad"
+    assert validate(workspace, workspace.dataset.read(), MESSAGE_KEY, ["export"]).isEmpty()
+
+
+def test_reusing_a_sampled_raw_table_warns(workspace, small_dir, caplog):
+    ingest(workspace, small_dir, ["mail"], sample=10)
+    assert ingest(workspace, small_dir, ["mail"]).count() == 10
+    assert "mail is a sample of 10" in caplog.text
