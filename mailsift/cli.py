@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.functions.terms import Analyzer
 from mailsift.functions.text import ALL_PLACEHOLDERS
 from mailsift.jobs.evaluate import MANUAL_RUN, evaluate, evaluate_exported
-from mailsift.jobs.ingest import ingest
+from mailsift.jobs.ingest import EXPORT, ingest
 from mailsift.jobs.preprocess import preprocess
 from mailsift.jobs.run_all import run_all
 from mailsift.jobs.train import train
-from mailsift.models.registry import CLASSICAL_MODELS, ENCODER, MODEL_NAMES
+from mailsift.models.registry import CLASSICAL_MODELS, MODEL_NAMES
 from mailsift.operators.cleaning import Cleaning
 from mailsift.operators.metrics import classification_report
 from mailsift.operators.splits import DEFAULT_SEED, Splitting
 from mailsift.operators.vocabulary import Features
 from mailsift.plans.catalog import QUERIES
 from mailsift.session import build_session
-from mailsift.sources.feeds import MESSAGE_KEY, SOURCES
-from mailsift.sources.schemas import CORPUS, CORPUS_KEY, SPLITS, TableSpec
+from mailsift.sources.feeds import FEEDS, MESSAGE_KEY, SOURCES
+from mailsift.sources.schemas import CORPUS, CORPUS_KEY, LABEL_FIXES, SPLITS, TableSpec
 from mailsift.sources.tables import read_table, table_format, write_table
 from mailsift.sources.workspace import Workspace
 
 _SHOWN_ROWS = 50
+_FEEDS = {feed.name: feed for feed in (*FEEDS, EXPORT)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,12 +54,14 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = command("ingest", _ingest, reads_inputs=True)
-    options.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
+    options.add_argument("--sources", nargs="+", choices=_FEEDS, default=SOURCES)
     options.add_argument("--sample", type=int, help="land this many random messages per source")
     options.add_argument("--force", action="store_true", help="replace finished raw tables")
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     options = command("preprocess", _preprocess, reads_inputs=True)
+    options.add_argument("--sources", nargs="+", choices=_FEEDS, default=SOURCES)
+    options.add_argument("--label-fixes", help="a table of corrections to apply first")
     options.add_argument("--keep-case", action="store_true")
     options.add_argument("--keep-html", action="store_true")
     kinds = [placeholder.name for placeholder in ALL_PLACEHOLDERS]
@@ -78,10 +81,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--ngram-min", type=int, default=Analyzer.ngram_min)
     options.add_argument("--ngram-max", type=int, default=Analyzer.ngram_max)
     options.add_argument("--token-pattern", default=Analyzer.token_pattern, help="matches a word")
-    options.add_argument("--epochs", type=int, help="for bilstm and encoder")
-    options.add_argument("--batch-size", type=int, help="for bilstm and encoder")
-    options.add_argument("--learning-rate", type=float, help="for xgb, bilstm and encoder")
-    options.add_argument("--pretrained", help="checkpoint folder that the encoder starts from")
+    options.add_argument("--tokenizer", help="module:function from a text column to its words")
+    options.add_argument("--stop-words", nargs="*", default=())
+    options.add_argument("--sublinear-tf", action="store_true", help="count c uses as 1 + ln(c)")
+    limit = {"type": json.loads, "help": "a number of messages, such as 2, or a share, such as 0.4"}
+    options.add_argument("--min-df", default=Features.min_df, **limit)
+    options.add_argument("--max-df", default=Features.max_df, **limit)
+    options.add_argument("--epochs", type=int, help="for bilstm")
+    options.add_argument("--batch-size", type=int, help="for bilstm")
+    options.add_argument("--learning-rate", type=float, help="for xgb and bilstm")
     options.add_argument("--options", type=json.loads, default={}, help='e.g. {"n_trees": 100}')
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
@@ -97,7 +105,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("run-all", _run_all, reads_inputs=True)
     options.add_argument("--models", nargs="+", choices=MODEL_NAMES, default=CLASSICAL_MODELS)
     options.add_argument("--keep-html", action="store_true")
-    options.add_argument("--pretrained", help="checkpoint folder that the encoder starts from")
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     options = command("query", _query, reads_inputs=True)
@@ -109,7 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land the feeds as raw tables."""
     workspace = Workspace(spark, args.work_dir)
-    landed = ingest(workspace, args.data_dir, args.sources, args.sample, args.force, args.seed)
+    feeds = [_FEEDS[name] for name in args.sources]
+    landed = ingest(workspace, args.data_dir, feeds, args.sample, args.force, args.seed)
     return landed.groupBy("source_dataset").count()
 
 
@@ -123,16 +131,19 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         placeholders=tuple(args.placeholders),
     )
     splitting = Splitting(args.val_size, args.test_size, args.seed)
-    dataset = preprocess(Workspace(spark, args.work_dir), args.data_dir, cleaning, splitting)
+    workspace, feeds = Workspace(spark, args.work_dir), [_FEEDS[name] for name in args.sources]
+    fixes = read_table(spark, args.label_fixes, LABEL_FIXES) if args.label_fixes else None
+    dataset = preprocess(workspace, args.data_dir, cleaning, splitting, feeds, fixes)
     return dataset.groupBy("split").count()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, validate and save one model."""
     workspace = Workspace(spark, args.work_dir)
-    analyzer = Analyzer(args.analyzer, args.ngram_min, args.ngram_max, args.token_pattern)
-    features = Features(args.max_features, analyzer)
-    named = ("epochs", "batch_size", "learning_rate", "pretrained")
+    words = (args.token_pattern, args.tokenizer, args.stop_words)
+    analyzer = Analyzer(args.analyzer, args.ngram_min, args.ngram_max, *words, args.sublinear_tf)
+    features = Features(args.max_features, analyzer, args.min_df, args.max_df)
+    named = ("epochs", "batch_size", "learning_rate")
     options = args.options | {n: getattr(args, n) for n in named if getattr(args, n) is not None}
     dataset, key = _dataset(workspace, args.corpus)
     scores = train(
@@ -155,11 +166,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run everything from the feeds to the leaderboard."""
-    options = {ENCODER: {"pretrained": args.pretrained}} if args.pretrained else {}
     workspace = Workspace(spark, args.work_dir)
-    return run_all(
-        workspace, args.data_dir, args.models, args.seed, not args.keep_html, options=options
-    )
+    return run_all(workspace, args.data_dir, args.models, args.seed, not args.keep_html)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

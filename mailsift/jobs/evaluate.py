@@ -1,24 +1,26 @@
-"""Judge saved models, or the raw outputs of earlier runs, and publish the reports."""
+"""Judge saved models, given predictions or the raw outputs of earlier runs, and publish reports."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.jobs.leaderboard import Leaderboard
-from mailsift.models.linear import LinearModel, load_exported, score_linear_models
-from mailsift.models.registry import Model, check_model_names, load_model
+from mailsift.jobs.reports import ModelReports
+from mailsift.models.registry import check_model_names, load_model
+from mailsift.models.saved import SavedModels
 from mailsift.operators import metrics
 from mailsift.operators.splits import labelled_split
-from mailsift.runtime import concurrently, literal_rows, materialize, side_by_side
-from mailsift.sources.feeds import combine
-from mailsift.sources.schemas import METRICS, SPLITS
+from mailsift.runtime import literal_rows, materialize, side_by_side
+from mailsift.sources.schemas import CORPUS_KEY, LEADERBOARD_LOG, METRICS, SPLITS
 from mailsift.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 MANUAL_RUN = "manual"
-RESULT_SCHEMA = f"model string, run_id string, n bigint, {' double, '.join(METRICS)} double"
 
 
 def evaluate(
@@ -29,10 +31,12 @@ def evaluate(
     checkpoint_dir: str | None = None,
     run_id: str = MANUAL_RUN,
 ) -> DataFrame:
-    """`evaluate_models` for one model that `train` saved."""
+    """Score a split with one model that `train` saved, and `publish_scores`."""
     check_model_names([model])
-    loaded = load_model(workspace.checkpoint(model, checkpoint_dir))
-    return evaluate_models(workspace, dataset, {model: loaded}, split, run_id)
+    texts = _judged(dataset, split).select("label", "body_clean")
+    scored = load_model(workspace.checkpoint(model, checkpoint_dir)).score(texts)
+    run = literal_rows(workspace.spark, [(model, run_id)], "model string, run_id string")
+    return publish_scores(workspace, run, scored.withColumn("model", F.lit(model)))
 
 
 def evaluate_exported(
@@ -42,60 +46,67 @@ def evaluate_exported(
     models: Sequence[str] | None = None,
     split: str = "test",
     run_id: str = MANUAL_RUN,
+    key: Sequence[str] = CORPUS_KEY,
 ) -> DataFrame:
-    """`evaluate_models` for the named linear models, or all, of saved_models and saved_terms."""
-    loaded = load_exported(workspace.spark, checkpoint_dir, models)
-    return evaluate_models(workspace, dataset, loaded, split, run_id)
+    """Score a split with the named linear models, or all, of saved_models, and `publish_scores`."""
+    judged, saved = _judged(dataset, split), SavedModels.load(workspace.spark, checkpoint_dir)
+    saved = saved if models is None else saved.only(models)
+    runs = saved.intercepts.select("model", F.lit(run_id).alias("run_id"))
+    return publish_scores(workspace, runs, saved.score(judged, [*key, "label"]))
 
 
-def evaluate_models(
+def evaluate_predictions(
     workspace: Workspace,
     dataset: DataFrame,
-    models: Mapping[str, Model],
-    split: str = "test",
+    key: Sequence[str],
+    predictions: DataFrame,
+    model: str,
     run_id: str = MANUAL_RUN,
+    split: str = "test",
+    extras: Mapping[str, Column | float] | None = None,
 ) -> DataFrame:
-    """Score a split and return each model's `n` and six metrics, all 0 for an empty split.
+    """Judge any model by its `predictions`, one `score` per `key`, and `publish_scores`.
 
-    Per model it writes the metrics as JSON, the confusion counts and the precision-recall points.
-    The leaderboard comes last, so a row there means that the model's reports are complete.
+    Messages without a score do not count in the metrics. `extras` are further figures for the
+    leaderboard: numbers, or aggregates over the split's `label` and `score`.
     """
-    if split not in SPLITS:
-        raise ValueError(f"Unknown split {split!r}; choose from {', '.join(SPLITS)}.")
-    spark = workspace.spark
-    scores = materialize(_score(labelled_split(dataset, split), models))
+    labels = _judged(dataset, split).select(*key, "label")
+    scores = predictions.select(*key, F.col("score").cast("double"))
+    scored = materialize(labels.join(scores, list(key), "left").select("label", "score"))
+    figures = [F.lit(amount).cast("double").alias(name) for name, amount in (extras or {}).items()]
+    listed = list(scored.agg(*figures).first().asDict().items()) if figures else None
+    schema = f"model string, run_id string, extras {LEADERBOARD_LOG.columns['extras']}"
+    run = literal_rows(workspace.spark, [(model, run_id, listed)], schema)
+    return publish_scores(workspace, run, scored.dropna().withColumn("model", F.lit(model)))
+
+
+def publish_scores(workspace: Workspace, runs: DataFrame, scored: DataFrame) -> DataFrame:
+    """Return the `runs`, one per `model`, with `n` and six metrics, all 0 without scored rows.
+
+    Also writes their `ModelReports`. The leaderboard comes last, so a row there means that the
+    model's reports are complete.
+    """
+    scores = materialize(scored.select("model", "label", "score"))
     points = materialize(metrics.operating_points(scores, ["model"]))
-    per_model = metrics.metrics_from_points(points, ["model"])
-    measured = {row.model: row[1:] for row in per_model.collect()}
-    undefined = (0, *[0.0] * len(METRICS))
-    lines = [(name, run_id, *measured.get(name, undefined)) for name in models]
-    results = literal_rows(spark, lines, RESULT_SCHEMA)
-
-    reports = [
-        ("metrics", "json", results),
-        ("confusion_matrix", "parquet", metrics.confusion_matrix(scores, ["model"])),
-        ("pr_curve", "parquet", metrics.pr_curve(points, ["model"])),
-    ]
-
-    def publish(name: str) -> None:
-        for title, kind, rows in reports:
-            workspace.report(name, title, kind=kind).publish(rows.where(F.col("model") == name))
-
-    concurrently(spark, publish, models)
+    measured = runs.join(metrics.metrics_from_points(points, ["model"]), "model", "left")
+    results = ModelReports(workspace).publish(
+        measured.fillna(0, ["n", *METRICS]),
+        confusion_matrix=metrics.confusion_matrix(scores, ["model"]),
+        pr_curve=metrics.pr_curve(points, ["model"]),
+    )
     leaderboard = Leaderboard(workspace)
     leaderboard.record(results)
-    leaderboard.export_csv()
+    try:
+        leaderboard.export_csv()
+    except Exception:
+        logger.exception("The results are on the leaderboard, but its CSV copy is out of date")
     return results
 
 
-def _score(messages: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    texts = messages.select("label", "body_clean")
-    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
-    scored = [score_linear_models(texts, linear)]
-    for name, model in models.items():
-        if name not in linear:
-            scored.append(model.score(texts).withColumn("model", F.lit(name)))
-    return combine(rows.select("model", "label", "score") for rows in scored)
+def _judged(dataset: DataFrame, split: str) -> DataFrame:
+    if split not in SPLITS:
+        raise ValueError(f"Unknown split {split!r}; choose from {', '.join(SPLITS)}.")
+    return labelled_split(dataset, split)
 
 
 def evaluate_runs(workspace: Workspace, outputs: DataFrame) -> DataFrame:

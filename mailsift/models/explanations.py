@@ -2,37 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.scores import error_kind
-from mailsift.functions.terms import count_terms
-from mailsift.models.linear import LinearModel, score_linear_models
+from mailsift.functions.terms import WORDS_AND_PAIRS, count_terms
+from mailsift.models.saved import SavedModels
 from mailsift.operators.joins import lookup_join
-from mailsift.runtime import literal_rows, materialize
-from mailsift.sources.feeds import combine
-
-_REPORT = "model string, error_kind string, place int, term string, n_messages bigint, push double"
+from mailsift.runtime import materialize
 
 
 def misleading_terms(
-    labelled: DataFrame, key: Sequence[str], models: Mapping[str, LinearModel], top: int = 25
+    labelled: DataFrame, key: Sequence[str], models: SavedModels, top: int = 25
 ) -> DataFrame:
     """Per model and kind of error, the `top` terms that pushed its margins the wrong way.
 
     `push` sums a term's part in the margins of the `n_messages` misjudged messages that hold it.
-    Only those messages' terms are shuffled.
     """
-    if not models:
-        return literal_rows(labelled.sparkSession, [], _REPORT)
-    scored = score_linear_models(labelled.select(*key, "label", "body_clean"), models)
-    misjudged = materialize(scored.where(F.col("pred") != F.col("label")))
-    known = combine(
-        _known_terms(misjudged.where(F.col("model") == name), key, model)
-        for name, model in models.items()
+    scored = models.score(labelled, [*key, "label"])
+    errors = materialize(scored.where(F.col("pred") != F.col("label")).select("model", *key))
+    counted = lookup_join(labelled, errors, key, "inner").select(
+        "model", *key, "label", F.inline(count_terms(WORDS_AND_PAIRS.terms()))
     )
+    known = lookup_join(counted, models.terms, ["model", "term"], "inner")
 
     value = F.col("n") * F.col("idf")
     length = F.sqrt(F.sum(value * value).over(Window.partitionBy("model", *key)))
@@ -47,8 +41,3 @@ def misleading_terms(
     order = Window.partitionBy("model", "error_kind").orderBy(F.round("push", 9).desc(), "term")
     placed = terms.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
     return placed.select("model", "error_kind", "place", "term", "n_messages", "push")
-
-
-def _known_terms(messages: DataFrame, key: Sequence[str], model: LinearModel) -> DataFrame:
-    counted = messages.select("model", *key, "label", F.inline(count_terms(model.analyzer.terms())))
-    return lookup_join(counted, model.terms, ["term"], "inner")

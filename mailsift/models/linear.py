@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from mailsift.functions.scores import predict, sigmoid
 from mailsift.functions.terms import WORDS_AND_PAIRS, Analyzer
 from mailsift.operators.tfidf import Vectorizer, vector_sum
-from mailsift.runtime import concurrently, literal_rows
+from mailsift.runtime import concurrently
 from mailsift.sources.feeds import combine
-from mailsift.sources.schemas import SAVED_MODELS, SAVED_TERMS
-from mailsift.sources.tables import load, write_table
-from mailsift.sources.versions import Version, VersionedFolder
+from mailsift.sources.versions import Version
 
 _MODELS_PER_SCAN = 8
 _MARGINS = "array<struct<model:string,margin:double>>"
@@ -53,7 +51,8 @@ class LinearModel:
 def score_linear_models(messages: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """One row per message and `model`, with `margin`, `score` and `pred`.
 
-    Models with the same analyzer share one scan and one tokenization of the texts.
+    For a few models at hand: nothing is shuffled, and those with the same analyzer share one scan
+    and one tokenization of the texts. `SavedModels` scores whole tables of models.
     """
     concurrently(messages.sparkSession, lambda model: model.vectorizer, models.values())
     scans = [] if models else [_margins(messages, WORDS_AND_PAIRS, [])]
@@ -74,31 +73,3 @@ def _margins(
         rows = model.vectorizer.weigh(rows).select(*rows.columns, margin.alias(f"margin_{at}"))
         entries.append(F.struct(F.lit(name).alias("model"), F.col(f"margin_{at}").alias("margin")))
     return rows.select(*messages.columns, F.inline(F.array(*entries).cast(_MARGINS)))
-
-
-def load_exported(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None
-) -> dict[str, LinearModel]:
-    """The named models, or all, from a folder with the tables saved_models and saved_terms."""
-    intercepts = dict(load(spark, folder, SAVED_MODELS).collect())
-    if unknown := set(names or ()).difference(intercepts):
-        raise ValueError(f"Unknown model {sorted(unknown)}; saved are {sorted(intercepts)}.")
-    terms = load(spark, folder, SAVED_TERMS)
-    return {
-        name: LinearModel(terms.where(F.col("model") == name).drop("model"), intercepts[name])
-        for name in (sorted(intercepts) if names is None else names)
-    }
-
-
-def export_models(folder: VersionedFolder, models: Mapping[str, LinearModel]) -> str:
-    """Write the two tables that `load_exported` reads, and return the folder that holds them."""
-    path = folder.begin()
-    intercepts = [(name, model.intercept) for name, model in models.items()]
-    terms = combine(model.terms.withColumn("model", F.lit(name)) for name, model in models.items())
-    tables = {
-        SAVED_MODELS.name: literal_rows(folder.spark, intercepts, SAVED_MODELS.ddl),
-        SAVED_TERMS.name: terms.select(*SAVED_TERMS.columns),
-    }
-    for name, rows in tables.items():
-        write_table(rows, f"{path}/{name}.parquet")
-    return folder.commit(path, {"models": list(models)}).path

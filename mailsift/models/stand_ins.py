@@ -6,12 +6,15 @@ import re
 from collections.abc import Callable, Sequence
 from itertools import islice
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsift.models.chat import ChatSettings
 from mailsift.models.plugin import BatchModel
-from mailsift.operators.joins import fits_broadcast
 from mailsift.operators.sequences import MAX_SEQUENCE_LENGTH
+from mailsift.runtime import scratch_folder
+from mailsift.sources.files import SharedPath
 
 
 class KeywordCaller:
@@ -37,14 +40,16 @@ class KeywordCaller:
 
 
 def extreme_weight_model(terms: DataFrame) -> Callable[[], BatchModel]:
-    """The loader of a batch model whose logits are a text's most telling word for each class."""
-    if not fits_broadcast(terms):
-        raise ValueError("A batch model has to fit in one worker; these are too many terms.")
-    table = terms.select("term", "weight").toArrow().to_pydict()
-    shared = terms.sparkSession.sparkContext.broadcast(table)
+    """The loader of a batch model whose logits are a text's most telling word for each class.
+
+    As with a real checkpoint, each worker reads the weights from shared storage.
+    """
+    folder = scratch_folder(terms.sparkSession, "weights")
+    terms.where(~F.col("term").contains(" ")).select("term", "weight").write.parquet(folder)
+    uri = SharedPath(terms.sparkSession, folder).uri()
 
     def load() -> BatchModel:
-        weights = dict(zip(shared.value["term"], shared.value["weight"], strict=True))
+        weights = dict(zip(*pq.read_table(uri).to_pydict().values(), strict=True))
         word = re.compile(r"\w{2,}")
 
         def logits(text: str) -> tuple[float, float]:

@@ -57,7 +57,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     n_salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
     salt = unused_name("salt")
     # Salting by position parts equal rows too. Sorted, a repeated task deals its rows out alike.
-    in_order = rows.withColumn(salt, F.xxhash64(F.to_json(F.struct("*")))).sortWithinPartitions(salt)
+    content = F.when(n_salts > 1, F.xxhash64(F.to_json(F.struct("*"))))
+    in_order = rows.withColumn(salt, content).sortWithinPartitions(salt)
     salted = in_order.withColumn(salt, F.pmod(F.hash(F.monotonically_increasing_id()), n_salts))
     replicated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated, [*on, salt], how).drop(salt)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ BOARD_SCHEMA = ", ".join(
     ]
 )
 
-_MAX_EXTRA_COLUMNS = 10_000
-
 
 def submitted_entries(log: DataFrame) -> DataFrame:
     """Submissions as leaderboard rows. A metric that is missing or NaN is null."""
@@ -75,19 +75,20 @@ def with_extra_columns(board: DataFrame) -> DataFrame:
     An extra whose name is taken, in any letter case, gets the prefix 'extra_'.
     """
     names = board.select(F.explode("extras.metric").alias("name")).dropna().distinct()
-    extras = sorted(row.name for row in names.take(_MAX_EXTRA_COLUMNS + 1))
-    if len(extras) > _MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The leaderboard has over {_MAX_EXTRA_COLUMNS} different extra metrics.")
-    columns = {name: F.col(name) for name in (*BOARD_KEY, *METRICS)}
-    for name in extras:
-        heading = name
-        while not heading or heading.lower() in columns:
+    extras = sorted(row.name for row in names.collect())
+    headings = {name: name for name in (*BOARD_KEY, *METRICS)}
+    for heading in extras:
+        while not heading or heading.lower() in headings:
             heading = f"extra_{heading}"
-        columns[heading.lower()] = _extra(name).alias(heading)
-    return board.select(*columns.values())
+        headings[heading.lower()] = heading
+    # One array holds all amounts, since an expression per name would take minutes to plan.
+    amounts = F.transform(F.from_json(F.lit(json.dumps(extras)), "array<string>"), _extra)
+    spread = [f"amounts[{at}]" for at in range(len(extras))]
+    rows = board.withColumn("amounts", amounts).selectExpr(*BOARD_KEY, *METRICS, *spread)
+    return rows.toDF(*headings.values())
 
 
-def _extra(name: str) -> Column:
+def _extra(name: Column) -> Column:
     listed = F.filter("extras", lambda extra: extra["metric"] == name)
     return F.try_element_at(listed, F.lit(-1))["amount"]
 

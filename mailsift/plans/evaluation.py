@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.jobs import evaluate
 from mailsift.models import explanations
-from mailsift.models.linear import load_exported
+from mailsift.models.saved import SavedModels
 from mailsift.operators import errors, metrics, replies, thresholds
 from mailsift.operators.binned_areas import approximate_areas
 from mailsift.operators.leaderboard import BOARD_KEY
@@ -96,7 +96,7 @@ def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def misleading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 25 terms most to blame for each saved model's false alarms and misses on test."""
     tested = labelled_split(load(spark, data_dir, CORPUS, spread=True), "test")
-    return explanations.misleading_terms(tested, CORPUS_KEY, load_exported(spark, data_dir))
+    return explanations.misleading_terms(tested, CORPUS_KEY, SavedModels.load(spark, data_dir))
 
 
 def hard_messages(spark: SparkSession, data_dir: str) -> DataFrame:

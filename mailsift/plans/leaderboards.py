@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailsift.jobs.evaluate import refresh_leaderboard
+from mailsift.jobs.evaluate import evaluate_predictions, refresh_leaderboard
 from mailsift.jobs.leaderboard import Leaderboard
 from mailsift.operators.leaderboard import latest_entries, rank_by_f1, submitted_entries
-from mailsift.sources.schemas import LEADERBOARD_LOG, MODEL_OUTPUTS
+from mailsift.plans import scoring
+from mailsift.sources.schemas import CORPUS, CORPUS_KEY, LEADERBOARD_LOG, MODEL_OUTPUTS
 from mailsift.sources.tables import load
 from mailsift.sources.workspace import Workspace
 
@@ -32,6 +34,22 @@ def leaderboard_refresh(
     return refreshed.drop("entry_no", "extras")
 
 
+def publish_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Test a plug-in model's and a chat model's predictions and put both on the leaderboard."""
+    workspace, corpus = Workspace(spark, work_dir), load(spark, data_dir, CORPUS)
+    Leaderboard(workspace).submit(load(spark, data_dir, LEADERBOARD_LOG))
+    predictions = {
+        "plugin": scoring.score_with_plugin_model(spark, data_dir, workspace.root),
+        "chat": scoring.parse_replies(spark, data_dir).withColumnRenamed("pred", "score"),
+    }
+    coverage = {"n_scored": F.count("score"), "n_unscored": F.count_if(F.isnull("score"))}
+    for model, scores in predictions.items():
+        evaluate_predictions(workspace, corpus, CORPUS_KEY, scores, model, extras=coverage)
+    return Leaderboard(workspace).read().drop("entry_no")
+
+
 def leaderboard_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the runs by F1, overall and within each model."""
     board = latest_entries(submitted_entries(load(spark, data_dir, LEADERBOARD_LOG)))

@@ -9,7 +9,7 @@ from mailsift.functions.common import or_empty
 from mailsift.functions.prompts import MAX_MESSAGE_LENGTH, chat_turns, prompt_message
 from mailsift.jobs import classify
 from mailsift.models.chat import ChatSettings
-from mailsift.models.linear import load_exported, score_linear_models
+from mailsift.models.saved import SavedModels
 from mailsift.models.stand_ins import KeywordCaller, extreme_weight_model
 from mailsift.operators import metrics, replies
 from mailsift.sources.schemas import CHAT_CALLS, CORPUS, CORPUS_KEY, MODEL_OUTPUTS, SAVED_TERMS
@@ -18,9 +18,9 @@ from mailsift.sources.workspace import Workspace
 
 
 def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every message with each saved linear model, in one scan and without a shuffle."""
+    """Score every message with each saved linear model, in one scan however many there are."""
     corpus = load(spark, data_dir, CORPUS, spread=True)
-    scored = score_linear_models(corpus, load_exported(spark, data_dir))
+    scored = SavedModels.load(spark, data_dir).score(corpus, CORPUS_KEY)
     return scored.select("model", "msg_no", "margin", "score", "pred")
 
 

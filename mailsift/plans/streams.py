@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.models.linear import load_exported
+from mailsift.models.saved import SavedModels
 from mailsift.sources.feeds import ANALYST, FEEDS, MESSAGE_KEY
 from mailsift.sources.schemas import LEADERBOARD_LOG, MODEL_OUTPUTS
 from mailsift.sources.workspace import Workspace
@@ -36,7 +36,7 @@ def stream_score_messages(
 ) -> DataFrame:
     """Score the analysts' captures with the saved model 'lr' as they arrive."""
     workspace = Workspace(spark, work_dir)
-    models = {name: model for name, model in load_exported(spark, data_dir).items() if name == "lr"}
+    models = SavedModels.load(spark, data_dir).each_of(["lr"])
     job = jobs.scoring_job(workspace, ANALYST, replay(workspace, data_dir, ANALYST.spec), models)
     return job.catch_up().drop("model")
 

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mailsift.functions.scores import grid_step
-from mailsift.jobs.evaluate import evaluate, evaluate_exported
+from mailsift.jobs.evaluate import evaluate, evaluate_exported, evaluate_predictions
 from mailsift.jobs.leaderboard import Leaderboard
+from mailsift.jobs.reports import ModelReports
 from mailsift.operators.metrics import binary_metrics
 from mailsift.plans import evaluation, leaderboards
 from mailsift.plans.leaderboards_sql import LEADERBOARD_UPSERT
@@ -51,13 +52,14 @@ def test_evaluation_publishes_reports_and_one_board_row_per_model(spark, workspa
     evaluation.evaluate_saved_models(spark, data_dir, workspace.root)
     results = evaluation.evaluate_saved_models(spark, data_dir, workspace.root)
     assert_same_rows(Leaderboard(workspace).read().drop("entry_no", "extras"), results.drop("n"))
+    reports = ModelReports(workspace)
     for result in rows_of(results):
-        folder = Path(workspace.report(result["model"], "metrics").current().path)
+        folder = Path(workspace.report("models").current().path, "metrics", f"of={result['model']}")
         assert json.loads("".join(file.read_text() for file in folder.glob("part-*"))) == result
-        cells = workspace.report(result["model"], "confusion_matrix").read().collect()
+        cells = reports.read(result["model"], "confusion_matrix").collect()
         right = sum(cell.n for cell in cells if cell.label == cell.pred)
         assert len(cells) == 4 and right / result["n"] == result["accuracy"]
-        curve = workspace.report(result["model"], "pr_curve").read().orderBy("point_no").collect()
+        curve = reports.read(result["model"], "pr_curve").orderBy("point_no").collect()
         area = sum((b.recall - a.recall) * b.precision for a, b in zip(curve, curve[1:]))
         assert area == pytest.approx(result["pr_auc"])
 
@@ -113,3 +115,31 @@ def test_the_csv_export_has_a_column_per_extra(spark, workspace):
     [row] = csv.DictReader(file.read_text().splitlines())
     assert list(row) == ["model", "run_id", *METRICS, "extra_F1", "epochs"]
     assert (row["f1"], row["recall"], row["extra_F1"], row["epochs"]) == ("0.5", "", "2.0", "3.0")
+
+
+def test_any_number_of_extras_is_exported(spark, workspace):
+    extras = [{"metric": f"x{n:05d}", "amount": float(n)} for n in range(10_001)]
+    entry = {"entry_no": 1, "model": "lr", "run_id": "a", "extras": extras}
+    board = Leaderboard(workspace)
+    board.submit(spark.createDataFrame(as_arrow("leaderboard_log", [entry])))
+    board.export_csv()
+    [file] = Path(workspace.report("leaderboard_csv").current().path).glob("*.csv")
+    [row] = csv.DictReader(file.read_text().splitlines())
+    assert all(float(row[extra["metric"]]) == extra["amount"] for extra in extras)
+
+
+def test_given_predictions_reach_the_board_even_if_its_export_fails(spark, workspace, monkeypatch):
+    def full_disk(board):
+        raise OSError
+
+    monkeypatch.setattr(Leaderboard, "export_csv", full_disk)
+    dataset = spark.range(4).selectExpr("id", "int(id % 2) AS label", "'test' AS split")
+    scores = [(0, 0.6), (1, 0.9), (2, None), (9, 0.1)]
+    given = spark.createDataFrame(scores, "id long, score double")
+    extras = {"cost": 2, "n_scored": F.count("score")}
+    evaluate_predictions(workspace, dataset, ["id"], given, "Own/Model", extras=extras)
+    evaluate_predictions(workspace, dataset, ["id"], given.limit(0), "silent")
+    own, silent = Leaderboard(workspace).read().orderBy("model").collect()
+    assert own[2:8] == pytest.approx((1 / 2, 1 / 2, 1, 2 / 3, 1, 1)) and silent[2:8] == (0,) * 6
+    assert list(map(tuple, own.extras)) == [("cost", 2), ("n_scored", 2)]
+    assert ModelReports(workspace).read("Own/Model", "metrics").first().n == 2

@@ -25,6 +25,7 @@ WITH_LOOKUPS = [
     "subword_encode",
     "tfidf_apply_saved",
     "tfidf_transform",
+    "tfidf_with_options",
     "token_id_sequences",
     "validate_corpus",
     "vocabulary_coverage",

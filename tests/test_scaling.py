@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from mailsift.operators.cleaning import clean_messages
 from mailsift.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, lookup_join
 from mailsift.operators.metrics import operating_points
-from mailsift.operators.splits import assign_splits
+from mailsift.operators.splits import assign_splits, sample_feed
 from mailsift.plans.catalog import QUERIES
-from mailsift.runtime import default_settings
+from mailsift.sources.feeds import MAIL
 from mailsift.sources.schemas import CORPUS, CORPUS_KEY, MAIL_FEED
 from mailsift.sources.tables import load
-from tests.support import assert_same_rows, physical_plan
+from tests.support import (
+    assert_same_rows,
+    default_settings,
+    physical_plan,
+    table_rows,
+    write_tables,
+)
 
 SHUFFLE = re.compile(r"(?<!Broadcast)Exchange")
 
@@ -32,7 +38,6 @@ def largest_task_share(frame):
         "build_prompts",
         "export_rejections",
         "hashing_features",
-        "linear_score",
         "mask_placeholders",
         "normalize_text",
         "score_outputs",
@@ -86,3 +91,29 @@ def test_one_run_with_crowded_scores_is_ranked_by_many_tasks(spark, nothing_fits
     score = 0.5 + F.col("id") * 1e-13
     scored = spark.range(20_000).select((F.col("id") % 2).alias("label"), score.alias("score"))
     assert largest_task_share(operating_points(scored, [])) < 0.3
+
+
+def test_equal_rows_are_spread_over_the_tasks_of_a_join(spark, nothing_fits_broadcast):
+    rows = spark.range(0, 6000, numPartitions=1).selectExpr("if(id < 3000, 0, id) AS key")
+    table = spark.range(6000).toDF("key")
+    assert largest_task_share(lookup_join(rows, table, ["key"], "inner")) < 0.2
+
+
+def test_a_sample_is_a_top_k_without_a_shuffle(workspace, small_dir):
+    plan = physical_plan(sample_feed(MAIL, MAIL.delivered(workspace, small_dir), 10))
+    assert "TakeOrderedAndProject" in plan and not SHUFFLE.search(plan)
+
+
+@pytest.mark.parametrize("name", ["linear_score", "evaluate_saved_models", "misleading_terms"])
+def test_more_saved_models_take_no_more_jobs(spark, small_dir, tmp_path, name):
+    def n_jobs(n_models):
+        models = [{"model": f"m{n}", "intercept": 0.1} for n in range(n_models)]
+        terms = [model | {"term": "the", "idf": 1.0, "weight": -1.0} for model in models]
+        tables = {"corpus": table_rows(small_dir, "corpus"), "saved_terms": terms}
+        folder = write_tables(tmp_path / str(n_models), saved_models=models, **tables)
+        spark.sparkContext.setJobGroup(folder, name)
+        QUERIES[name](spark, folder).write.format("noop").mode("append").save()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    # Adaptive execution may add or save a job, depending on which stage finishes first.
+    assert n_jobs(200) <= n_jobs(3) + 2

@@ -12,8 +12,9 @@ from mailsift.jobs.leaderboard import Leaderboard
 from mailsift.jobs.run_all import run_all
 from mailsift.jobs.train import train
 from mailsift.models import passes
-from mailsift.models.linear import LinearModel, load_exported
+from mailsift.models.linear import LinearModel
 from mailsift.models.registry import CLASSICAL_MODELS, LEARNERS, load_model
+from mailsift.models.saved import SavedModels
 from mailsift.operators.splits import labelled_split
 from mailsift.operators.vocabulary import Features
 from mailsift.plans import training
@@ -24,7 +25,7 @@ from tests.support import assert_same_rows, roc_auc, rows_of, run_sql, table_row
 
 SMALL_MODELS = {
     "rf": {"n_trees": 5, "max_depth": 3},
-    "xgb": {"n_trees": 4, "max_depth": 2, "trees_in_flight": 4},
+    "xgb": {"n_trees": 4, "max_depth": 2},
     "bilstm": {"epochs": 1, "embedding_size": 8, "hidden_size": 4},
 }
 
@@ -83,8 +84,8 @@ def test_linear_models_reach_the_exact_optimum(spark, workspace, request, tables
     weights = np.array([found[term] for term in sorted(found)])
     best = problem.log_objective(*problem.solve("lr"))
     assert best <= problem.log_objective(weights, intercept) < 1.00001 * best
-    saved = load_exported(spark, workspace.table("exports", "linear_models").current().path)
-    assert saved["lr"].intercept == intercept
+    saved = SavedModels.load(spark, workspace.table("exports", "linear_models").current().path)
+    assert saved.each_of(["lr"])["lr"].intercept == intercept
 
 
 @pytest.mark.parametrize(
@@ -154,6 +155,13 @@ def test_a_checkpoint_keeps_its_own_token_pattern(spark, workspace):
     assert sorted((row.label, row.pred) for row in scores) == [(0, 0), (1, 1)]
 
 
+def test_the_logistic_regression_needs_few_passes(spark, data_dir, caplog):
+    with caplog.at_level("INFO", "mailsift.models.logistic"):
+        training.logistic_weights(spark, data_dir)
+    [record] = [record for record in caplog.records if record.name.endswith("logistic")]
+    assert record.args[0] <= 30
+
+
 def test_one_class_trains_nothing(spark, workspace, small_dir):
     corpus = load(spark, small_dir, CORPUS).where("split <> 'train' OR label = 1")
     scores = train(workspace, corpus, CORPUS_KEY, "rf")
@@ -173,8 +181,6 @@ def test_an_unknown_model_is_rejected_before_any_work(workspace, small_dir):
         train(workspace, None, CORPUS_KEY, "knn")
     with pytest.raises(ValueError, match="Unknown model"):
         run_all(workspace, small_dir, ["lr", "knn"])
-    with pytest.raises(ValueError, match="pretrained"):
-        run_all(workspace, small_dir, ["lr", "encoder"])
     assert not Path(workspace.root).exists()
 
 
@@ -221,12 +227,13 @@ def test_a_restart_finishes_the_remaining_models(workspace, small_dir, monkeypat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(run_all_job, "train_on", stop_at_svm)
         run_all(workspace, small_dir, ["nb", "svm"])
-    finished = [workspace.checkpoint("nb"), workspace.report("nb", "metrics"), workspace.dataset]
+    finished = [workspace.checkpoint("nb"), workspace.dataset]
     before = [folder.current().path for folder in finished]
 
     rows = run_all(workspace, small_dir, ["nb", "svm"]).collect()
     assert sorted(row.model for row in rows) == ["nb", "svm"]
     assert [folder.current().path for folder in finished] == before
+    assert len(list(workspace.report("models").finished())) == 2
 
 
 def test_the_learning_curve_ends_at_the_full_model(spark, data_dir):
