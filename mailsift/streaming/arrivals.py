@@ -6,11 +6,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.sources.files import SharedPath, count_files
+from mailsift.sources.files import SharedPath
 from mailsift.sources.schemas import TableSpec
 from mailsift.sources.tables import locate, read_table, table_format
 from mailsift.sources.workspace import Workspace
 
+BYTES_PER_BATCH = 16 << 30
 REPLAY_BATCHES = 3
 
 _MIN_BYTES_PER_FILE = 1 << 20
@@ -18,28 +19,32 @@ _MIN_BYTES_PER_FILE = 1 << 20
 _ANY_AGE = "36500d"
 
 
-def follow(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
+def follow(
+    spark: SparkSession, folder: str, spec: TableSpec, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The Parquet files of a folder, present and future, as a stream with the declared schema."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
     return reader.schema(spec.ddl).parquet(folder)
 
 
 def replay(
     workspace: Workspace, data_dir: str, spec: TableSpec, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A table of a data folder as a stream whose backlog takes about `n_batches` batches.
+    """A table of a data folder as a stream of about `n_batches` batches, or more if it is large.
 
     A folder of Parquet files is followed where it is. A stream cannot take part of a file, so
     any other table is first dealt out to several files in the workspace, once.
     """
     spark = workspace.spark
     path = locate(spark, data_dir, spec)
-    rows = read_table(spark, path, spec)
     if table_format(path) != "parquet" or not SharedPath(spark, path).is_folder():
         deliveries = workspace.table("deliveries", spec.name)
         if not deliveries.exists():
             wanted = math.ceil(SharedPath(spark, path).size() / (n_batches * _MIN_BYTES_PER_FILE))
             files_per_batch = min(wanted, spark.sparkContext.defaultParallelism)
+            rows = read_table(spark, path, spec)
             deliveries.publish(rows.repartition(n_batches * files_per_batch))
-        rows, path = deliveries.read(), deliveries.current().path
-    return follow(spark, path, spec, max(1, math.ceil(count_files(rows) / n_batches)))
+        path = deliveries.current().path
+    # Files differ in size, so a batch needs some room beyond its even share.
+    share = math.ceil(SharedPath(spark, path).size() / (n_batches - 0.5))
+    return follow(spark, path, spec, min(max(share, 1), BYTES_PER_BATCH))

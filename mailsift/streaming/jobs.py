@@ -1,12 +1,12 @@
 """The streaming jobs. They reuse the batch operators, so both give the same rows.
 
-None has a watermark: a row counts however late it is, and a repeat never counts. Only the row
-numbers that were seen, and small aggregates, are kept as state.
+None has a watermark: a row counts however late it is, and a repeat never counts. The stored
+tables themselves tell which row numbers were seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from mailsift.operators.cleaning import DEFAULT_CLEANING, Cleaning, clean_bodies
 from mailsift.operators.dedup import deduplicate
 from mailsift.operators.metrics import RUN, threshold_metrics, usable_outputs
 from mailsift.operators.profiles import markup_signs
-from mailsift.sources.feeds import ANALYST, Feed, combine, feeds_named
+from mailsift.sources.feeds import ANALYST, Feed, as_feeds, combine
 from mailsift.sources.workspace import Workspace
-from mailsift.streaming.sinks import StreamJob, Upserts, appending, replacing
+from mailsift.streaming.sinks import StreamJob, Upserts, appending_new, counting_new, replacing
 
 
 def cleaning_job(
@@ -29,8 +29,8 @@ def cleaning_job(
     """Append a feed's cleaned messages, raw body included, to an interim table."""
     name = f"{feed.name}_clean_live"
     table = workspace.interim(name)
-    cleaned = clean_messages(feed.once(feed.unify(arrivals)), cleaning)
-    return StreamJob(workspace, name, cleaned, appending(table), table.read)
+    cleaned = clean_messages(feed.unify(arrivals), cleaning)
+    return StreamJob(workspace, name, cleaned, appending_new(table), _reader(table))
 
 
 def dedup_job(
@@ -38,7 +38,7 @@ def dedup_job(
 ) -> StreamJob:
     """Keep the preferred copy of every message; `arrivals` holds a stream per source name."""
     name = "combined_live"
-    messages = combine(feed.unify(arrivals[feed.name]) for feed in feeds_named(arrivals))
+    messages = combine(feed.unify(arrivals[feed.name]) for feed in as_feeds(arrivals))
     upserts = Upserts(workspace.interim(name), lambda rows: deduplicate(rows).drop("n_copies"))
     return StreamJob(workspace, name, clean_messages(messages, cleaning), upserts, upserts.read)
 
@@ -53,29 +53,27 @@ def scoring_job(
     def score(batch: DataFrame) -> DataFrame:
         return score_linear_models(batch, models).select("model", "row_no", "score", "pred")
 
-    texts = clean_bodies(feed.once(arrivals.select("row_no", "body"))).drop("body")
-    return StreamJob(workspace, name, texts, appending(table, score), table.read)
+    texts = clean_bodies(arrivals.select("row_no", "body")).drop("body")
+    return StreamJob(workspace, name, texts, appending_new(table, score), _reader(table))
 
 
 def daily_profile_job(workspace: Workspace, captures: DataFrame) -> StreamJob:
     """Count the analysts' captures, their classes and their HTML per day of capture."""
     dated = ANALYST.unify(captures.where(F.col("captured_at").isNotNull()), "captured_at")
-    days = (
-        ANALYST.once(markup_signs(dated, "captured_at"))
-        .groupBy(F.to_date("captured_at").alias("capture_day"))
-        .agg(
-            F.count("*").alias("n"),
-            *class_counts(),
-            F.count_if(F.col("flagged") | F.col("detected")).alias("n_html"),
-        )
-    )
-    return _report_job(workspace, "daily_profile_live", days)
+    facts = markup_signs(dated, "captured_at").withColumn("capture_day", F.to_date("captured_at"))
+    n_html = F.count_if(F.col("flagged") | F.col("detected")).alias("n_html")
+    name = "daily_profile_live"
+    seen, days = workspace.interim(f"{name}_captures"), workspace.report(name)
+    sink = counting_new(seen, days, "capture_day", F.count("*").alias("n"), *class_counts(), n_html)
+    return StreamJob(workspace, name, facts, sink, days.read)
 
 
 def run_metrics_job(workspace: Workspace, outputs: DataFrame) -> StreamJob:
     """Keep every run's confusion counts, accuracy, precision, recall and F1 current."""
     runs = threshold_metrics(usable_outputs(outputs), RUN)
-    return _report_job(workspace, "run_metrics_live", runs)
+    name = "run_metrics_live"
+    table = workspace.report(name)
+    return StreamJob(workspace, name, runs, replacing(table), table.read, "complete")
 
 
 def leaderboard_job(workspace: Workspace, submissions: DataFrame) -> StreamJob:
@@ -88,6 +86,5 @@ def leaderboard_job(workspace: Workspace, submissions: DataFrame) -> StreamJob:
     return StreamJob(workspace, "leaderboard", submissions, submit, board.read)
 
 
-def _report_job(workspace: Workspace, name: str, report: DataFrame) -> StreamJob:
-    table = workspace.report(name)
-    return StreamJob(workspace, name, report, replacing(table), table.read, "complete")
+def _reader(table: StoredTable) -> Callable[[], DataFrame]:
+    return lambda: table.read().drop("batch_id")

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsift.runtime import default_settings
+from mailsift.operators.joins import MAX_BROADCAST_ROWS
 from mailsift.sources.versions import StoredTable
 from mailsift.sources.workspace import Workspace
 
 Sink = Callable[[DataFrame, int], object]
 
-# A repeat may come at any time, so seen keys are kept for good: on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,14 +33,13 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with a trigger, such as `processingTime="1 minute"`."""
-        writer = (
+        return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.workspace.path("streams", self.name))
             .foreachBatch(self.sink)
             .trigger(**trigger)
+            .start()
         )
-        with default_settings(self.workspace.spark, _STATE_ON_DISK):
-            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
@@ -54,20 +47,63 @@ class StreamJob:
         return self.read()
 
 
-def appending(table: StoredTable, derive: Callable[[DataFrame], DataFrame] | None = None) -> Sink:
-    """Append each batch, or what `derive` makes of it. The table notes the last one it holds."""
+def appending_new(
+    table: StoredTable, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Sink:
+    """Append what `derive` makes of the rows whose `row_no` the table lacks, with the `batch_id`.
+
+    A stream's own deduplication sends all copies of a row to one task. Here every task drops its
+    repeats before the shuffle, and of the table only the batch's range of row numbers is read.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = table.latest()
-        if stored is not None and stored.manifest["batch_id"] == batch_id:
-            # Stateful operators commit only when their batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(derive(batch) if derive else batch, batch_id=batch_id)
+        if _holds(table, batch_id):
+            return
+        with _cached(batch.dropDuplicates(["row_no"])) as rows:
+            new = _unseen(rows, table.read()) if table.exists() else rows
+            table.append(derive(new).withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
 
     return sink
 
 
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    numbers = rows.select("row_no")
+    n_rows, *span = numbers.agg(F.count("*"), F.min("row_no"), F.max("row_no")).first()
+    numbers = F.broadcast(numbers) if n_rows <= MAX_BROADCAST_ROWS else numbers
+    nearby = stored.select("row_no").where(F.col("row_no").between(*span))
+    return rows.join(nearby.join(numbers, "row_no", "semi"), "row_no", "anti")
+
+
+def counting_new(seen: StoredTable, report: StoredTable, by: str, *counts: Column) -> Sink:
+    """Keep `counts` per value of `by` over the rows of all batches, each `row_no` once."""
+    remember = appending_new(seen)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        remember(batch, batch_id)
+        if _holds(report, batch_id):
+            return
+        added = seen.read().where(F.col("batch_id") == batch_id).groupBy(by).agg(*counts)
+        both = added.unionByName(report.read()) if report.exists() else added
+        totals = [F.sum(name).alias(name) for name in added.columns[1:]]
+        report.publish(both.groupBy(by).agg(*totals), batch_id=batch_id)
+
+    return sink
+
+
+def _holds(table: StoredTable, batch_id: int) -> bool:
+    stored = table.latest()
+    return stored is not None and stored.manifest["batch_id"] == batch_id
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """One batch, whose size the source bounds, held for as long as it is needed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def replacing(table: StoredTable) -> Sink:
     """Store each batch as the whole table, for small aggregates in complete mode."""
     return lambda batch, batch_id: table.publish(batch, batch_id=batch_id)
@@ -79,23 +115,25 @@ class Upserts:
 
     `resolve` picks one row per key, whatever the order of the rows and however often one comes.
     Batches are appended and resolved against each other on reading. The table is rewritten only
-    when it has doubled in rows or has `max_parts` parts, so the cost per row stays low.
+    when it has doubled in rows, so the cost per row stays low.
     """
 
     table: StoredTable
     resolve: Callable[[DataFrame], DataFrame]
-    max_parts: int = 256
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.latest()
-        n_resolved = stored.manifest["n_resolved"] if stored else 0
-        n_parts = len(stored.manifest["parts"]) + 1 if stored else 1
-        self.table.append(self.resolve(batch), n_resolved=n_resolved)
-        n_rows = self.table.read().count()
-        if n_parts > 1 and (n_rows > 2 * n_resolved or n_parts >= self.max_parts):
-            self.table.publish(self.read(), n_resolved=n_rows)
+        with _cached(self.resolve(batch)) as rows:
+            if stored is None:
+                self.table.publish(rows, n_resolved=rows.count(), n_added=0)
+                return
+            n_resolved = stored.manifest["n_resolved"]
+            n_added = stored.manifest["n_added"] + rows.count()
+            self.table.append(rows, n_resolved=n_resolved, n_added=n_added)
+        if n_added > n_resolved:
+            self.table.publish(self.read(), n_resolved=n_resolved + n_added, n_added=0)
 
     def read(self) -> DataFrame:
         """One row per key."""
         rows = self.table.read()
-        return self.resolve(rows) if len(self.table.current().manifest["parts"]) > 1 else rows
+        return self.resolve(rows) if self.table.current().manifest["n_added"] else rows

@@ -14,10 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mailsift.jobs.ingest import ingest_exports
-from mailsift.runtime import default_settings, materialize, scratch_folder
+from mailsift.runtime import materialize, scratch_folder
 from mailsift.sources.schemas import ANALYST_FEED, MAIL_FEED, SchemaError
 from mailsift.sources.tables import load, read_table, write_table
-from tests.support import as_arrow, assert_same_rows, physical_plan, rows_of
+from tests.support import as_arrow, assert_same_rows, default_settings, physical_plan, rows_of
 
 
 def test_the_suffix_picks_the_format(spark, tmp_path):

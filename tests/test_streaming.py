@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mailsift.plans import streams, streams_sql
+from mailsift.sources import versions
 from mailsift.sources.versions import StoredTable
 from tests.support import as_arrow, assert_same_rows, run_sql, table_rows, write_tables
 
@@ -77,3 +78,13 @@ def test_a_file_that_is_moved_in_months_late_still_counts(spark, workspace, tmp_
         os.utime(file, (written_at, written_at))
         board = streams.stream_leaderboard_upsert(spark, str(folder.parent), workspace.root)
         assert board.count() == entry_no + 1
+
+
+def test_appended_parts_stay_few(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versions, "_PARTS_PER_TIER", 3)
+    table, n_parts = workspace.table("log"), []
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        n_parts.append(len(table.current().manifest["parts"]))
+    assert n_parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(row.id for row in table.read().collect()) == list(range(10))
