@@ -28,15 +28,21 @@ def workspace(spark, tmp_path):
     return Workspace(spark, tmp_path / "work")
 
 
+def supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The supplied tables at a size that models can learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
