@@ -71,8 +71,9 @@ def node_features(trees: BlockTrees) -> np.ndarray:
     chars, blocks = shape.below(own_chars), shape.below(is_text)
     link_density = shape.below(own_links) / chars.clip(1)
     titles = declared == ROLE_BITS["title"]
-    # A wrapper such as class="has-sidebar" holds the title and is no furniture itself.
-    furniture = (cues & FURNITURE > 0) & ((shape.below(titles) == 0) | (declared & FURNITURE > 0))
+    # What holds the title, such as class="has-sidebar" or a form around the page, is a wrapper.
+    is_wrapper = (shape.below(titles) > 0) & (declared & FURNITURE & ~ROLE_BITS["form"] == 0)
+    furniture = (cues & FURNITURE > 0) & ~is_wrapper
     own_prose = (own_chars - own_links) * (shape.above(furniture) == 0)
     prose = shape.below(own_prose)
     prose_share = prose / prose[shape.root].clip(1)

@@ -10,6 +10,7 @@ import random
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from mailsift.llm.extraction.cues import ROLES
 
@@ -37,7 +38,10 @@ class _Page:
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
-        middle = self.main() + self.some(0.35, self.comments, self.related, self.advert, self.form)
+        middle = self.some(0.97, self.main)
+        if self.chance(0.05):
+            return middle
+        middle += self.some(0.35, self.comments, self.related, self.advert, self.form)
         if self.chance(0.5):
             middle = self.part("main", self.some(0.2, self.menu, self.advert) + middle)
         middle = self.some(0.2, self.sidebar) + middle + self.some(0.5, self.sidebar)
@@ -48,6 +52,8 @@ class _Page:
             # Tables that follow each other become rows or cells of one.
             seam = "</tr></table><table><tr>(?=<td class)"
             body = re.sub(seam, lambda _: self.draws.choice(["", "</tr><tr>"]), body)
+        if self.chance(0.02):
+            body = f"<form>{body}</form>"
         return f"<html><body>{body}</body></html>"
 
     def chance(self, probability: float) -> bool:
@@ -106,12 +112,12 @@ class _Page:
         if title == "h1" and self.chance(0.2):
             opening = self.part("header", opening + self.some(0.4, self.social))
         tag, length = self.draws.choice(["p"] * 8 + ["div", "br"]), self.draws.choice([1, 3, 6, 12])
-        variety, clutter = self.draws.choice([0, 0.1, 0.3]), self.draws.choice([0, 0, 0.05])
+        variety, clutter = self.draws.choice([0, 0.1, 0.3]), self.draws.choice([0, 0, 0.08])
 
         def paragraph() -> str:
             text = self.words(1, 200) if self.chance(0.15) else self.prose(length)
             blocks = self.kept(tag, text) + self.some(variety, self.inset)
-            return blocks + self.some(clutter, lambda: self.advert(True), self.related, self.form)
+            return blocks + self.some(clutter, self.interruption, self.related, self.form)
 
         def section() -> str:
             heading = self.kept("h2", self.words(1, 8)) if self.chance(0.7) else ""
@@ -165,7 +171,8 @@ class _Page:
         return self.part("header", name + self.some(0.35, self.menu, self.form, self.blurb))
 
     def footer(self) -> str:
-        return self.part("footer", self.some(0.4, self.menu) + self.several(1, 2, self.blurb))
+        small_print = partial(self.blurb, self.draws.choice([1, 2, 5]))
+        return self.part("footer", self.some(0.4, self.menu) + self.several(1, 2, small_print))
 
     def sidebar(self) -> str:
         about = self.heading() + self.several(0, 2, lambda: self.blurb(5))
@@ -178,8 +185,12 @@ class _Page:
         items = self.several(2, 3, teaser) if self.chance(0.3) else self.links(9)
         return self.part("related", self.heading() + items)
 
-    def advert(self, named: bool = False) -> str:
-        return self.part("advert", self.link(12) if self.chance(0.3) else self.blurb(), named)
+    def advert(self) -> str:
+        return self.part("advert", self.link(12) if self.chance(0.3) else self.blurb())
+
+    def interruption(self) -> str:
+        role = self.draws.choice(["advert", "advert", "notice", "sidebar"])
+        return self.part(role, self.blurb(3), named=True)
 
     def notice(self) -> str:
         return self.part("notice", self.blurb(3) + self.several(0, 2, self.button))

@@ -74,10 +74,10 @@ class Training:
     """AdaGrad on random batches, with weight decay on the features that a batch holds."""
 
     rank: int = 8
-    steps: int = 250
+    steps: int = 300
     batch_size: int = 32
-    learning_rate: float = 0.05
-    decay: float = 1e-3
+    learning_rate: float = 0.15
+    decay: float = 1e-5
     seed: int = 42
 
     def fit(self, rows: SparseRows, labels: np.ndarray, n_features: int) -> FactorisationMachine:

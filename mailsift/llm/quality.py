@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.arrays import bounds_of, list_column
 from mailsift.llm.batches import annotate
 from mailsift.llm.factorisation import FactorisationMachine, SparseRows, Training
-from mailsift.llm.quality_features import N_FEATURES, featurise
+from mailsift.llm.quality_features import N_FEATURES, Scaling, featurise
 from mailsift.runtime import materialize, share
 
 SIZE_CLASS = "floor(log2(1 + coalesce(octet_length(text), 0)))"
@@ -29,6 +29,7 @@ class QualityModel:
     """A fitted machine of a fixed size, and the SQL expressions that give its metadata."""
 
     machine: FactorisationMachine
+    scaling: Scaling
     metadata: tuple[str, ...]
 
 
@@ -36,8 +37,8 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     metadata: Sequence[str] = (SIZE_CLASS,),
-    max_documents: int = 20_000,
-    max_cells: int = 8_000_000,
+    max_documents: int = 10_000,
+    max_cells: int = 4_000_000,
     training: Training = Training(),
 ) -> QualityModel:
     """Learn the `quality`, 0 or 1, that `labels` gives to a `doc_id`, from the document's `text`.
@@ -72,8 +73,9 @@ def fit_quality_model(
     features, values = (sample[c].combine_chunks().flatten() for c in ("features", "values"))
     bounds = bounds_of(sample["n_cells"].to_numpy())
     rows = SparseRows(features.to_numpy(), values.to_numpy(), bounds)
-    machine = training.fit(rows, sample["label"].to_numpy(), N_FEATURES)
-    return QualityModel(machine, tuple(metadata))
+    scaling = Scaling.of(rows)
+    machine = training.fit(scaling.apply(rows), sample["label"].to_numpy(), N_FEATURES)
+    return QualityModel(machine, scaling, tuple(metadata))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -82,10 +84,11 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     A null text counts as empty, and is scored like any other. Each row is scored on its own, and
     nothing is shuffled. A model that learned from no rows gives 0.5.
     """
-    machine = share(documents.sparkSession, model.machine)
+    shared = share(documents.sparkSession, model)
 
     def score(texts: pa.Array, metadata: pa.Array) -> list:
-        return [machine.value.probabilities(featurise(texts, metadata))]
+        rows = shared.value.scaling.apply(featurise(texts, metadata))
+        return [shared.value.machine.probabilities(rows)]
 
     return annotate(documents, score, "score double", "text", _hashed(model.metadata))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from mailsift.llm.words import ALPHANUMERIC, Words, hash_spans, split_words, win
 _WORD_BITS = 16
 _METADATA_FEATURES = 1 << 12
 _LEVELS = 10
+_LEVEL_VALUE = 0.1
+_DEVIATIONS_PER_UNIT = 3
+_MIN_DEVIATION = 0.03
 
 # The kinds of ASCII characters whose shares are measured.
 _CHARACTER_KINDS = {
@@ -30,6 +34,7 @@ STATISTICS = (
     "short_words",
     "repeated_words",
     "top_word",
+    "doubled_words",
     "repeated_triples",
     "lines_per_word",
     "repeated_lines",
@@ -38,9 +43,31 @@ STATISTICS = (
 # Features are numbered: words, then a value and its levels per statistic, then metadata.
 _FIRST_STATISTIC = 1 << _WORD_BITS
 _FIRST_METADATA = _FIRST_STATISTIC + len(STATISTICS) * (1 + _LEVELS)
+_VALUE_FEATURES = np.arange(_FIRST_STATISTIC, _FIRST_METADATA, 1 + _LEVELS)
 N_FEATURES = _FIRST_METADATA + _METADATA_FEATURES
 
 
+@dataclass(frozen=True)
+class Scaling:
+    """Centres the statistics on a typical text and gives them all about the same spread."""
+
+    centre: np.ndarray
+    unit: np.ndarray
+
+    @classmethod
+    def of(cls, rows: SparseRows) -> Scaling:
+        centre, unit = np.zeros(N_FEATURES), np.ones(N_FEATURES)
+        values = rows.values[np.isin(rows.features, _VALUE_FEATURES)].reshape(-1, len(STATISTICS))
+        if len(values):
+            centre[_VALUE_FEATURES] = np.median(values, axis=0)
+            unit[_VALUE_FEATURES] = _DEVIATIONS_PER_UNIT * values.std(axis=0).clip(_MIN_DEVIATION)
+        return cls(centre, unit)
+
+    def apply(self, rows: SparseRows) -> SparseRows:
+        centred = rows.values - self.centre[rows.features]
+        return rows._replace(values=centred / self.unit[rows.features])
+
+
 def featurise(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     """One row per text. `metadata` lists equally many hashes for each."""
     words, n_texts = split_words(texts, ALPHANUMERIC), len(texts)
@@ -51,12 +78,12 @@ def featurise(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
 
     statistics = structure(words)
     values = np.sqrt(np.column_stack([statistics[name] for name in STATISTICS]).clip(0, 1))
-    slots = np.tile(_FIRST_STATISTIC + np.arange(len(STATISTICS)) * (1 + _LEVELS), (n_texts, 1))
+    slots = np.tile(_VALUE_FEATURES, (n_texts, 1))
     levels = slots + 1 + np.minimum(values * _LEVELS, _LEVELS - 1).astype(np.intp)
     hashes = metadata.flatten().to_numpy().reshape(n_texts, -1)
     facts = _FIRST_METADATA + hashes % _METADATA_FEATURES
     features = np.hstack([slots, levels, facts])
-    amounts = np.hstack([2 * values, np.full(levels.shape, 0.25), np.ones(facts.shape)])
+    amounts = np.hstack([values, np.full(levels.shape, _LEVEL_VALUE), np.ones(facts.shape)])
 
     width = features.shape[1]
     ends = np.repeat(bounds[1:], width)
@@ -94,6 +121,7 @@ def structure(words: Words) -> dict[str, np.ndarray]:
         "short_words": reduce_lists(lengths <= 3, words.bounds) / n_words,
         "repeated_words": (words.counts - np.diff(bounds)) / n_words,
         "top_word": reduce_lists(uses - 1, bounds, np.maximum) / n_words,
+        "doubled_words": reduce_lists(~run_starts(words.hashes, text), words.bounds) / n_words,
         "repeated_triples": _repeated_share(triples, text[2:][in_one_text], n_texts),
         "lines_per_word": np.bincount(line_text, minlength=n_texts) / n_words,
         "repeated_lines": _repeated_share(lines, line_text, n_texts),

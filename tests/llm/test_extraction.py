@@ -48,6 +48,8 @@ PAGES = {
         </div><div>{f"<div><div>Sam</div>{REMARK}</div>" * 2}</div><div>(c) Daily Post</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{"<br><br>".join(BLOCKS[1:])}
         <tr><td>(c) Daily Post <a href=/c>Contact</a></table>""",
+    "in a form": f"<form><ul>{LINKS}</ul><div>{TITLE}{BODY}</div><footer>{NOTICE}</footer></form>",
+    "bare": TITLE + BODY,
 }
 
 
