@@ -18,23 +18,23 @@ MAX_TASK_LINKS = 2_000_000
 def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Each `node` of the links, which are pairs of ids, and the least id of its `component`.
 
-    In a round, every node merges into the neighbour with the least hash, which shrinks the graph
+    In a step, every node merges into the neighbour with the least hash, which shrinks the graph
     by a constant factor (Łącki et al., "Connected Components at Scale via Local Contractions",
-    2018). One task finishes once at most `max_task_links` remain. Rounds are stored in the shared
-    folder, so a lost executor costs part of one round.
+    2018). One task finishes once at most `max_task_links` remain. Steps are stored in the shared
+    folder, so a lost executor costs part of one step.
     """
-    edges, rounds = materialize(links.toDF("a", "b")), []
+    edges, steps = materialize(links.toDF("a", "b")), []
     while edges.count() > max_task_links:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leader = F.min_by("other", F.xxhash64(F.lit(len(rounds)), "other"))
-        rounds.append(materialize(around.groupBy("node").agg(leader.alias("component"))))
-        merged = _renamed(_renamed(edges, "a", rounds[-1]), "b", rounds[-1]).where("a != b")
+        leader = F.min_by("other", F.xxhash64(F.lit(len(steps)), "other"))
+        steps.append(materialize(around.groupBy("node").agg(leader.alias("component"))))
+        merged = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 
     labels = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
-    if not rounds:
+    if not steps:
         return labels
-    for leaders in reversed(rounds):
+    for leaders in reversed(steps):
         labels = materialize(_renamed(leaders, "component", labels))
     least = materialize(labels.groupBy("component").agg(F.min("node").alias("least")))
     return materialize(_renamed(labels, "component", least))

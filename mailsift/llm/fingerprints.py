@@ -36,7 +36,8 @@ class OnePermutationMinHash:
         """The fingerprint of a whole text, packed into an array of 64-bit numbers.
 
         A text with fewer words than a shingle is one shingle. Null, empty and blank texts are the
-        same empty shingle, so they are like each other and unlike any other text.
+        same empty shingle, so they are like each other and unlike any other text. Each row stands
+        alone, so repeated texts get equal fingerprints and no other column is read or replaced.
         """
         return bind(bind(self.bin_minima(text), self.densified), self._packed)
 

@@ -34,6 +34,7 @@ from mailsift.llm.words import hash_spans, joined_lines
 from mailsift.runtime import share
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 500
 
 _RESULT = "lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
 _COUNTS = "lang string, feature int, n bigint"
@@ -147,10 +148,13 @@ def fit_language_model(documents: DataFrame, max_per_language: int = 20_000) ->
     """Learn the values of `lang` from the whole `text` of documents that have both.
 
     A language with more than `max_per_language` documents is learned from about that many, chosen
-    by a hash of the text. Each task sums its counts before they are shuffled.
+    by a hash of the text. Each task sums its counts before they are shuffled. Over `MAX_LANGUAGES`
+    different values are an error, which bounds the size of the model.
     """
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has over {MAX_LANGUAGES} different values.")
     size = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("lang")]
     chosen = F.pmod(F.xxhash64("text"), size) < max_per_language if sizes else F.lit(False)
     schema = arrow_schema(_COUNTS)

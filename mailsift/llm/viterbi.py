@@ -40,7 +40,7 @@ def _forward(scores: np.ndarray, starts: np.ndarray, penalty: int) -> np.ndarray
 
     Stepping through a long text word by word would leave NumPy idle. So blocks of positions
     advance side by side from a guessed entry, and a block is redone while its entry differs from
-    the exit of the block before. Paths soon forget their entry, so two rounds usually make all
+    the exit of the block before. Paths soon forget their entry, so two sweeps usually make all
     exact (Maleki et al., "Parallelizing Dynamic Programming through Rank Convergence", 2014).
     """
     n_positions, n_states = scores.shape
