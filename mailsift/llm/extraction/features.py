@@ -43,6 +43,13 @@ class _Shape:
         running = bounds_of(values)
         return running[:-1] - running[self.root]
 
+    def outermost_alike(self, values: np.ndarray) -> np.ndarray:
+        """The highest node that each reaches by going up to parents with the same value."""
+        top = np.where(values[self.parent] == values, self.parent, self.node)
+        while not np.array_equal(top, higher := top[top]):
+            top = higher
+        return top
+
     def over_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * (self.node != self.root), len(values))
 
@@ -61,7 +68,6 @@ def node_features(trees: BlockTrees) -> np.ndarray:
     shape = _Shape(trees)
     is_text = np.array([tag == TEXT for tag in trees.tag])
     element = np.where(is_text, shape.parent, shape.node)
-    holder = shape.parent[element]
     kind = np.array([_KIND_OF_TAG.get(tag, -1) for tag in trees.tag])
     declared = np.array([TAG_CUES.get(tag, 0) for tag in trees.tag])
     cues = declared | np.array(trees.cues)
@@ -69,6 +75,9 @@ def node_features(trees: BlockTrees) -> np.ndarray:
     own_stops = np.array([text.count(".") + text.count(",") for text in trees.text])
 
     chars, blocks = shape.below(own_chars), shape.below(is_text)
+    # Siblings are judged with mere wrappers taken away, however a page nests its paragraphs.
+    unit = shape.outermost_alike(blocks)
+    holder = shape.parent[unit]
     link_density = shape.below(own_links) / chars.clip(1)
     titles = declared == ROLE_BITS["title"]
     # What holds the title, such as class="has-sidebar" or a form around the page, is a wrapper.
@@ -123,13 +132,16 @@ def node_features(trees: BlockTrees) -> np.ndarray:
     siblings = [
         n_siblings,
         chars[holder] / n_siblings.clip(1),
-        chars[element] / chars[holder].clip(1),
+        chars / chars[holder].clip(1),
         shape.over_children(kind == 0)[holder] / n_siblings.clip(1),
         link_density[holder],
         prose_share[holder],
-        prose_share[shape.parent[holder]],
-        *(side[element] for side in shape.of_adjacent_siblings(prose_share)),
-        *(side[element] for side in shape.of_adjacent_siblings(link_density)),
+        prose_share[holder[holder]],
+        richest[holder],
+        blocks[holder] / blocks[shape.root].clip(1),
+        shape.over_children(blocks == 1)[holder] / n_siblings.clip(1),
+        *(side[unit] for side in shape.of_adjacent_siblings(prose_share)),
+        *(side[unit] for side in shape.of_adjacent_siblings(link_density)),
     ]
     return np.array([*subtree_density, *tags_and_tokens, *depth_and_place, *siblings], np.float32)
 

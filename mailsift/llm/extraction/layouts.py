@@ -41,6 +41,9 @@ class _Page:
         middle = self.some(0.97, self.main)
         if self.chance(0.05):
             return middle
+        if self.chance(0.15):
+            depth = self.draws.randint(1, 12)
+            middle = "<div>" * depth + middle + "</div>" * depth
         middle += self.some(0.35, self.comments, self.related, self.advert, self.form)
         if self.chance(0.5):
             middle = self.part("main", self.some(0.2, self.menu, self.advert) + middle)
@@ -107,16 +110,18 @@ class _Page:
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def main(self) -> str:
-        title = self.draws.choice(["h1"] * 8 + ["h2", ""])
+        title = self.draws.choice(["h1"] * 6 + ["h2"] + [""] * 3)
         opening = self.kept(title, self.words(1, 14)) if title else ""
         if title == "h1" and self.chance(0.2):
             opening = self.part("header", opening + self.some(0.4, self.social))
-        tag, length = self.draws.choice(["p"] * 8 + ["div", "br"]), self.draws.choice([1, 3, 6, 12])
+        tag, length = self.draws.choice(["p"] * 4 + ["div", "br"]), self.draws.choice([1, 3, 6, 12])
+        n_wrappers = self.draws.choice([0] * 12 + [1, 2])
         variety, clutter = self.draws.choice([0, 0.1, 0.3]), self.draws.choice([0, 0, 0.08])
 
         def paragraph() -> str:
             text = self.words(1, 200) if self.chance(0.15) else self.prose(length)
-            blocks = self.kept(tag, text) + self.some(variety, self.inset)
+            blocks = "<div>" * n_wrappers + self.kept(tag, text) + "</div>" * n_wrappers
+            blocks += self.some(variety, self.inset)
             return blocks + self.some(clutter, self.interruption, self.related, self.form)
 
         def section() -> str:
@@ -126,13 +131,13 @@ class _Page:
         if self.chance(0.15):
             body = self.several(2, 5, section)
         else:
-            body = self.several(1, self.draws.choice([1, 3, 8, 20]), paragraph)
+            body = self.several(1, self.draws.choice([1, 3, 8, 8, 25]), paragraph)
         if self.chance(0.3):
             body = f'<div class="{"content" if self.chance(self.names) else "inner"}">{body}</div>'
         body += self.some(0.1, self.social, self.related, self.comments, self.footer)
         if self.chance(0.1):
             return opening + self.part("article", body)
-        return opening + body if self.chance(0.05) else self.part("article", opening + body)
+        return opening + body if self.chance(0.08) else self.part("article", opening + body)
 
     def inset(self) -> str:
         def row() -> str:

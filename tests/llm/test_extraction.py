@@ -49,6 +49,8 @@ PAGES = {
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{"<br><br>".join(BLOCKS[1:])}
         <tr><td>(c) Daily Post <a href=/c>Contact</a></table>""",
     "in a form": f"<form><ul>{LINKS}</ul><div>{TITLE}{BODY}</div><footer>{NOTICE}</footer></form>",
+    "wrapped": f"<ul>{LINKS}</ul><div>{''.join(f'<div><p>{b}</p></div>' for b in BLOCKS)}</div>",
+    "line breaks": f"<ul>{LINKS}</ul><div>{'<br>'.join(BLOCKS)}</div><div>(c) Daily Post</div>",
     "bare": TITLE + BODY,
 }
 
