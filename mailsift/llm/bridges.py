@@ -34,9 +34,12 @@ def bridging_links(
 
     Documents with the same `component` count as connected already. `sets` is read several times.
     """
+    profiles = materialize(_profiles(sets, similarity))
     # Shingles act as nodes here. Should a hash equal an id, two groups merely become one.
-    groups = connected_components(_prefixes(sets, similarity)).toDF("doc_id", "group")
-    tiles = _tiles(lookup_join(sets, groups, ["doc_id"], "inner"), block_shingles)
+    groups = connected_components(profiles.select("doc_id", F.explode("prefix")))
+    grouped = lookup_join(profiles, groups.toDF("doc_id", "group"), ["doc_id"], "inner")
+    linkable = materialize(_linkable(grouped, similarity))
+    tiles = _tiles(lookup_join(sets, linkable, ["doc_id"], "inner"), block_shingles)
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         left, right = (tile.filter(pc.equal(tile["block"], block)) for block in key[1:])
@@ -50,26 +53,43 @@ def bridging_links(
     return tiles.groupBy("group", "left", "right").applyInArrow(compare, "a bigint, b bigint")
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's rarest shingles: so many that any linked document has one among its own.
+def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's `size`, how many of its shingles others have too, and its `prefix`.
 
+    The prefix is its rarest shingles: so many that any linked document has one among its own.
     Shingles that no other document has come first and are left out. A document with too many of
     them has no prefix left, which proves that it has no link.
     """
-    needed = F.ceil(F.size("shingles").cast("bigint") * similarity.percent / 100).alias("needed")
-    sized = sets.select("doc_id", needed, "shingles")
-    held = materialize(sized.select("doc_id", "needed", F.explode("shingles").alias("shingle")))
+    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    held = materialize(sized.select("doc_id", "size", F.explode("shingles").alias("shingle")))
     shared = materialize(held.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    length = F.greatest(F.size("ranked") - F.col("needed") + 1, F.lit(0)).cast("int")
+    spare = F.col("n_shared") - F.ceil(F.col("size") * similarity.percent / 100)
+    prefix = F.slice("ranked", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
     return (
         lookup_join(held, shared, ["shingle"], "inner")
         .groupBy("doc_id")
-        .agg(rarest_first.alias("ranked"), F.min("needed").alias("needed"))
-        .select("doc_id", F.explode(F.slice("ranked", 1, length)))
+        .agg(rarest_first, F.min("size"), F.count("*"))
+        .toDF("doc_id", "ranked", "size", "n_shared")
+        .select("doc_id", "size", "n_shared", prefix.alias("prefix"))
     )
 
 
+def _linkable(grouped: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` and `group` of the profiles that would link if all they share were with one.
+
+    The smaller of two linked documents shares enough for a partner of its own size. The larger
+    shares enough for the smallest such document of the group. Variants that each have a few changes
+    of their own too many thus drop out without a single comparison.
+    """
+    n_shared, size = F.col("n_shared"), F.col("size")
+    could_be_smaller = grouped.where(similarity.links(n_shared, size, size))
+    smallest = materialize(could_be_smaller.groupBy("group").agg(F.min(size).alias("smallest")))
+    joined = lookup_join(grouped.drop("prefix"), smallest, ["group"], "inner")
+    possible = similarity.links(n_shared, size, F.col("smallest"))
+    return joined.where(possible).select("doc_id", "group")
+
+
 def _tiles(grouped: DataFrame, block_shingles: int) -> DataFrame:
     """A copy of each document for every pair of blocks (`left`, `right`) that its `block` is in.
 

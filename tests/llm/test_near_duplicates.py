@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from mailsift.llm import bridges
 from mailsift.llm.components import connected_components
 from mailsift.llm.lsh_forest import neighbours
 from mailsift.llm.near_duplicates import near_duplicate_groups
@@ -66,6 +67,21 @@ def test_null_and_repeated_ids_when_nothing_can_be_broadcast(spark, nothing_fits
     assert [row.doc_id for row in rows if row.kept] == [None, -4, 4, 5]
 
 
+def test_variants_that_cannot_link_are_never_compared(spark, monkeypatch):
+    common, tiled, make_tiles = list(range(1000, 1090)), [], bridges._tiles
+    rows = [(n, common + [-10 * n - own for own in range(1, 11)], n) for n in range(200)]
+    rows += [(n, [*common, *range(2000, 2009), 9 * n], n) for n in (300, 301)]
+
+    def noting(grouped, block_shingles):
+        tiled.extend(row.doc_id for row in grouped.collect())
+        return make_tiles(grouped, block_shingles)
+
+    monkeypatch.setattr(bridges, "_tiles", noting)
+    sets = literal_rows(spark, rows, "doc_id long, shingles array<long>, component long")
+    assert list(map(tuple, bridges.bridging_links(sets, Similarity(85)).collect())) == [(301, 300)]
+    assert sorted(tiled) == [300, 301]
+
+
 def test_a_neighbour_has_the_longest_common_prefix_and_lies_deepest(spark):
     paths = ["1" * 15, "1" * 14 + "2", "113" + "0" * 12, "114" + "0" * 12, "2" * 15]
     rows = [(n, [8], [int(path, 16)]) for n, path in enumerate(paths)] + [(9, [9], [0])]
