@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from mailsift.llm.arrays import run_bounds, run_starts
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts that hold at most `max_bytes` plus one text.
@@ -40,6 +42,23 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=schema)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator], ddl: str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, ddl)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless the user has. No result depends on their size.
+
+    A batch is held several times over outside the JVM's heap, and by default may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[..., Sequence],
@@ -52,6 +71,7 @@ def annotate(
     A null text is passed as empty. Only the inputs cross over to Python. Other columns stay as
     they are, unless a new column has their name and replaces them.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:

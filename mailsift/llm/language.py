@@ -27,7 +27,7 @@ from mailsift.llm.arrays import (
     run_bounds,
     run_starts,
 )
-from mailsift.llm.batches import annotate, arrow_schema, record_batch, slices
+from mailsift.llm.batches import annotate, arrow_schema, map_batches, record_batch, slices
 from mailsift.llm.scripts import N_SCRIPTS, NO_LETTER, Alphabet, alphabet
 from mailsift.llm.viterbi import best_states
 from mailsift.llm.words import hash_spans, joined_lines
@@ -171,7 +171,7 @@ def fit_language_model(documents: DataFrame, max_per_language: int = 20_000) ->
             seen = np.flatnonzero(counts)
             yield record_batch([pa.repeat(lang, len(seen)), seen, counts[seen]], schema)
 
-    partial = labelled.where(chosen).mapInArrow(count, _COUNTS)
+    partial = map_batches(labelled.where(chosen), count, _COUNTS)
     return _from_counts(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
 
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.batches import arrow_schema, record_batch, slices
+from mailsift.llm.batches import arrow_schema, map_batches, record_batch, slices
 from mailsift.llm.tokens import TextEncoder
 from mailsift.runtime import share
 
@@ -137,7 +137,7 @@ def pack_documents(
 
     # In a fixed order, a task that is run again makes the same sequences.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, _PIECES)
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterator[Piece]:

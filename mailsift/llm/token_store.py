@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import binary_column, bounds_of, run_bounds, run_starts
-from mailsift.llm.batches import SLICE_BYTES, arrow_schema, record_batch, slices
+from mailsift.llm.batches import SLICE_BYTES, arrow_schema, map_batches, record_batch, slices
 from mailsift.llm.seekable import FrameReader, FrameWriter
 from mailsift.llm.shared_files import create_file, new_folder, open_file
 from mailsift.llm.tokens import TextEncoder
@@ -60,7 +60,7 @@ def write_token_store(
     order = ["doc_id", F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     ranged = texts.repartitionByRange(*([n_files] if n_files else []), *order)
-    ranged.sortWithinPartitions(*order).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    map_batches(ranged.sortWithinPartitions(*order), write, _INDEX).write.parquet(f"{folder}/index")
 
     files = (
         spark.read.schema(_INDEX)

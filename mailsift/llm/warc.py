@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.common import bind, or_empty
 from mailsift.llm import warc_format
-from mailsift.llm.batches import SLICE_BYTES, arrow_schema, slices
+from mailsift.llm.batches import SLICE_BYTES, arrow_schema, map_batches, slices
 from mailsift.llm.shared_files import create_file, new_folder, open_file
 from mailsift.operators.joins import lookup_join
 from mailsift.runtime import materialize
@@ -127,7 +127,7 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 4) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(list(some), schema)
 
     in_order = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    in_order.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    map_batches(in_order, write, _INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
