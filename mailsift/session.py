@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
+    # Jobs repeat hundreds of small plans; by default Spark keeps the compiled code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
