@@ -82,5 +82,10 @@ def annotate(
     result = F.arrow_udf(apply, StructType.fromDDL(ddl))(text, *more)
     name = unused_name("result")
     # A filter is not pushed through a generator, so it cannot make Spark run `compute` twice.
-    computed = rows.withColumn(name, F.explode(F.array(result)))
-    return computed.drop(*schema.names).select("*", f"{name}.*").drop(name)
+    return unnest(rows.withColumn(name, F.explode(F.array(result))), name)
+
+
+def unnest(rows: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column, and any columns that are named like its fields, by those fields."""
+    fields = rows.schema[struct].dataType.names
+    return rows.drop(*fields).select("*", f"{struct}.*").drop(struct)

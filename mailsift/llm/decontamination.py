@@ -7,143 +7,33 @@ leaks an item once it reaches a length limit or covers enough of that item.
 
 from __future__ import annotations
 
-import math
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.common import digest, ratio, unused_name
-from mailsift.llm.arrays import bounds_of, ranges, reduce_lists, run_bounds, run_starts
-from mailsift.llm.batches import annotate
-from mailsift.llm.suffix_automaton import ROOT, SuffixAutomaton
-from mailsift.llm.words import ALPHANUMERIC, Words, split_words, window_hashes
-from mailsift.operators.joins import lookup_join
+from mailsift.functions.common import ratio, unused_name
+from mailsift.llm.batches import annotate, unnest
+from mailsift.llm.benchmark_index import BenchmarkIndex, Findings, Items, Limits, WindowScreen
+from mailsift.llm.words import ALPHANUMERIC, Words, split_words
 from mailsift.runtime import materialize, share
 
+MAX_INDEX_CHARS = 8 << 20
+MAX_SCREEN_BYTES = 128 << 20
+
 _SPANS = "array<struct<start:bigint,end:bigint>>"
-_RESULT = f"""n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
-    spans {_SPANS}, clean_text string"""
-_FINDINGS = f"struct<longest_match:bigint,item_ids:array<string>,spans:{_SPANS}>"
-_PAIR_SLOTS_PER_WORD = 16
-
-
-@dataclass(frozen=True)
-class Limits:
-    """A passage leaks an item if it has `length` of its words in a row, or `coverage` of them."""
-
-    length: int = 10
-    coverage: float = 1.0
-
-    def window(self, item_words: int) -> int:
-        return max(1, min(self.length, math.ceil(self.coverage * item_words)))
-
-
-@dataclass
-class _Findings:
-    """What one text leaks. Spans are ranges of its words, and may overlap."""
-
-    longest_match: int = 0
-    item_ids: set[str] = field(default_factory=set)
-    spans: list[tuple[int, int]] = field(default_factory=list)
-
-
-class BenchmarkIndex:
-    """The automaton of some items, in which the states of their shortest leaks are marked."""
-
-    def __init__(self, items: Sequence[tuple[str | None, str]], limits: Limits) -> None:
-        words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-        symbols, vocabulary = pd.factorize(words.hashes)
-        sequences = [part.tolist() for part in np.split(symbols, words.bounds[1:-1])]
-        windows = [limits.window(len(sequence)) for sequence in sequences]
-        self._item_ids = [item_id for item_id, _ in items]
-        self._vocabulary = pd.Index(vocabulary)
-        self._automaton = SuffixAutomaton(sequences)
-        self._mark(sequences, windows)
-        self._pairs = np.zeros(_PAIR_SLOTS_PER_WORD * len(symbols) + 1, bool)
-        self._pairs[self._pair_slots(words)] = True
-        # The fewest words of any leak that holds a given word. The last entry is for unknown words.
-        self._shortest = np.full(len(vocabulary) + 1, np.iinfo(np.int32).max)
-        np.minimum.at(self._shortest, symbols, np.repeat(windows, list(map(len, sequences))))
-
-    def _mark(self, sequences: list[list[int]], windows: list[int]) -> None:
-        """A mark is a state and a window size, and lists the items that have this window."""
-        automaton = self._automaton
-        entries = (
-            (state, size, item)
-            for item, (sequence, size) in enumerate(zip(sequences, windows))
-            for state in automaton.window_states(sequence, size)
-        )
-        state, size, self._items = np.unique(np.fromiter(entries, (np.int32, 3)), axis=0).T
-        self._item_bounds = run_bounds(run_starts(state, size))
-        firsts, n_states = self._item_bounds[:-1], len(automaton.link)
-        self._mark_size = array("i", size[firsts])
-        self._mark_bounds = array("i", np.searchsorted(state[firsts], np.arange(n_states + 1)))
-        # The nearest marked state along the suffix links, or the root.
-        self._marked = array("i", [ROOT]) * n_states
-        for s in np.argsort(automaton.length, kind="stable")[1:].tolist():
-            has_marks = self._mark_bounds[s] < self._mark_bounds[s + 1]
-            self._marked[s] = s if has_marks else self._marked[automaton.link[s]]
-
-    def _pair_slots(self, words: Words) -> np.ndarray:
-        return (window_hashes(words.hashes, 2) % len(self._pairs)).astype(np.intp)
-
-    def search(self, words: Words, findings: dict[int, _Findings]) -> None:
-        """Add what each text leaks to `findings`, by the number of the text."""
-        for text, offset, symbols in self._stretches(words):
-            marks = set()
-            for end, (state, matched) in enumerate(self._automaton.longest_matches(symbols), 1):
-                if reached := self._marks_reached(state, matched):
-                    found = findings.setdefault(text, _Findings())
-                    found.longest_match = max(found.longest_match, matched)
-                    size = max(self._mark_size[mark] for mark in reached)
-                    found.spans.append((offset + end - size, offset + end))
-                    marks.update(reached)
-            for mark in marks:
-                items = self._items[self._item_bounds[mark] : self._item_bounds[mark + 1]]
-                findings[text].item_ids.update(self._item_ids[item] for item in items)
-
-    def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """The text, first word and symbols of each stretch that is long enough to hold a leak.
-
-        No match runs across two words that are neighbours in no item. Texts are cut there at once,
-        which spares the automaton nearly all words and changes no result.
-        """
-        cut = np.ones(len(words.hashes) + 1, bool)
-        cut[1:-1] = ~self._pairs[self._pair_slots(words)]
-        cut[words.bounds] = True
-        edges = np.flatnonzero(cut)
-        possible = np.diff(edges) >= self._shortest.min()
-        start, end = edges[:-1][possible], edges[1:][possible]
-        bounds = bounds_of(end - start)
-        symbols = self._vocabulary.get_indexer(words.hashes[ranges(start, end - start)])
-        shortest = reduce_lists(self._shortest[symbols], bounds, np.minimum)
-        text = words.text_of(start)
-        offset = start - words.bounds[text]
-        for i in np.flatnonzero(end - start >= shortest):
-            yield int(text[i]), int(offset[i]), symbols[bounds[i] : bounds[i + 1]].tolist()
-
-    def _marks_reached(self, state: int, matched: int) -> list[int]:
-        """The marks of the windows that a match of this state and length ends in."""
-        reached = []
-        while (state := self._marked[state]) != ROOT:
-            marks = range(self._mark_bounds[state], self._mark_bounds[state + 1])
-            reached += [mark for mark in marks if self._mark_size[mark] <= matched]
-            state = self._automaton.link[state]
-        return reached
+_FINDINGS = f"longest_match bigint, item_ids array<string>, spans {_SPANS}"
+_RESULT = f"n_words bigint, n_hit bigint, {_FINDINGS}, clean_text string"
 
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     limits: Limits = Limits(),
-    max_index_chars: int = 8 << 20,
+    max_index_chars: int = MAX_INDEX_CHARS,
     text: str = "text",
 ) -> DataFrame:
     """Add what each document holds of the benchmark (`item_id`, `text`), and its text without that.
@@ -152,37 +42,24 @@ def find_leaks(
     The new columns, which replace any of their names, are `n_words`; `spans`, the ranges of leaked
     words; `n_hit` and `coverage`, the number and share of those words; `longest_match`, the most
     words in a row that a leak has in common with one item; `item_ids`, sorted as strings; and
-    `clean_text`, which is the text itself if it leaks nothing.
+    `clean_text`, which leaks nothing, not even where a cut has joined two parts.
 
     Null texts have no words. Repeated items count once, and an item without an id is found but not
-    listed. Each document row is judged on its own.
+    listed. Each document row is judged on its own, and an empty benchmark finds nothing.
 
     An automaton holds at most `max_index_chars` characters of items, or one item, and takes about
-    15 bytes per character. A larger benchmark takes a pass over the documents per automaton.
+    15 bytes per character. A larger benchmark has several, of which a task holds one. The documents
+    are then read twice, and only those that a screen for all items cannot clear meet the automata.
     """
-    key, carried = unused_name("text_key"), unused_name("earlier")
-
-    def scan(rows: DataFrame, items: list, earlier: DataFrame | None = None) -> DataFrame:
-        index = share(rows.sparkSession, BenchmarkIndex(items, limits))
-        if earlier is None:
-            rows = rows.withColumn(carried, F.lit(None).cast(f"array<{_FINDINGS}>"))
-        else:
-            rows = lookup_join(rows.withColumn(key, digest(text)), earlier, [key], "left")
-        found = annotate(rows, lambda *part: _judge(index.value, *part), _RESULT, text, carried)
-        return found.drop(key, carried)
-
-    shards = _shards(benchmark, max_index_chars)
-    items, passes = next(shards), []
-    for following in shards:
-        leaks = scan(documents.select(text), items).where("n_hit > 0")
-        findings = F.struct("longest_match", "item_ids", "spans").alias(carried)
-        passes.append(materialize(leaks.select(digest(text).alias(key), findings).distinct()))
-        items = following
-    earlier = None
-    if passes:
-        by_text = reduce(DataFrame.union, passes).groupBy(key)
-        earlier = materialize(by_text.agg(F.collect_list(carried).alias(carried)))
-    return scan(documents, items, earlier).withColumns(
+    spark, shards = documents.sparkSession, partial(_shards, benchmark, max_index_chars)
+    indexes = [share(spark, BenchmarkIndex(items, limits)) for items in shards()]
+    if len(indexes) == 1:
+        found = annotate(documents, partial(_judge, indexes[0]), _RESULT, text)
+    else:
+        n_bytes = min(len(indexes) * max_index_chars, MAX_SCREEN_BYTES)
+        screen = share(spark, WindowScreen(shards(), limits, n_bytes))
+        found = _judge_behind_screen(documents, text, screen, indexes)
+    return found.withColumns(
         {"clean_text": F.coalesce("clean_text", text), "coverage": ratio("n_hit", "n_words")}
     )
 
@@ -192,6 +69,7 @@ def remove_leaks(
     benchmark: DataFrame,
     limits: Limits = Limits(),
     max_coverage: float = 0.5,
+    max_index_chars: int = MAX_INDEX_CHARS,
 ) -> DataFrame:
     """The documents, with the leaks that `find_leaks` finds cut out of their `text`.
 
@@ -199,12 +77,12 @@ def remove_leaks(
     other columns stay exactly as they are.
     """
     whole = documents.select(F.struct("*").alias("document"), "text")
-    kept = find_leaks(whole, benchmark, limits).where(F.col("coverage") <= max_coverage)
-    cleaned = F.col("document").withField("text", F.col("clean_text"))
-    return kept.select(cleaned.alias("document")).select("document.*")
+    found = find_leaks(whole, benchmark, limits, max_index_chars)
+    cleaned = F.col("document").withField("text", F.col("clean_text")).alias("document")
+    return found.where(F.col("coverage") <= max_coverage).select(cleaned).select("document.*")
 
 
-def _shards(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str | None, str]]]:
+def _shards(benchmark: DataFrame, max_chars: int) -> Iterator[Items]:
     """The distinct items in lists of a bounded size; at least one list."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     shard, size = [], 0
@@ -217,29 +95,95 @@ def _shards(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str | N
     yield shard
 
 
-def _judge(index: BenchmarkIndex, texts: pa.Array, earlier: pa.Array) -> list:
-    """The result columns; `clean_text` is null for a text that stays as it is."""
+def _judge_behind_screen(
+    documents: DataFrame, text: str, screen: Broadcast, indexes: Sequence[Broadcast]
+) -> DataFrame:
+    """Add the result columns. Documents that the screen clears are neither stored nor shuffled."""
+
+    def examine(texts: pa.Array) -> list:
+        words = split_words(texts, ALPHANUMERIC)
+        return [words.counts, screen.value.suspects(words)]
+
+    whole, own_text = documents.select(F.struct("*").alias("document")), F.col("document")[text]
+    screened = annotate(whole, examine, "n_words bigint, suspect boolean", own_text)
+    numbered = screened.where("suspect").withColumn("row_no", F.monotonically_increasing_id())
+    suspects = materialize(numbered)
+    leaks = _leaks_of(suspects.select("row_no", own_text.alias("text")), indexes)
+    judged = suspects.join(leaks, "row_no", "left").unionByName(
+        screened.where("NOT suspect"), allowMissingColumns=True
+    )
+    result = F.struct(
+        "n_words",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_hit", "longest_match")),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
+        "clean_text",
+    )
+    name = unused_name("result")
+    return unnest(judged.select("document.*", result.alias(name)), name)
+
+
+def _leaks_of(texts: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    """The texts (`row_no`, `text`) that leak, each cut until no automaton finds any more in it."""
+    cuts = [_cut_once(texts, indexes)]
+    while not cuts[-1].isEmpty():
+        cuts.append(_cut_once(cuts[-1].selectExpr("row_no", "clean_text AS text"), indexes))
+    shortest = F.min_by("clean_text", F.length("clean_text")).alias("clean_text")
+    cleaned = reduce(DataFrame.union, cuts).groupBy("row_no").agg(shortest)
+    return cuts[0].drop("clean_text").join(cleaned, "row_no")
+
+
+def _cut_once(texts: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    searches = [annotate(texts, partial(_search, index), _FINDINGS, "text") for index in indexes]
+    item_ids = F.array_distinct(F.flatten(F.collect_list("item_ids")))
+    found = (
+        reduce(DataFrame.union, searches)
+        .where("longest_match > 0")
+        .groupBy("row_no")
+        .agg(
+            F.max("longest_match").alias("longest_match"),
+            F.sort_array(item_ids).alias("item_ids"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+        )
+    )
+    schema = f"n_hit bigint, spans {_SPANS}, clean_text string"
+    cut = annotate(found.join(texts, "row_no"), _cut, schema, "text", "spans")
+    return materialize(cut.drop("text"))
+
+
+def _search(index: Broadcast, texts: pa.Array) -> list:
+    """The findings of one automaton."""
+    findings: dict[int, Findings] = {}
+    index.value.search(split_words(texts, ALPHANUMERIC), findings)
+    return _columns_of(findings, len(texts))
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> list:
+    """The number of words in spans that may overlap, the merged spans and the text without them."""
+    words = split_words(texts, ALPHANUMERIC)
+    merged = [_merged((span["start"], span["end"]) for span in own) for own in spans.to_pylist()]
+    clean_texts = [_without(words, text, own) for text, own in enumerate(merged)]
+    return [list(map(_n_words_in, merged)), merged, clean_texts]
+
+
+def _judge(index: Broadcast, texts: pa.Array) -> list:
+    """The result columns, by the only automaton; `clean_text` is null where nothing is cut."""
     words, findings = split_words(texts, ALPHANUMERIC), {}
-    for number, passes in enumerate(earlier.to_pylist()):
-        for one in passes or ():
-            found = findings.setdefault(number, _Findings())
-            found.longest_match = max(found.longest_match, one["longest_match"])
-            found.item_ids.update(one["item_ids"])
-            found.spans += [(span["start"], span["end"]) for span in one["spans"]]
-    index.search(words, findings)
-
-    rows = [(0, 0, [], [], None)] * len(texts)
-    for number, clean_text in _clean_texts(index, words, findings).items():
-        found = findings[number]
-        spans = _merged(found.spans)
-        n_hit = sum(end - start for start, end in spans)
-        item_ids = sorted(found.item_ids - {None})
-        rows[number] = (n_hit, found.longest_match, item_ids, spans, clean_text)
-    return [words.counts, *zip(*rows)]
+    index.value.search(words, findings)
+    longest_match, item_ids, spans = _columns_of(findings, len(texts))
+    cleaned = _clean_texts(index.value, words, findings)
+    n_hit, clean_texts = list(map(_n_words_in, spans)), list(map(cleaned.get, range(len(texts))))
+    return [words.counts, n_hit, longest_match, item_ids, spans, clean_texts]
+
+
+def _columns_of(findings: dict[int, Findings], n_texts: int) -> list:
+    rows = [(0, [], [])] * n_texts
+    for text, found in findings.items():
+        rows[text] = (found.longest_match, sorted(found.item_ids - {None}), _merged(found.spans))
+    return list(zip(*rows))
 
 
 def _clean_texts(
-    index: BenchmarkIndex, words: Words, findings: dict[int, _Findings]
+    index: BenchmarkIndex, words: Words, findings: dict[int, Findings]
 ) -> dict[int, str]:
     """The leaking texts without their leaks, nor those that arise where a cut joins two parts."""
     cleaned, numbers = {}, range(len(words.counts))
@@ -269,3 +213,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
         else:
             merged.append((start, end))
     return merged
+
+
+def _n_words_in(spans: Iterable[tuple[int, int]]) -> int:
+    return sum(end - start for start, end in spans)

@@ -2,12 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailsift.llm.decontamination import Limits, find_leaks, remove_leaks
+from mailsift.llm.benchmark_index import Limits, WindowScreen
+from mailsift.llm.decontamination import find_leaks, remove_leaks
 from mailsift.llm.suffix_automaton import SuffixAutomaton
+from mailsift.llm.words import ALPHANUMERIC, split_words
 from mailsift.runtime import literal_rows
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, plain_words
 
@@ -68,11 +71,41 @@ def test_leaks_equal_brute_force(spark, limits, max_index_chars):
     assert 20 < sum(row.n_hit > 0 for row in rows) < 140 and rows[-1].longest_match >= 15
 
 
-def test_cutting_leaves_no_leak_and_drops_what_is_mostly_leak(spark):
+@pytest.mark.parametrize("max_index_chars", [100, 15], ids=["one automaton", "one per item"])
+def test_cutting_leaves_no_leak_and_drops_what_is_mostly_leak(spark, max_index_chars):
     items = benchmark(spark, [(1, "red green blue"), (2, "one two")])
     texts = ["É x y z. One RED, green blue two! u v", "red green blue sky", "clean", None]
-    rows = by_id(remove_leaks(documents(spark, texts).selectExpr("*", "7 AS coverage"), items))
-    assert list(map(tuple, rows)) == [(0, "É x y z. ! u v", 7), (2, "clean", 7), (3, None, 7)]
+    texts.append("a red one two green blue b")
+    clashing = documents(spark, texts).selectExpr("*", "7 AS coverage")
+    rows = by_id(remove_leaks(clashing, items, max_index_chars=max_index_chars))
+    expected = {0: "É x y z. ! u v", 2: "clean", 3: None, 4: "a  b"}
+    assert list(map(tuple, rows)) == [(doc_id, text, 7) for doc_id, text in expected.items()]
+
+
+@pytest.mark.parametrize("n_bytes", [1, 4096], ids=["overfull", "roomy"])
+def test_the_screen_never_clears_a_text_that_leaks(n_bytes):
+    items = [("1", LONG_TEXT[:3000]), ("2", "left right"), ("3", "?")]
+    texts = [LONG_TEXT[at : at + 150] for at in range(0, 9000, 110)] + ["left", "right", "", "?"]
+    screen = WindowScreen([items[:1], [], items[1:]], Limits(), n_bytes)
+    suspects = screen.suspects(split_words(pa.array(texts), ALPHANUMERIC)).tolist()
+    leaks = [bool(plain_leaks(text, items, Limits())[0]) for text in texts]
+    long_enough = [len(plain_words(text)) >= 2 for text in texts]
+    assert any(leaks) and suspects == (long_enough if n_bytes == 1 else leaks)
+
+
+def test_the_documents_are_read_twice_however_many_automata_there_are(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    texts = documents(spark, [f"text w{n}" for n in range(20)])
+    items = benchmark(spark, [(n, f"w{n}") for n in range(5)])
+    found = find_leaks(texts.mapInArrow(counted, texts.schema), items, max_index_chars=3)
+    assert [row.n_hit for row in by_id(found)] == [1] * 5 + [0] * 15
+    assert n_read.value == 2 * 20
 
 
 def test_empty_tables(spark):
