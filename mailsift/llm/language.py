@@ -101,9 +101,14 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
-    candidates: np.ndarray
+    writes: np.ndarray
     letters: Alphabet
 
+    @property
+    def candidates(self) -> np.ndarray:
+        """By script, the languages that a word may be in. One that none writes rules out none."""
+        return self.writes | ~self.writes.any(axis=1, keepdims=True)
+
     def label(self, texts: pa.Array, switch_penalty: float) -> list:
         """The language, the score and the spans of each text."""
         if not self.languages:
@@ -115,14 +120,15 @@ class LanguageModel:
         text_of = owners(words.bounds)
         spans = run_bounds(run_starts(text_of, states))
         text, state = text_of[spans[:-1]], states[spans[:-1]]
-        n_letters = reduce_lists(words.end - words.start, spans)
+        is_known = self.writes.any(axis=1)[words.script]
+        n_letters = reduce_lists((words.n_letters * is_known).take(words.distinct), spans)
         evidence = reduce_lists(scores, spans) / _STEPS_PER_NAT
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         belief = odds[np.arange(len(state)), state] / odds.sum(axis=1)
 
         support = np.zeros((len(texts), len(self.languages)))
         np.add.at(support, (text, state), n_letters * belief)
-        all_letters = np.bincount(text, n_letters, len(texts))
+        all_letters = reduce_lists(words.end - words.start, words.bounds)
         names = pa.array([*self.languages, UNDETERMINED])
         offset = words.text_offsets[text]
         places = [words.start[spans[:-1]] - offset, words.end[spans[1:] - 1] - offset]
@@ -183,10 +189,8 @@ def _from_counts(table: pa.Table) -> LanguageModel:
     grams, scripts = (part / part.sum(axis=0).clip(1) for part in np.split(counts, [_N_GRAMS]))
     smoothed = (1 - _SMOOTHING) * grams + _SMOOTHING * grams.mean(axis=1, keepdims=True)
     writes = scripts >= _MIN_SCRIPT_SHARE
-    # A script that no known language is written in rules out none of them.
-    candidates = writes | ~writes.any(axis=1, keepdims=True)
     log_probabilities = np.log(smoothed + 1e-9).astype(np.float32)
-    return LanguageModel(tuple(languages.to_pylist()), log_probabilities, candidates, alphabet())
+    return LanguageModel(tuple(languages.to_pylist()), log_probabilities, writes, alphabet())
 
 
 def identify_languages(
@@ -197,8 +201,10 @@ def identify_languages(
     `spans` are the runs of words in one language, from code point `start` up to `end`. A change of
     language costs `switch_penalty` nats. A language's score is the share of the text's letters in
     its spans, each weighted by the belief in its label, and `lang_pred` has the highest; a tie goes
-    to the first by name. A text that is null or has no letter is 'und' with score 0 and no spans,
-    and so is any text if the model learned from no rows. Each row is labelled on its own.
+    to the first by name. Letters of a script that no learned language writes count for none.
+
+    A text that is null or has no letter is 'und' with score 0 and no spans, and so is any text if
+    the model learned from no rows. Each row is labelled on its own.
     """
     shared = share(documents.sparkSession, model)
     return annotate(documents, lambda part: shared.value.label(part, switch_penalty), _RESULT, text)

@@ -57,6 +57,13 @@ def test_a_script_narrows_the_candidates(model):
     assert np.array(candidates, int).tolist() == [[1, 1, 0], [0, 0, 1], [1, 1, 1]]
 
 
+def test_letters_of_an_unknown_script_count_for_no_language(spark):
+    training = literal_rows(spark, [("aa", speak("aa", 50))], "lang string, text string")
+    texts = [speak("cc", 9), f"{speak('aa', 1)} {speak('cc', 3)}", speak("aa", 9)]
+    rows = by_id(identify_languages(documents(spark, texts), fit_language_model(training)))
+    assert [(row.lang_pred, row.score) for row in rows] == [("aa", 0), ("aa", 0.25), ("aa", 1)]
+
+
 def test_marks_belong_to_the_letter_they_sit_on():
     scripts = alphabet().scripts(np.array([ord(c) for c in "\u0301e\u0301\u0302 \u0301कि"]))
     latin, devanagari = SCRIPT_NUMBERS["latin"], SCRIPT_NUMBERS["devanagari"]
