@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,7 +25,8 @@ from mailsift.llm import warc_format
 from mailsift.llm.batches import SLICE_BYTES, arrow_schema, map_batches, slices
 from mailsift.llm.shared_files import create_file, new_folder, open_file
 from mailsift.operators.joins import lookup_join
-from mailsift.runtime import materialize
+from mailsift.runtime import materialize, task_width
+from mailsift.sources.files import SharedPath
 
 CHUNK_BYTES = 1 << 20
 
@@ -143,18 +144,26 @@ def _write_records(
         yield {"record_id": record_id, "url": first["url"], **place}
 
 
-def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
     """The record table of the `.warc` and `.warc.gz` files in a folder, whoever wrote them.
 
     `running_digest` is the SHA-1 of a payload up to and including that chunk. Where the last one
     differs from the header's `payload_digest`, or a record is cut off, the job fails.
+
+    With `wanted`, only the records whose `record_id` it lists are decompressed, each once. That
+    takes the index which `write_archives` leaves in the folder.
     """
     schema = arrow_schema(_CHUNKS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        stretches = chain.from_iterable(batch.to_pylist() for batch in batches)
         held, size = [], 0
-        for row in chain.from_iterable(_read_file(path, chunk_bytes) for path in paths):
+        for row in _read_stretches(stretches, chunk_bytes):
             held.append(row)
             size += len(row["data"])
             if size >= SLICE_BYTES or len(held) == _ROWS_PER_BATCH:
@@ -162,11 +171,50 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return listing.load(str(folder)).select("path").mapInArrow(read, _CHUNKS)
+    return _stretches(spark, str(folder), wanted).mapInArrow(read, _CHUNKS)
+
+
+def _stretches(spark: SparkSession, folder: str, wanted: DataFrame | None) -> DataFrame:
+    """The `path`, `offset` and `length` of each whole file, or of each wanted record."""
+    if wanted is None:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+        return listing.load(folder).select("path", F.lit(0).alias("offset"), "length")
+    index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
+    path = F.concat_ws("/", F.lit(unquote(SharedPath(spark, folder).uri())), "file")
+    return (
+        index.join(wanted.select("record_id").distinct(), "record_id", "semi")
+        .select(path.alias("path"), "offset", "length")
+        .repartitionByRange(task_width(spark), "path", "offset")
+        .sortWithinPartitions("path", "offset")
+    )
 
 
-def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
-    with open_file(quote(path, safe="/:@")) as file:
-        stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
-        yield from warc_format.read_chunks(stream, chunk_bytes)
+def _read_stretches(stretches: Iterable[dict], chunk_bytes: int) -> Iterator[dict]:
+    for path, own in groupby(stretches, itemgetter("path")):
+        unpacked = gzip.open if path.endswith(".gz") else io.BufferedReader
+        with open_file(quote(path, safe="/:@")) as file:
+            for stretch in own:
+                stream = unpacked(file.get_stream(stretch["offset"], stretch["length"]))
+                yield from warc_format.read_chunks(stream, chunk_bytes)
+
+
+def restore_pages(chunks: DataFrame) -> DataFrame:
+    """The pages (`page_id`, `url`, `html`) of a record table, for steps that need a page whole.
+
+    A revisit gets the html of its response, or null if that is not in the table. Bytes that are not
+    UTF-8 become U+FFFD. Repeated chunks count once, and records of other types are left out.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("chunk_no", "data")))["data"]
+    html = F.make_valid_utf8(F.array_join(in_order.cast("array<string>"), ""))
+    records = materialize(
+        chunks.where(F.col("record_type").isin("response", "revisit"))
+        .groupBy("record_id", "record_type", "refers_to", "source_id", "url")
+        .agg(html.alias("html"))
+    )
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("html")
+    referred = responses.select(F.col("record_id").alias("refers_to"), "html").join(
+        revisits.select("refers_to").distinct(), "refers_to", "semi"
+    )
+    resolved = lookup_join(revisits, materialize(referred), ["refers_to"], "left")
+    return responses.unionByName(resolved).selectExpr("source_id AS page_id", "url", "html")

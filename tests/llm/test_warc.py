@@ -9,10 +9,10 @@ from collections import defaultdict
 
 import pytest
 
-from mailsift.llm.warc import page_chunks, read_archives, write_archives
+from mailsift.llm.warc import page_chunks, read_archives, restore_pages, write_archives
 from mailsift.llm.warc_format import DamagedRecord, base32, read_chunks, write_record
 from mailsift.runtime import literal_rows
-from tests.llm.support import LONG_TEXT
+from tests.llm.support import LONG_TEXT, by_id
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -65,6 +65,27 @@ def test_pages_come_back_with_one_response_per_payload(spark, tmp_path):
         assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
 
 
+def test_only_the_wanted_records_are_read(spark, tmp_path):
+    pages = literal_rows(spark, [(n, f"u{n}", f"page {n}") for n in range(9)], PAGES)
+    folder = tmp_path / "crawl 100%"
+    index = write_archives(page_chunks(pages), str(folder))
+    wanted = index.where("url IN ('u2', 'u7')")
+    for entry in index.subtract(wanted).collect():
+        with open(folder / entry.file, "r+b") as file:
+            file.seek(entry.offset)
+            file.write(b"?" * entry.length)
+    rows = read_archives(spark, str(folder), wanted=wanted.union(wanted)).collect()
+    assert sorted(row.data for row in rows) == [b"page 2", b"page 7"]
+
+
+def test_pages_are_restored_from_chunks_that_cut_through_characters(spark):
+    htmls = ["é😀" * 9, "é😀" * 9, "", None, "lost", "lost"]
+    pages = literal_rows(spark, [(n, "u", html) for n, html in enumerate(htmls)], PAGES)
+    chunks = page_chunks(pages, chunk_bytes=5).where("source_id != 5")
+    restored = by_id(restore_pages(chunks.union(chunks)), "page_id")
+    assert [row.html for row in restored] == [htmls[0], htmls[0], "", "", None]
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark):
     pages = literal_rows(spark, [(n, "u", html) for n, html in enumerate(["a", "abc"] * 2)], PAGES)
     revisits = page_chunks(pages, min_revisit_bytes=2).where("record_type = 'revisit'")
