@@ -7,6 +7,10 @@ extra ones included, whatever their names. An empty table passes through every s
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,12 @@ from mailsift.llm.decontamination import remove_leaks
 from mailsift.llm.language import fit_language_model, identify_languages
 from mailsift.llm.near_duplicates import drop_near_duplicates
 from mailsift.llm.quality import fit_quality_model, score_quality
-from mailsift.llm.queries import packing_layout
+from mailsift.llm.queries import packed_pieces
 from mailsift.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from mailsift.runtime import materialize
-from mailsift.sources.tables import load
+from mailsift.session import build_session
+from mailsift.sources.schemas import TableSpec
+from mailsift.sources.tables import load, locate
+from mailsift.sources.workspace import Workspace
 
 MIN_QUALITY = 0.5
 MIN_LANGUAGE_SCORE = 0.4
@@ -67,8 +73,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens; a null or empty text is the end id alone."""
-    return packing_layout(docs)
+    """Pack every row into sequences of 2,048 tokens; a null or empty text is the end id alone.
+
+    Returns the pieces with their token ids, which `padded_sequences` joins for a trainer.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -80,14 +89,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet in the shared folder."""
-    docs = load(spark, sf_dir, DOCUMENTS, spread=True)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, storing each result as Parquet under the stage's name.
+
+    A rerun in the same `work_dir` starts at the first stage that did not finish, or whose input
+    files or threshold have changed. Without one, a new folder in the shared scratch space is used.
+    """
+    workspace, stamp = Workspace(spark, work_dir), partial(_files_stamp, spark, sf_dir)
+    judged_by = {
+        "quality": [stamp(LABELS), MIN_QUALITY],
+        "language": MIN_LANGUAGE_SCORE,
+        "decontamination": stamp(BENCHMARK),
+    }
+    docs, origin = load(spark, sf_dir, DOCUMENTS, spread=True), stamp(DOCUMENTS)
+    for name, stage in STAGES:
+        table = workspace.table(name)
+        docs = table.ensure([origin, judged_by.get(name)], partial(stage, spark, docs, sf_dir))
+        origin = table.current().path
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, then print how many rows each stage left and where they lie."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents.")
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--work-dir", required=True, help="receives a table per stage")
+    options = parser.parse_args(arguments)
+    workspace = Workspace(build_session(), options.work_dir)
+    run(workspace.spark, options.data_dir, workspace.root)
+    for name, _ in STAGES:
+        table = workspace.table(name)
+        print(f"{name}: {table.read().count():,} rows in {table.current().path}")
+
+
+def _files_stamp(spark: SparkSession, data_dir: str, table: TableSpec) -> int | None:
+    """A number that changes with the names, sizes and times of a table's files. None is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(locate(spark, data_dir, table))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each row as one struct, where the columns that an operator adds cannot replace its own."""
     return docs.select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main()

@@ -98,15 +98,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list the pieces."""
-    return packing_layout(load(spark, data_dir, DOCUMENTS, spread=True))
+    return packed_pieces(load(spark, data_dir, DOCUMENTS, spread=True)).drop("ids")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies, with a checksum in place of its ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies, with its ids and their checksum."""
     pieces = pack_documents(documents, TextEncoder(tokenizer_file(TOKENIZER), end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

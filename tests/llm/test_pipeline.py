@@ -1,5 +1,10 @@
 """Every stage acts on cases that are planted among the sample documents, and on nothing else."""
 
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -48,6 +53,44 @@ def test_each_stage_does_its_part(spark, small_dir):
     pieces = corpus_pipeline.pack_sequences(spark, docs, small_dir).collect()
     tokens = plain_ids([row.text for row in kept["decontamination"]], 1)
     assert sum(piece.length for piece in pieces) == sum(map(len, tokens))
+    packed = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.doc_id, piece.start)):
+        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert list(packed.values()) == tokens
+
+
+def test_a_rerun_starts_where_it_stopped_or_where_an_input_changed(
+    spark, small_dir, tmp_path, monkeypatch, capsys
+):
+    def deliver(table, n_rows):
+        rows = pa.Table.from_pylist(table_rows(small_dir, table)[:n_rows])
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+
+    def stages_run(failing=None):
+        called = []
+
+        def noting(name):
+            def stage(spark, docs, data_dir):
+                called.append(name)
+                return docs.where("assert_true(doc_id < 0) IS NULL") if name == failing else docs
+
+            return stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting(name)) for name in names])
+        corpus_pipeline.main(["--data-dir", str(tmp_path), "--work-dir", str(tmp_path / "work")])
+        return called
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    for table in ("documents", "labels", "benchmark"):
+        deliver(table, 3)
+    with pytest.raises(Exception, match="is not true"):
+        stages_run(failing="near_duplicates")
+    assert stages_run() == names[2:]
+    deliver("benchmark", 4)
+    assert stages_run() == ["decontamination", "packing"]
+    deliver("documents", 4)
+    assert stages_run() == names
+    assert "packing: 4 rows" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]], ids=["no rows", "all null"])
