@@ -1,4 +1,4 @@
-"""The ready-made queries on the sample tables, against plain Python or held-out labels."""
+"""The ready-made queries on the sample tables, against SQL, plain Python or held-out labels."""
 
 import hashlib
 import html
@@ -7,14 +7,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
-from mailsift.llm import queries
-from mailsift.llm.decontamination import Limits
-from tests.llm.support import by_id, plain_ids, plain_words
+from mailsift.llm import queries, queries_sql
+from mailsift.llm.benchmark_index import Limits
+from tests.llm.support import ODD_TEXTS, by_id, plain_ids, plain_words
 from tests.llm.test_decontamination import plain_leaks
 from tests.llm.test_near_duplicates import plain_groups
 from tests.llm.test_warc import digest_of
-from tests.support import table_rows
+from tests.support import assert_same_rows, run_sql, table_rows
 
 
 def column(folder, table, name):
@@ -22,6 +25,17 @@ def column(folder, table, name):
     return [row[name] for row in rows]
 
 
+@pytest.mark.parametrize("name", ["archive_pages", "benchmark_leaks", "near_duplicates"])
+def test_query_matches_sql_with_odd_texts_added(spark, small_dir, tmp_path, name):
+    for table, text in {"documents": "text", "pages": "html", "benchmark": "text"}.items():
+        rows = pq.read_table(f"{small_dir}/{table}.parquet")
+        odd = [{rows.column_names[0]: -n, text: own} for n, own in enumerate(ODD_TEXTS[:-1], 1)]
+        rows = pa.concat_tables([rows, pa.Table.from_pylist(odd, rows.schema)])
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    expected = run_sql(tmp_path, getattr(queries_sql, name.upper()))
+    assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), expected)
+
+
 def test_archive_pages(spark, small_dir):
     rows = by_id(queries.archive_pages(spark, small_dir), "page_id")
     payloads = [page.encode() for page in column(small_dir, "pages", "html")]
