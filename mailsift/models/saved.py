@@ -21,6 +21,8 @@ from mailsift.sources.versions import VersionedFolder
 
 # Every message is given this term, which no text yields, and every model holds its intercept there.
 _INTERCEPT = ""
+# Multiples of one over these add up without rounding, for millions of terms and sums up to 2^45.
+_GRID_SCALES = (2.0**8, 2.0**38)
 
 
 @dataclass(frozen=True)
@@ -60,16 +62,23 @@ class SavedModels:
         weights = combine([self.terms.where(F.col("term") != _INTERCEPT), intercepts])
         known = lookup_join(messages.select(*kept, F.inline(terms)), weights, ["term"], "inner")
         value = F.col("n") * F.col("idf")
-        dot, squares = _sorted_sum(value * F.col("weight")), _sorted_sum(value * value)
+        dot, squares = _stable_sum(value * F.col("weight")), _stable_sum(value * value)
         margin = F.max("intercept") + ratio(dot, F.sqrt(squares))
         margins = known.groupBy("model", *kept).agg(margin.alias("margin"))
         scored = margins.where("margin IS NOT NULL").withColumn("score", sigmoid(F.col("margin")))
         return scored.withColumn("pred", predict(F.col("score")))
 
 
-def _sorted_sum(amount: Column) -> Column:
-    """Aggregate: a sum that is independent of the rows' order, so that equal texts tie exactly."""
-    return F.aggregate(F.sort_array(F.collect_list(amount)), F.lit(0.0), lambda a, b: a + b)
+def _stable_sum(amount: Column, scales: Sequence[float] = _GRID_SCALES) -> Column:
+    """Aggregate: a sum that is independent of the rows' order, so that equal texts tie exactly.
+
+    Amounts are split along fixed grids and the parts summed apart (Demmel and Nguyen, "Fast
+    Reproducible Floating-Point Summation", 2013). So three numbers are shuffled, not every amount.
+    """
+    if not scales:
+        return F.sum(amount)
+    on_grid = F.rint(amount * scales[0]) * (1 / scales[0])
+    return F.sum(on_grid) + _stable_sum(amount - on_grid, scales[1:])
 
 
 def export_models(folder: VersionedFolder, models: Mapping[str, LinearModel]) -> str:

@@ -30,7 +30,7 @@ def workspace(spark, tmp_path):
 
 def supplied(name):
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -45,6 +45,11 @@ def small_dir():
     return supplied("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.generate())

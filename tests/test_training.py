@@ -1,5 +1,6 @@
 """The training jobs: fit, quality on held-out rows, checkpoints, run records and restarts."""
 
+import math
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,13 @@ from mailsift.jobs.train import train
 from mailsift.models import passes
 from mailsift.models.linear import LinearModel
 from mailsift.models.registry import CLASSICAL_MODELS, LEARNERS, load_model
-from mailsift.models.saved import SavedModels
+from mailsift.models.saved import SavedModels, _stable_sum
 from mailsift.operators.splits import labelled_split
 from mailsift.operators.vocabulary import Features
 from mailsift.plans import training
+from mailsift.plans.features import tfidf_transform
 from mailsift.plans.features_sql import TFIDF_TRANSFORM
+from mailsift.runtime import literal_rows
 from mailsift.sources.schemas import CORPUS, CORPUS_KEY, METRICS
 from mailsift.sources.tables import load
 from tests.support import assert_same_rows, roc_auc, rows_of, run_sql, table_rows
@@ -162,6 +165,33 @@ def test_the_logistic_regression_needs_few_passes(spark, data_dir, caplog):
     assert record.args[0] <= 30
 
 
+def test_the_logistic_gradient_vanishes_on_the_largest_corpus(spark, large_dir):
+    fitted = training.logistic_weights(spark, large_dir).toArrow().to_pandas()
+    weights = fitted.set_index("term")["weight"]
+    intercept = weights.pop("<intercept>")
+    rows = labelled_split(load(spark, large_dir, CORPUS), "train").select("msg_no", "label")
+    labels = rows.toArrow().to_pandas().set_index("msg_no")["label"]
+    cells = tfidf_transform(spark, large_dir).toArrow().to_pandas()
+
+    products = (cells.tfidf * cells.term.map(weights)).groupby(cells.msg_no).sum()
+    margins = intercept + products.reindex(labels.index, fill_value=0)
+    balance = len(labels) / 2 / labels.map(labels.value_counts())
+    objective = weights @ weights / 2 + balance @ (np.logaddexp(0, margins) - labels * margins)
+    errors = balance * (1 / (1 + np.exp(-margins)) - labels)
+    gradient = weights + (cells.tfidf * cells.msg_no.map(errors)).groupby(cells.term).sum()
+    # With a curvature of at least 1, half the squared gradient bounds the gap to the minimum.
+    assert (gradient @ gradient + errors.sum() ** 2) / 2 < 1e-3 * objective
+
+
+def test_the_sums_behind_a_margin_do_not_depend_on_the_order_of_the_terms(spark):
+    draws = np.random.default_rng(3)
+    amounts = draws.normal(size=1000) * 10.0 ** draws.integers(-3, 7, 1000)
+    rows = [(order, amount) for order in range(20) for amount in draws.permutation(amounts)]
+    orders = literal_rows(spark, rows, "order int, amount double").groupBy("order")
+    [total] = {row[1] for row in orders.agg(_stable_sum(F.col("amount"))).collect()}
+    assert total == pytest.approx(math.fsum(amounts), rel=1e-15)
+
+
 def test_one_class_trains_nothing(spark, workspace, small_dir):
     corpus = load(spark, small_dir, CORPUS).where("split <> 'train' OR label = 1")
     scores = train(workspace, corpus, CORPUS_KEY, "rf")
