@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from mailsift.runtime import materialize, task_width
 from mailsift.sources.workspace import Workspace
 
 PORTION_SIZE = 20_000
+_SECONDS_BETWEEN_STORES = 60
 
 
 def classify_with_caller(
@@ -24,15 +26,18 @@ def classify_with_caller(
     key: Sequence[str],
     caller: Caller,
     settings: ChatSettings | None = None,
-    portion_size: int = PORTION_SIZE,
+    portion_size: int | None = None,
     caller_name: str | None = None,
 ) -> DataFrame:
     """Ask a chat model about the given messages; returns their `key`, `tries`, `reply` and `pred`.
 
-    Answers are stored after every `portion_size` messages, and a rerun sends only the messages that
-    have none for their present text. Those whose tries all failed have a null reply, are listed in
-    quarantine and get new tries in the next run. Another model, temperature, set of examples or
-    `caller_name`, which by default is the caller's name in Python, starts afresh.
+    Answers are stored after every `portion_size` messages. By default that is `PORTION_SIZE`, and
+    for a fast caller it grows to as many as it answers in a minute.
+
+    A rerun sends only the messages that have no answer for their present text. Those whose tries
+    all failed have a null reply, are listed in quarantine and get new tries in the next run.
+    Another model, temperature, set of examples or `caller_name`, which by default is the caller's
+    name in Python, starts afresh.
     """
     settings = settings or ChatSettings()
     caller_name = caller_name or _name_of(caller)
@@ -46,9 +51,10 @@ def classify_with_caller(
     if log.is_made_from(recipe):
         pending = prompts.join(log.read().where(answered), request, "anti")
         run_no += log.current().manifest["run_no"]
-    width = task_width(workspace.spark)
-    for portion in _portions(pending, key, portion_size):
-        asked = ask_chat_model(portion.repartition(width, *key), caller, settings)
+    seconds = _SECONDS_BETWEEN_STORES if portion_size is None else 0
+    size = PORTION_SIZE if portion_size is None else portion_size
+    for portions in _portions(pending, key, size, seconds):
+        asked = ask_chat_model(portions, caller, settings)
         answers = asked.drop("body_clean").withColumn("run_no", F.lit(run_no))
         store = log.append if log.is_made_from(recipe) else log.publish
         store(answers, run_no=run_no, recipe=recipe)
@@ -69,14 +75,33 @@ def _name_of(caller: Caller) -> str:
     return f"{named.__module__}.{named.__qualname__}{line}"
 
 
-def _portions(rows: DataFrame, key: Sequence[str], size: int) -> list[DataFrame]:
-    """Parts of about `size` rows. Several are stored first, so each reads only its own folder."""
+def _portions(
+    rows: DataFrame, key: Sequence[str], size: int, seconds: float
+) -> Iterator[DataFrame]:
+    """Parts of about `size` rows. Several are stored first, so each reads only its own folder.
+
+    As many come together as the consumer last got through in `seconds`, but never more than it
+    has done in all. Their tasks follow the cores and their own size, not that of the whole input.
+    """
+    spark = rows.sparkSession
+
+    def spread(some: DataFrame, n_together: int) -> DataFrame:
+        cores = spark.sparkContext.defaultParallelism
+        return some.repartition(max(cores, min(task_width(spark), n_together)), *key)
+
     n_portions = math.ceil(rows.count() / size)
     if n_portions <= 1:
-        return [rows]
+        yield spread(rows, 1)
+        return
     portion = F.pmod(F.xxhash64(*key), F.lit(n_portions))
     stored = materialize(rows.withColumn("portion", portion), partition_by=["portion"])
-    return [stored.where(F.col("portion") == at).drop("portion") for at in range(n_portions)]
+    n_done, n_together = 0, 1
+    while n_done < n_portions:
+        due, started = F.col("portion").between(n_done, n_done + n_together - 1), monotonic()
+        yield spread(stored.where(due).drop("portion"), n_together)
+        n_done += n_together
+        in_time = int(n_together * seconds / (monotonic() - started))
+        n_together = max(1, min(in_time, n_done, n_portions - n_done))
 
 
 def score_with_plugin(

@@ -3,6 +3,7 @@
 import os
 import time
 from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -144,3 +145,22 @@ def test_a_rerun_answers_exactly_the_messages_it_is_given(workspace, messages, t
     assert log.read_text() == "changed\n"
     echoed = classify(few, lambda turns, settings: turns[-1]["content"])
     assert echoed == list(enumerate(["note 0", "changed", "note 2"]))
+
+
+def stored_parts(workspace):
+    return len(workspace.table("predictions", "chat").current().manifest["parts"])
+
+
+def test_a_fast_caller_is_not_held_up_by_a_job_per_portion(spark, workspace):
+    many = spark.range(160_000).selectExpr("id AS msg_no", "'note' AS body_clean")
+    settings = ChatSettings(examples=())
+    answers = classify_with_caller(workspace, many, CORPUS_KEY, lambda *_: "1", settings)
+    assert answers.count() == answers.where("pred = 1").select("msg_no").distinct().count()
+    assert answers.count() == 160_000 and 1 < stored_parts(workspace) < 8
+
+
+def test_a_slow_caller_has_every_portion_stored(workspace, messages, monkeypatch):
+    monkeypatch.setattr("mailsift.jobs.classify.PORTION_SIZE", 15)
+    monkeypatch.setattr("mailsift.jobs.classify.monotonic", count(step=45).__next__)
+    answers = classify_with_caller(workspace, messages, CORPUS_KEY, lambda *_: "1")
+    assert answers.count() == 60 and stored_parts(workspace) == 4
