@@ -275,3 +275,20 @@ def test_the_learning_curve_ends_at_the_full_model(spark, data_dir):
         for percent in (10, 25, 50, 100)
     ]
     assert curve[0].roc_auc < curve[-1].roc_auc == pytest.approx(roc_auc(full), abs=0.002)
+
+
+@pytest.mark.parametrize("n_tasks", [4, 24])
+def test_a_pass_collects_one_gradient_however_many_tasks_there_are(spark, monkeypatch, n_tasks):
+    rows, size, collected = spark.range(240, numPartitions=n_tasks), 100_000, []
+    to_arrow = type(rows).toArrow
+
+    def measured(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    def summarize(batches):
+        return np.arange(size, dtype=float) * sum(map(len, batches))
+
+    monkeypatch.setattr(type(rows), "toArrow", measured)
+    assert np.array_equal(passes.sum_vectors(rows, summarize, n_tasks, size), 240 * np.arange(size))
+    assert sum(table.nbytes for table in collected) < 1.01 * 8 * size
