@@ -17,6 +17,7 @@ from mailsift.models.linear import LinearModel
 from mailsift.models.registry import CLASSICAL_MODELS, LEARNERS, load_model
 from mailsift.models.saved import SavedModels, _stable_sum
 from mailsift.operators.splits import labelled_split
+from mailsift.operators.tfidf import Vectorizer
 from mailsift.operators.vocabulary import Features
 from mailsift.plans import training
 from mailsift.plans.features import tfidf_transform
@@ -292,3 +293,15 @@ def test_a_pass_collects_one_gradient_however_many_tasks_there_are(spark, monkey
     monkeypatch.setattr(type(rows), "toArrow", measured)
     assert np.array_equal(passes.sum_vectors(rows, summarize, n_tasks, size), 240 * np.arange(size))
     assert sum(table.nbytes for table in collected) < 1.01 * 8 * size
+
+
+def test_models_run_together_turn_the_texts_into_features_once(workspace, small_dir, monkeypatch):
+    transform, transformed = Vectorizer.transform, []
+
+    def counted(vectorizer, messages):
+        transformed.append(messages)
+        return transform(vectorizer, messages)
+
+    monkeypatch.setattr(Vectorizer, "transform", counted)
+    assert run_all(workspace, small_dir, ["nb", "lr"]).count() == 2
+    assert len(transformed) == 1
